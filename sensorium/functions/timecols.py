@@ -19,8 +19,18 @@ def ntz_literal(value: str | dt.datetime) -> Column:
 
 
 def to_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00, reading the wall-clock time as written."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), ts)
+    """Microseconds since 1970-01-01 00:00:00, reading the wall-clock time as written.
+
+    Goes through a day-time interval: ``timestampdiff`` would convert through the
+    session time zone and shift times that fall in a daylight-saving gap.
+    """
+    interval = (ts - F.expr(EPOCH)).cast("interval second")
+    return (interval.cast("decimal(24,6)") * F.lit(MICROS_PER_SECOND)).cast("long")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in microseconds, independent of the session time zone."""
+    return to_micros(end) - to_micros(start)
 
 
 def from_micros(micros: Column) -> Column:

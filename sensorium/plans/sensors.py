@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions import sensor_json as sj
-from sensorium.functions.timecols import duration_micros, to_micros
+from sensorium.functions.timecols import duration_micros, micros_between, to_micros
 from sensorium.operators.ordered_lag import lag_in_order
 from sensorium.sources.topic import decode_sensor_messages, sensor_readings
 
@@ -279,7 +279,7 @@ def sensor_null_profile(records: DataFrame) -> DataFrame:
 def sensor_late_messages(records: DataFrame, max_delay: dt.timedelta | float = dt.timedelta(hours=1)) -> DataFrame:
     """Readings published more than ``max_delay`` after they were taken."""
     r = sensor_readings(records).where(F.col("timestamp").isNotNull())
-    delay = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("published_at"))
+    delay = micros_between(F.col("timestamp"), F.col("published_at"))
     return r.select(
         "partition",
         "offset",
@@ -316,7 +316,7 @@ def sensor_reading_gaps(
         offset=1,
         group_cols=["home"],
     )
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev_timestamp"), F.col("timestamp"))
+    gap = micros_between(F.col("prev_timestamp"), F.col("timestamp"))
     return lagged.where(gap > F.lit(duration_micros(max_gap))).select(
         "home",
         F.col("prev_timestamp").alias("gap_start"),
