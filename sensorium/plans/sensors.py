@@ -69,7 +69,11 @@ def sensor_json_decode(records: DataFrame) -> DataFrame:
 
 def daily_temperatures(records: DataFrame) -> DataFrame:
     """Mean temperature of each room per calendar day, all homes pooled, by date."""
-    r = sensor_readings(records)
+    return temperatures_by_day(sensor_readings(records))
+
+
+def temperatures_by_day(r: DataFrame) -> DataFrame:
+    """:func:`daily_temperatures` over already decoded readings."""
     return (
         r.groupBy(_date().alias("record_date"))
         .agg(*[F.avg(_as_double(f"temperature_{room}")).alias(f"avg_temp_{room}") for room in ROOMS])
@@ -136,7 +140,11 @@ def sensor_hourly_averages(records: DataFrame) -> DataFrame:
 
 def worst_air_quality(records: DataFrame) -> DataFrame:
     """Every reading with its worst air value over the rooms, worst first (unknown last)."""
-    r = sensor_readings(records)
+    return worst_air_ranking(sensor_readings(records))
+
+
+def worst_air_ranking(r: DataFrame) -> DataFrame:
+    """:func:`worst_air_quality` over already decoded readings."""
     return r.select(
         "partition",
         "offset",
@@ -195,7 +203,14 @@ def daily_worst_air(records: DataFrame) -> DataFrame:
 def _humidity_changes(
     records: DataFrame, by_home: bool, bucket: dt.timedelta | float
 ) -> DataFrame:
-    r = sensor_readings(records).select(
+    return humidity_jumps(sensor_readings(records), by_home, bucket)
+
+
+def humidity_jumps(readings: DataFrame, by_home: bool = False, bucket: dt.timedelta | float = DEFAULT_BUCKET) -> DataFrame:
+    """Humidity jumps over already decoded readings (``home`` is optional when pooled)."""
+    if "home" not in readings.columns:
+        readings = readings.withColumn("home", F.lit(None).cast("string"))
+    r = readings.select(
         "home", "partition", "offset", "timestamp", *[f"humidity_{room}" for room in ROOMS]
     )
     lagged = lag_in_order(
