@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions import sensor_json as sj
 from sensorium.operators import catalog
+from sensorium.storage import sql_path
 from sensorium.streaming.landing import read_landed, topic_folder
 
 TEXT_COLUMNS = ", ".join(f"`{f}` STRING" for f in sj.READING_FIELDS)
@@ -27,7 +28,10 @@ def register_sensor_table(
     """Create the database and the external table over the landed folder, each only if missing."""
     catalog.create_database(spark, database, database_location)
     qualified = f"`{database}`.`{table}`"
-    catalog.create_json_table(spark, qualified, TEXT_COLUMNS, topic_folder(landing_root, "sensores"))
+    folder = topic_folder(landing_root, "sensores")
+    catalog.create_json_table(spark, qualified, TEXT_COLUMNS, folder)
+    # An existing table keeps its definition but reads this landing folder.
+    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{sql_path(folder)}'")
     return qualified
 
 
