@@ -51,3 +51,14 @@ def duration_micros(value: int | float | dt.timedelta) -> int:
     if isinstance(value, dt.timedelta):
         return (value.days * 86_400 + value.seconds) * MICROS_PER_SECOND + value.microseconds
     return int(round(float(value) * MICROS_PER_SECOND))
+
+
+HOUR_MICROS = 3_600 * MICROS_PER_SECOND
+
+
+def truncate(ts: Column, unit_micros: int = HOUR_MICROS) -> Column:
+    """Round a ``TIMESTAMP_NTZ`` down to a multiple of ``unit_micros`` (default: the hour).
+
+    ``date_trunc`` would return a zone-dependent ``TIMESTAMP``; this stays ``TIMESTAMP_NTZ``.
+    """
+    return from_micros(F.floor(to_micros(ts) / F.lit(unit_micros)).cast("long") * F.lit(unit_micros))

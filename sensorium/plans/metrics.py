@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorium.functions.timecols import duration_micros, from_micros, to_micros
+from sensorium.functions.timecols import duration_micros, from_micros, to_micros, truncate
 from sensorium.operators.step_grid import (
     SERIES_LABELS,
     Grid,
@@ -127,7 +127,7 @@ def container_memory_peak(samples: DataFrame, start=DEFAULT_START, end=DEFAULT_E
 def container_cpu_hourly(samples: DataFrame, start=DEFAULT_START, end=DEFAULT_END, step=DEFAULT_STEP) -> DataFrame:
     """Hourly mean and maximum CPU percent per container name."""
     usage = cpu_usage_range(samples, start, end, step)
-    return usage.groupBy("name", F.date_trunc("hour", F.col("eval_ts")).alias("hour")).agg(
+    return usage.groupBy("name", truncate(F.col("eval_ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("steps"),
         F.avg("cpu_percent").alias("avg_percent"),
         F.max("cpu_percent").alias("max_percent"),

@@ -140,3 +140,6 @@ SCRAPE_GAPS = f"""WITH s AS (
 o AS (SELECT *, lag(ts) OVER (PARTITION BY {_SERIES} ORDER BY ts) AS gap_start FROM s)
 SELECT {_SERIES}, gap_start, ts AS gap_end, date_diff('microsecond', gap_start, ts) / 1e6 AS gap_seconds
 FROM o WHERE date_diff('microsecond', gap_start, ts) > 60000000"""
+
+METRIC_SAMPLES_LANDING = """SELECT metric, name, id, image, instance, job, cpu, ts, value, CAST(ts AS DATE) AS day
+FROM container_samples"""

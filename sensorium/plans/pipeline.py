@@ -36,7 +36,8 @@ class SensorFlowResult:
     humidity_changes: DataFrame
 
 
-def _header(name: str):
+def header_text(name: str):
+    """The text of message header ``name`` (first occurrence)."""
     return F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))[0]["value"].cast("string")
 
 
@@ -66,7 +67,7 @@ def sensor_flow(spark: SparkSession, lines: DataFrame, work_dir: str, partitions
     readings = read_sensor_table(spark, landing_root, table)
 
     origin = read_log(spark, log_root, TOPIC).select(
-        "partition", "offset", _header("path").alias("path"), _header("line_no").cast("long").alias("line_no")
+        "partition", "offset", header_text("path").alias("path"), header_text("line_no").cast("long").alias("line_no")
     )
     rows = readings.join(origin, ["partition", "offset"]).select(
         "path", "line_no", "timestamp", *MEASURE_FIELDS

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions import sensor_json as sj
-from sensorium.functions.timecols import duration_micros, micros_between, to_micros
+from sensorium.functions.timecols import duration_micros, micros_between, to_micros, truncate
 from sensorium.operators.ordered_lag import lag_in_order
 from sensorium.sources.topic import decode_sensor_messages, sensor_readings
 
@@ -128,7 +128,7 @@ def sensor_daily_room_stats(records: DataFrame) -> DataFrame:
 def sensor_hourly_averages(records: DataFrame) -> DataFrame:
     """Hourly mean of every measure per home, for readings with a known time."""
     r = sensor_readings(records).where(F.col("timestamp").isNotNull())
-    return r.groupBy("home", F.date_trunc("hour", F.col("timestamp")).alias("hour")).agg(
+    return r.groupBy("home", truncate(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"),
         *[F.avg(_as_double(m)).alias(f"avg_{m}") for m in sj.MEASURE_FIELDS],
     )

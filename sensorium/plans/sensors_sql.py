@@ -159,3 +159,9 @@ r AS (
   FROM obj
 )
 SELECT * FROM r WHERE reason IS NOT NULL"""
+
+SENSOR_TOPIC_LANDING = f"""WITH {DECODED_CTE}
+SELECT partition, "offset", raw_text AS line FROM obj WHERE valid"""
+
+SENSOR_TABLE_REGISTER = f"""WITH {DECODED_CTE}
+SELECT partition, "offset", timestamp, {", ".join(MEASURE_FIELDS)} FROM readings"""

@@ -1,13 +1,40 @@
-"""Raw input tables, stored as one Parquet data set per table."""
+"""Raw input tables, stored as one Parquet data set (a file or a folder) per table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
     Column pruning and filters written after this call reach the Parquet scan.
     """
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a file stream: files added later arrive as new micro-batches.
+
+    A table kept as a single file is streamed from its folder with a file-name filter,
+    since a file stream needs a folder to watch.
+    """
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

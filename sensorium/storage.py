@@ -8,24 +8,35 @@ run takes its own sub-folder so runs never collide.
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The cluster's shared checkpoint folder, from the session settings.
+
+    Only a local-mode session without the setting (a laptop or a test run) gets a
+    private folder of its own; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             root = jdir.get()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="sensorium-")
+        log.warning("%s is not set; using %s for this local session", CHECKPOINT_CONF, root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

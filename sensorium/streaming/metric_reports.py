@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.timecols import from_micros, to_micros
+from sensorium.functions.timecols import from_micros, to_micros, truncate
 from sensorium.operators.step_grid import Grid
 from sensorium.plans import metrics
 from sensorium.streaming.runner import run_available
@@ -83,7 +83,7 @@ def _grid_stream(
         # Partition pruning on day, then the exact time bound inside the evaluation.
         samples = read_batches(spark, store).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
         samples = samples.drop("day", "batch")
-        values = evaluate(samples, sub).withColumn("hour", F.date_trunc("hour", F.col("eval_ts")))
+        values = evaluate(samples, sub).withColumn("hour", truncate(F.col("eval_ts")))
         write_batch(values, results, batch_id)
         # Every recomputed hour is recorded, including hours left with no rows.
         hour_ids = F.sequence(F.lit(sub.start_us // HOUR_US), F.lit(sub.end_us // HOUR_US))
