@@ -22,7 +22,6 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # The two accepted timestamp layouts: 'YYYY-MM-DD HH:MM:SS' and 'YYYY-MM-DDTHH:MM:SS'.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
-_TEXT_SCHEMA = ", ".join(f"`{f}` STRING" for f in READING_FIELDS)
 
 
 def utf8_text(raw: Column) -> Column:
@@ -40,9 +39,12 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def reading_fields_as_text(text: Column) -> Column:
-    """A struct of the 13 reading fields, each as JSON text (numbers keep their digits)."""
-    return F.from_json(text, _TEXT_SCHEMA)
+def reading_fields_as_text(text: Column, fields: tuple[str, ...] = READING_FIELDS) -> Column:
+    """A struct of the reading fields, each as JSON text (numbers keep their digits).
+
+    Listing only the fields a query needs keeps the parsed struct narrow.
+    """
+    return F.from_json(text, ", ".join(f"`{f}` STRING" for f in fields))
 
 
 def measure_value(field_text: Column) -> Column:

@@ -21,6 +21,9 @@ from sensorium.operators.ordered_lag import lag_in_order
 from sensorium.sources.topic import decode_sensor_messages, sensor_readings
 
 ROOMS = sj.ROOMS
+TEMPERATURES = tuple(f"temperature_{r}" for r in sj.ROOMS)
+HUMIDITIES = tuple(f"humidity_{r}" for r in sj.ROOMS)
+AIRS = tuple(f"air_{r}" for r in sj.ROOMS)
 LONG_MAX = 9_223_372_036_854_775_807
 HUMIDITY_THRESHOLD = 0.1
 DEFAULT_BUCKET = dt.timedelta(hours=1)
@@ -69,7 +72,7 @@ def sensor_json_decode(records: DataFrame) -> DataFrame:
 
 def daily_temperatures(records: DataFrame) -> DataFrame:
     """Mean temperature of each room per calendar day, all homes pooled, by date."""
-    return temperatures_by_day(sensor_readings(records))
+    return temperatures_by_day(sensor_readings(records, measures=TEMPERATURES))
 
 
 def temperatures_by_day(r: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def temperatures_by_day(r: DataFrame) -> DataFrame:
 
 def daily_temperatures_by_home(records: DataFrame) -> DataFrame:
     """Mean temperature of each room per home and calendar day."""
-    r = sensor_readings(records)
+    r = sensor_readings(records, measures=TEMPERATURES)
     return r.groupBy("home", _date().alias("record_date")).agg(
         *[F.avg(_as_double(f"temperature_{room}")).alias(f"avg_temp_{room}") for room in ROOMS]
     )
@@ -140,7 +143,7 @@ def sensor_hourly_averages(records: DataFrame) -> DataFrame:
 
 def worst_air_quality(records: DataFrame) -> DataFrame:
     """Every reading with its worst air value over the rooms, worst first (unknown last)."""
-    return worst_air_ranking(sensor_readings(records))
+    return worst_air_ranking(sensor_readings(records, measures=AIRS))
 
 
 def worst_air_ranking(r: DataFrame) -> DataFrame:
@@ -159,7 +162,7 @@ def worst_air_top_k(records: DataFrame, k: int = 10) -> DataFrame:
 
     Planned as a per-partition top-k followed by one small merge, never a full sort.
     """
-    r = sensor_readings(records)
+    r = sensor_readings(records, measures=AIRS)
     ranked_order = [F.col("max_air_quality").desc(), *reading_order()]
     top = (
         r.select("partition", "offset", "timestamp", worst_air().alias("max_air_quality"))
@@ -179,7 +182,7 @@ def worst_air_top_k(records: DataFrame, k: int = 10) -> DataFrame:
 def daily_worst_air(records: DataFrame) -> DataFrame:
     """Per day, the worst air value, how many readings reached it and the first time it did."""
     r = (
-        sensor_readings(records)
+        sensor_readings(records, measures=AIRS)
         .select("timestamp", worst_air().alias("w"))
         .where(F.col("timestamp").isNotNull() & F.col("w").isNotNull())
     )
@@ -203,7 +206,7 @@ def daily_worst_air(records: DataFrame) -> DataFrame:
 def _humidity_changes(
     records: DataFrame, by_home: bool, bucket: dt.timedelta | float
 ) -> DataFrame:
-    return humidity_jumps(sensor_readings(records), by_home, bucket)
+    return humidity_jumps(sensor_readings(records, measures=HUMIDITIES), by_home, bucket)
 
 
 def humidity_jumps(readings: DataFrame, by_home: bool = False, bucket: dt.timedelta | float = DEFAULT_BUCKET) -> DataFrame:
@@ -293,7 +296,7 @@ def sensor_null_profile(records: DataFrame) -> DataFrame:
 
 def sensor_late_messages(records: DataFrame, max_delay: dt.timedelta | float = dt.timedelta(hours=1)) -> DataFrame:
     """Readings published more than ``max_delay`` after they were taken."""
-    r = sensor_readings(records).where(F.col("timestamp").isNotNull())
+    r = sensor_readings(records, measures=()).where(F.col("timestamp").isNotNull())
     delay = micros_between(F.col("timestamp"), F.col("published_at"))
     return r.select(
         "partition",
@@ -318,7 +321,7 @@ def sensor_reading_gaps(
     not end up in a single task.
     """
     times = (
-        sensor_readings(records)
+        sensor_readings(records, measures=())
         .where(F.col("timestamp").isNotNull())
         .select("home", "timestamp")
         .dropDuplicates(["home", "timestamp"])

@@ -35,7 +35,9 @@ def key_text(key: Column) -> Column:
     return key.cast("string")
 
 
-def decode_sensor_messages(records: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
+def decode_sensor_messages(
+    records: DataFrame, topic: str = SENSOR_TOPIC, measures: tuple[str, ...] = sj.MEASURE_FIELDS
+) -> DataFrame:
     """Sensor messages of ``topic`` decoded into typed readings, one row per position.
 
     ``valid`` is true when the value is UTF-8 text holding a JSON object; reading
@@ -44,29 +46,30 @@ def decode_sensor_messages(records: DataFrame, topic: str = SENSOR_TOPIC) -> Dat
     """
     text = sj.utf8_text(F.col("value"))
     valid = F.coalesce(sj.is_utf8(F.col("value")) & sj.is_json_object(text), F.lit(False))
-    decoded = (
-        topic_records(records, topic)
-        .select(
-            "partition",
-            "offset",
-            key_text(F.col("key")).alias("home"),
-            F.col("timestamp").alias("published_at"),
-            valid.alias("valid"),
-            F.when(valid, sj.reading_fields_as_text(text)).alias("_f"),
-        )
-        .select(
-            "partition",
-            "offset",
-            "home",
-            "published_at",
-            "valid",
-            sj.reading_timestamp(F.col("_f.timestamp")).alias("timestamp"),
-            *[sj.measure_value(F.col(f"_f.{m}")).alias(m) for m in sj.MEASURE_FIELDS],
-        )
+    # One JSON parse per message, kept in its own column so that it is not repeated
+    # for every field; the validity guard goes on each extracted field.
+    parsed = topic_records(records, topic).select(
+        "partition",
+        "offset",
+        key_text(F.col("key")).alias("home"),
+        F.col("timestamp").alias("published_at"),
+        valid.alias("valid"),
+        sj.reading_fields_as_text(text, ("timestamp", *measures)).alias("_f"),
+    )
+    decoded = parsed.select(
+        "partition",
+        "offset",
+        "home",
+        "published_at",
+        "valid",
+        F.when(F.col("valid"), sj.reading_timestamp(F.col("_f.timestamp"))).alias("timestamp"),
+        *[F.when(F.col("valid"), sj.measure_value(F.col(f"_f.{m}"))).alias(m) for m in measures],
     )
     return distinct_positions(decoded)
 
 
-def sensor_readings(records: DataFrame, topic: str = SENSOR_TOPIC) -> DataFrame:
+def sensor_readings(
+    records: DataFrame, topic: str = SENSOR_TOPIC, measures: tuple[str, ...] = sj.MEASURE_FIELDS
+) -> DataFrame:
     """Decoded readings whose message was a UTF-8 JSON object."""
-    return decode_sensor_messages(records, topic).where(F.col("valid")).drop("valid")
+    return decode_sensor_messages(records, topic, measures).where(F.col("valid")).drop("valid")

@@ -13,19 +13,25 @@ def spark():
         .appName("sensorium-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 
 
+@pytest.fixture()
+def scratch():
+    """A fresh folder for one test."""
+    return tempfile.mkdtemp(prefix="sensorium-test-")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
@@ -33,7 +39,7 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def sf_dir(request, data_root):
-    """Scale-factor folder; the 'odd' copy has NULLs, repeats and repeated keys."""
+    """A table folder; the 'odd' copy has NULLs, repeated rows and repeated keys."""
     folder = os.path.join(data_root, request.param)
     if not os.path.isdir(folder):
         pytest.skip(f"no test data in {folder}")
