@@ -76,17 +76,27 @@ def daily_temperatures_stream(spark: SparkSession, stream: DataFrame, root: str,
 DAY = dt.timedelta(days=1)
 
 
-def _context_before(store_rows: DataFrame, first_slice: int, rows: int) -> DataFrame:
-    """The last ``rows`` readings before slice ``first_slice``, looking back over more and
-    more slices (each attempt only reads those store partitions) until enough are found."""
-    span = 1
-    earliest = store_rows.agg(F.min("slice")).first()[0]
-    while True:
-        lo = first_slice - span
-        candidates = store_rows.where((F.col("slice") < F.lit(first_slice)) & (F.col("slice") >= F.lit(lo)))
-        if earliest is None or lo <= earliest or candidates.limit(rows).count() >= rows:
-            break
-        span *= 4
+def _context_before(store_rows: DataFrame, first_slice: int, rows: int, bucket: dt.timedelta) -> DataFrame:
+    """The last ``rows`` readings before slice ``first_slice``.
+
+    Looks back over more and more days (each attempt reads only those day
+    partitions of the store) until enough readings are found or the store's
+    first day is reached.
+    """
+    known = store_rows.where(F.col("day").isNotNull())
+    earliest = known.agg(F.min("day")).first()[0]
+    candidates = known.where(F.lit(False))
+    if earliest is not None and first_slice != sensors.LONG_MAX:
+        first_day = (dt.datetime(1970, 1, 1) + first_slice * bucket).date()
+        span = 1
+        while True:
+            lo = first_day - dt.timedelta(days=span)
+            candidates = known.where((F.col("day") >= F.lit(lo)) & (F.col("slice") < F.lit(first_slice)))
+            if lo <= earliest or candidates.limit(rows).count() >= rows:
+                break
+            span *= 4
+    elif earliest is not None:
+        candidates = known
     newest_first = [F.col("timestamp").desc_nulls_first(), F.col("partition").desc(), F.col("offset").desc()]
     return candidates.orderBy(*newest_first).limit(rows)
 
@@ -120,18 +130,22 @@ def humidity_changes_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _new_readings(spark, batch, root, batch_id).select(*cols)
-        new = new.withColumn("slice", sensors.time_bucket(bucket))
-        write_batch(new, store, batch_id, ["slice"])
-        first = new.agg(F.min("slice")).first()[0]
-        if first is None:
+        new = new.withColumn("slice", sensors.time_bucket(bucket)).withColumn("day", F.to_date("timestamp"))
+        write_batch(new, store, batch_id, ["day"])
+        first = new.agg(F.min("slice"), F.min("timestamp")).first()
+        if first[0] is None:
             return
-        # Partition values are read back with inferred types; keep slice a BIGINT everywhere.
-        stored = read_batches(spark, store).drop("batch").withColumn("slice", F.col("slice").cast("long"))
-        tail = stored.where(F.col("slice") >= F.lit(first))
-        context = _context_before(stored, first, lookback)
+        first_slice, first_day = first[0], (first[1].date() if first[1] is not None else None)
+        stored = read_batches(spark, store).drop("batch")
+        # Day partitions prune the store; unknown times live in the NULL-day partition.
+        in_range = F.col("day").isNull()
+        if first_day is not None:
+            in_range = in_range | (F.col("day") >= F.lit(first_day))
+        tail = stored.where(in_range & (F.col("slice") >= F.lit(first_slice)))
+        context = _context_before(stored, first_slice, lookback, bucket)
         window_input = tail.withColumn("__context", F.lit(False)).unionByName(
             context.withColumn("__context", F.lit(True))
-        )
+        ).drop("day")
         changed = sensors.humidity_jumps(window_input, False, bucket)
         kept = changed.join(
             window_input.where(~F.col("__context")).select("partition", "offset", "slice"), ["partition", "offset"]

@@ -72,9 +72,19 @@ def test_daily_temperatures_stream(spark, topic, scratch):
     assert_same_rows(again.collect(), want, digits=9)
 
 
-def test_humidity_changes_stream(spark, topic, scratch):
+@pytest.mark.parametrize("arrival", ["scattered", "in_time_order_with_late_chunk"])
+def test_humidity_changes_stream(spark, topic, scratch, arrival):
     src = scratch + "/src"
-    _split(topic, src, 4, ["offset", "partition"])
+    if arrival == "scattered":
+        _split(topic, src, 4, ["offset", "partition"])
+    else:
+        # chunks of a few days in time order, then one chunk of readings from all over the month
+        decoded_day = F.substring(F.get_json_object(F.col("value").cast("string"), "$.timestamp"), 1, 10).try_cast("date")
+        chunk = F.floor(F.datediff(decoded_day, F.lit("2024-03-01")) / 4)
+        late = F.pmod(F.xxhash64("offset", "partition"), F.lit(7)) == 0
+        topic.withColumn("__g", F.when(late | chunk.isNull(), F.lit(99)).otherwise(chunk)).repartition(
+            "__g"
+        ).sortWithinPartitions("__g").drop("__g").write.parquet(src)
     cur = sensor_reports.humidity_changes_stream(spark, _stream(spark, src, topic.schema), scratch + "/s", scratch + "/ck")
     assert_same_rows(cur.collect(), sensors.humidity_changes(topic).collect(), digits=12)
 
