@@ -27,7 +27,7 @@ def lag_in_order(
     df: DataFrame,
     value_cols: Sequence[str],
     order: Sequence[Column],
-    bucket: Column,
+    bucket: Column | Sequence[Column],
     offset: int = 4,
     group_cols: Sequence[str] = (),
     prefix: str = "prev_",
@@ -36,15 +36,20 @@ def lag_in_order(
 
     The first ``offset`` rows of each group get their own value, as in
     ``LAG(c, offset, c)``. ``order`` must be a total order (add unique tie-breakers),
-    and ``bucket`` a column that never decreases along it; rows with the same bucket
-    are windowed together, so a bucket must fit in one task.
+    and ``bucket`` one or more columns whose combined value never decreases along
+    it; rows with the same bucket are windowed together, so a bucket must fit in
+    one task.
     """
     group = list(group_cols)
-    in_bucket = Window.partitionBy(*group, _BUCKET).orderBy(*order)
-    whole_bucket = Window.partitionBy(*group, _BUCKET)
+    buckets = [bucket] if isinstance(bucket, Column) else list(bucket)
+    names = [f"{_BUCKET}{i}" for i in range(len(buckets))]
+    in_bucket = Window.partitionBy(*group, *names).orderBy(*order)
+    whole_bucket = Window.partitionBy(*group, *names)
+    staged = df
+    for name, b in zip(names, buckets):
+        staged = staged.withColumn(name, b)
     staged = (
-        df.withColumn(_BUCKET, bucket)
-        .withColumn(_POS, F.row_number().over(in_bucket))
+        staged.withColumn(_POS, F.row_number().over(in_bucket))
         .withColumn(_CNT, F.count(F.lit(1)).over(whole_bucket))
     )
     for c in value_cols:
@@ -53,10 +58,10 @@ def lag_in_order(
     inner = staged.where(F.col(_POS) > offset)
 
     edges = staged.where((F.col(_POS) <= offset) | (F.col(_POS) > F.col(_CNT) - offset))
-    across = Window.partitionBy(*group).orderBy(F.col(_BUCKET), *order)
+    across = Window.partitionBy(*group).orderBy(*[F.col(n).asc_nulls_first() for n in names], *order)
     for c in value_cols:
         # SQL form keeps the row's own value (even NULL) as the default.
         edges = edges.withColumn(prefix + c, F.expr(f"lag(`{c}`, {offset}, `{c}`)").over(across))
     heads = edges.where(F.col(_POS) <= offset)
 
-    return inner.unionByName(heads).drop(_BUCKET, _POS, _CNT)
+    return inner.unionByName(heads).drop(*names, _POS, _CNT)

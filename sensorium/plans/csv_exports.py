@@ -5,14 +5,15 @@ A file is rejected whole when its header is not exactly the 13 reading fields (i
 any order) or when a data line has more fields than the header. Short lines are
 accepted; their missing fields become JSON null.
 
-All per-file logic runs over one exchange that clusters lines by path: the header
-reaches every line through a window over the path, and the per-file verdict is an
-aggregation on the same clustering.
+Per-file facts (the header, the verdict) are one row per file and reach the
+lines through joins on the path. A very large file therefore never has to fit in
+one task: the per-file verdict is a partially aggregated count, and adaptive
+execution either broadcasts the one-row-per-file side or splits a skewed path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorium.functions import csv_text as ct
@@ -41,20 +42,30 @@ def csv_header_check(lines: DataFrame) -> DataFrame:
     return header.select("path", ok.alias("ok"), missing.alias("missing"), unknown.alias("unknown"))
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """One row per file: its header text, field count and whether it is valid."""
+    header = lines.where(F.col("line_no") == 1).select(
+        "path", ct.drop_trailing_cr(F.col("line")).alias("header_text")
+    )
+    ok, _, _ = header_verdict(F.col("header_text"))
+    return header.select(
+        "path",
+        "header_text",
+        ct.field_count(F.col("header_text")).alias("header_fields"),
+        F.coalesce(ok, F.lit(False)).alias("header_ok"),
+    )
+
+
 def _with_file_context(lines: DataFrame) -> DataFrame:
     """Every line with its text, field count, and its file's header facts."""
-    by_file = Window.partitionBy("path")
     text = ct.drop_trailing_cr(F.col("line"))
     staged = lines.select("path", "line_no", text.alias("text"))
-    header_text = F.first(F.when(F.col("line_no") == 1, F.col("text")), ignorenulls=True).over(by_file)
-    staged = staged.withColumn("header_text", header_text)
-    ok, _, _ = header_verdict(F.col("header_text"))
     is_data = (F.col("line_no") > 1) & (F.col("text") != "")
     return (
-        staged.withColumn("is_data", is_data)
+        staged.join(_headers(lines), "path", "left")
+        .withColumn("is_data", is_data)
         .withColumn("fields", ct.field_count(F.col("text")))
-        .withColumn("header_fields", ct.field_count(F.col("header_text")))
-        .withColumn("header_ok", F.coalesce(ok, F.lit(False)))
+        .withColumn("header_ok", F.coalesce(F.col("header_ok"), F.lit(False)))
     )
 
 
@@ -116,13 +127,10 @@ def reading_message(header_text: Column, text: Column) -> Column:
 def accepted_messages(lines: DataFrame) -> DataFrame:
     """``(path, line_no, value)``: one JSON message per data line of every accepted file."""
     c = _with_file_context(lines)
-    by_file = Window.partitionBy("path")
-    rejected_file = F.max(
-        (~F.col("header_ok")) | (F.col("is_data") & (F.col("fields") > F.col("header_fields")))
-    ).over(by_file)
+    accepted = _file_verdicts(c).where(F.col("reason").isNull()).select("path")
     return (
-        c.withColumn("rejected", rejected_file)
-        .where(F.col("is_data") & ~F.col("rejected"))
+        c.where(F.col("is_data"))
+        .join(accepted, "path", "left_semi")
         .select("path", "line_no", reading_message(F.col("header_text"), F.col("text")).alias("value"))
     )
 

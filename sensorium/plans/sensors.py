@@ -57,6 +57,24 @@ def time_bucket(width: dt.timedelta | float = DEFAULT_BUCKET, col: str = "timest
     return F.coalesce(F.floor(to_micros(F.col(col)) / F.lit(w)).cast("long"), F.lit(LONG_MAX))
 
 
+UNKNOWN_TIME_BLOCK = 1_000_000
+
+
+def reading_buckets(width: dt.timedelta | float = DEFAULT_BUCKET) -> list[Column]:
+    """Buckets that follow :func:`reading_order`.
+
+    Readings with a known time are cut by time slice. Readings without one (they
+    sort last, by log position) are cut by partition and blocks of offsets, so a
+    large group of undated readings is still spread over many tasks.
+    """
+    unknown = F.col("timestamp").isNull()
+    return [
+        time_bucket(width),
+        F.when(unknown, F.col("partition")),
+        F.when(unknown, F.floor(F.col("offset") / F.lit(UNKNOWN_TIME_BLOCK)).cast("long")),
+    ]
+
+
 # --------------------------------------------------------------------------------------
 # decoding
 
@@ -220,7 +238,7 @@ def humidity_jumps(readings: DataFrame, by_home: bool = False, bucket: dt.timede
         r,
         value_cols=[f"humidity_{room}" for room in ROOMS],
         order=reading_order(),
-        bucket=time_bucket(bucket),
+        bucket=reading_buckets(bucket),
         offset=4,
         group_cols=["home"] if by_home else [],
     )

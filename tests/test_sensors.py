@@ -131,11 +131,16 @@ def _plain_lag(df, order, offset):
     times=st.lists(st.one_of(st.none(), st.integers(0, 30)), min_size=40, max_size=40),
     width=st.integers(1, 12),
     offset=st.integers(1, 5),
+    block=st.integers(1, 8),
 )
-def test_distributed_lag_equals_plain_lag(spark, values, times, width, offset):
+def test_distributed_lag_equals_plain_lag(spark, values, times, width, offset, block):
     rows = [(i, times[i], v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "k int, t int, v int")
     order = [F.col("t").asc_nulls_last(), F.col("k").asc()]
-    bucket = F.coalesce(F.floor(F.col("t") / width).cast("long"), F.lit(2**62))
+    # rows without t sort last by k and are cut into blocks of k
+    bucket = [
+        F.coalesce(F.floor(F.col("t") / width).cast("long"), F.lit(2**62)),
+        F.when(F.col("t").isNull(), F.floor(F.col("k") / block)),
+    ]
     got = {r.k: r.prev_v for r in lag_in_order(df, ["v"], order, bucket, offset).collect()}
     assert got == _plain_lag(df, order, offset)
