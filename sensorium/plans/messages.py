@@ -92,3 +92,17 @@ def latest_per_key(records: DataFrame) -> DataFrame:
 def latest_message_per_key(records: DataFrame, topic: str = KEYED_TOPIC) -> DataFrame:
     """Compacted view of a keyed topic: the latest message per key, deletions applied."""
     return latest_per_key(records.where(F.col("topic") == F.lit(topic))).where(F.col("value").isNotNull())
+
+
+def generate_keyed_messages(spark: SparkSession, n: int, key_format: str = "mensaje_%d") -> DataFrame:
+    """``n`` keyed messages: key ``mensaje_<i>`` and a one-field JSON value, built in parallel."""
+    i = F.col("id")
+    return spark.range(n).select(
+        F.format_string(key_format, i).alias("key"),
+        F.to_json(F.struct(F.format_string("Mensaje número %d", i).alias("mensaje"))).alias("value"),
+    )
+
+
+def message_count(records: DataFrame) -> int:
+    """Number of records; 0 for an empty log."""
+    return records.count()

@@ -67,3 +67,40 @@ def test_fetch_reads_file_urls(spark, scratch):
     assert out["doc.json"].ok and bytes(out["doc.json"].body) == b'{"message": "hola"}'
     assert not out["missing"].ok and out["missing"].error == "transport" and out["missing"].attempts == 2
     assert fetch_urls(df).where(F.col("ok")).count() == 1
+
+
+def test_numbered_lines_across_splits(spark, scratch):
+    from sensorium.sources.text_lines import read_lines
+
+    os.makedirs(f"{scratch}/csv")
+    big = "".join(f"{i},x\r\n" for i in range(20000)).encode()
+    small = b"timestamp,a\nv1,\n\nv2\r"
+    for name, data in {"big.csv": big, "small.csv": small, "empty.csv": b""}.items():
+        with open(f"{scratch}/csv/{name}", "wb") as fh:
+            fh.write(data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_lines(spark, f"{scratch}/csv").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.path.rsplit("/", 1)[-1], {})[r.line_no] = r.line
+    assert by_file["big.csv"] == {i + 1: f"{i},x\r" for i in range(20000)}
+    assert by_file["small.csv"] == {1: "timestamp,a", 2: "v1,", 3: "", 4: "v2\r"}
+
+
+def test_generated_keyed_messages(spark, scratch):
+    import json
+
+    from sensorium.plans.messages import generate_keyed_messages, message_count, message_count_by_key
+    from sensorium.sources.message_log import publish, read_log
+
+    msgs = generate_keyed_messages(spark, 10)
+    publish(spark, f"{scratch}/log", "test_topic", msgs, partitions=3)
+    log = read_log(spark, f"{scratch}/log", "test_topic")
+    assert message_count(log) == 10
+    counts = {r.key: r.messages for r in message_count_by_key(log).collect()}
+    assert counts == {f"mensaje_{i}": 1 for i in range(10)}
+    values = [json.loads(bytes(r.value).decode()) for r in log.collect()]
+    assert sorted(v["mensaje"] for v in values)[0] == "Mensaje número 0"
