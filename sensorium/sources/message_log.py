@@ -17,10 +17,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorium.operators.paging import number_within
+
 HEADER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
 LOG_SCHEMA = T.StructType(
     [
@@ -100,21 +102,22 @@ def publish(
     part = F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(partitions))).otherwise(
         F.pmod(spread, F.lit(partitions))
     )
-    order = [F.col(c) for c in order_by] or [F.col("value")]
+    order = list(order_by) or ["value"]
     hdrs = F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value")) for h in headers])
     staged = messages.select(
         part.cast("int").alias("partition"),
         key.alias("key"),
         F.col("value").cast("binary").alias("value"),
         (hdrs if headers else F.lit(None).cast(T.ArrayType(HEADER))).alias("headers"),
-        *order_by,
+        *[c for c in order_by if c != "value"],
     )
     start = next_offsets(spark, root, topic)
-    # One row per partition: a small, bounded side.
-    seq = F.row_number().over(Window.partitionBy("partition").orderBy(*order)) - 1
+    # Consecutive numbers per topic partition, even when one partition gets most messages.
+    numbered = number_within(staged, ["partition"], order, "__seq")
     records = (
-        staged.join(F.broadcast(start), "partition", "left")
-        .withColumn("offset", F.coalesce(F.col("next_offset"), F.lit(0)).cast("long") + seq)
+        # One row per topic partition: a small, bounded side.
+        numbered.join(F.broadcast(start), "partition", "left")
+        .withColumn("offset", F.coalesce(F.col("next_offset"), F.lit(0)).cast("long") + F.col("__seq"))
         .select(
             "partition",
             "offset",
