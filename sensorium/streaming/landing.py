@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions import sensor_json as sj
 from sensorium.streaming.runner import run_available
+from sensorium.streaming.state import drop_seen
 
 
 def topic_folder(root: str, topic: str) -> str:
@@ -50,18 +51,8 @@ def _landed_positions(spark: SparkSession, root: str) -> DataFrame | None:
 def land_batch(spark: SparkSession, records: DataFrame, batch_id: int, root: str, topic: str) -> None:
     """Land one micro-batch of log records (idempotent per ``batch_id``)."""
     cached = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(["partition", "offset"]).persist()
-    batch = cached
     try:
-        bounds = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        landed = _landed_positions(spark, root)
-        if landed is not None:
-            earlier = landed.where(
-                (F.col("batch") != F.lit(batch_id))
-                & F.col("offset").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
-            ).select("partition", "offset")
-            batch = batch.join(earlier, ["partition", "offset"], "left_anti")
+        batch = drop_seen(cached, _landed_positions(spark, root), batch_id)
         valid = F.coalesce(
             sj.is_utf8(F.col("value")) & sj.is_json_object(sj.utf8_text(F.col("value"))), F.lit(False)
         )
@@ -88,7 +79,7 @@ def land_batch(spark: SparkSession, records: DataFrame, batch_id: int, root: str
             .partitionBy("partition", "batch")
             .text(topic_folder(root, topic))
         )
-        good.select("partition", "offset", "line").write.mode("overwrite").parquet(
+        good.select("partition", "offset", "line").sortWithinPartitions("offset").write.mode("overwrite").parquet(
             f"{_positions(root)}/batch={batch_id}"
         )
     finally:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,21 +33,39 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
         return None
 
 
+def offset_ranges(batch: DataFrame) -> Column | None:
+    """A filter matching the offsets of each topic partition that ``batch`` spans.
+
+    One row per topic partition comes back to the driver; with the position index
+    sorted by offset, Parquet statistics let the scan skip everything older.
+    """
+    bounds = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    cond = None
+    for b in bounds:
+        part = F.col("partition").isNull() if b["partition"] is None else F.col("partition") == F.lit(b["partition"])
+        one = part & F.col("offset").between(F.lit(b["lo"]), F.lit(b["hi"]))
+        cond = one if cond is None else cond | one
+    return cond
+
+
+def drop_seen(batch: DataFrame, seen: DataFrame | None, batch_id: int) -> DataFrame:
+    """Remove positions that batches other than ``batch_id`` already handled."""
+    if seen is None:
+        return batch
+    ranges = offset_ranges(batch)
+    if ranges is None:
+        return batch
+    earlier = seen.where((F.col("batch") != F.lit(batch_id)) & ranges).select("partition", "offset")
+    return batch.join(earlier, ["partition", "offset"], "left_anti")
+
+
 def unseen_positions(spark: SparkSession, records: DataFrame, index_root: str, batch_id: int) -> DataFrame:
     """Records of one micro-batch whose ``(partition, offset)`` no earlier batch has seen.
 
     Repeats inside the batch are folded; positions seen by earlier batches are
-    removed with an anti-join against the position index, restricted to this
-    batch's offset range. The batch's own positions are then recorded.
+    removed with an anti-join against the position index, restricted to the
+    offsets this batch spans. The batch's own positions are then recorded.
     """
-    batch = records.dropDuplicates(["partition", "offset"])
-    seen = read_batches(spark, index_root)
-    if seen is not None:
-        bounds = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-        if bounds is not None and bounds["lo"] is not None:
-            earlier = seen.where(
-                (F.col("batch") != F.lit(batch_id)) & F.col("offset").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
-            ).select("partition", "offset")
-            batch = batch.join(earlier, ["partition", "offset"], "left_anti")
-    write_batch(batch.select("partition", "offset"), index_root, batch_id)
+    batch = drop_seen(records.dropDuplicates(["partition", "offset"]), read_batches(spark, index_root), batch_id)
+    write_batch(batch.select("partition", "offset").sortWithinPartitions("offset"), index_root, batch_id)
     return batch
