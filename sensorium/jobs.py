@@ -160,7 +160,7 @@ def sensor_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the exports, list rejected files, publish one keyless message per accepted line."""
     out = run_folder(spark, "sensor_csv_publish")
     lines = read_table(spark, folder, CSV_LINES)
-    csv_exports.rejected_files(lines).write.mode("overwrite").parquet(f"{out}/rejected")
+    csv_exports.rejected_files(lines).write.mode("errorifexists").parquet(f"{out}/rejected")
     publish(
         spark,
         f"{out}/log",

@@ -50,5 +50,5 @@ class LatestTable:
 
     def compact(self, new_root: str) -> "LatestTable":
         """Fold every batch into a single batch under ``new_root`` and return that table."""
-        self.read().write.mode("overwrite").parquet(f"{new_root}/batch=0")
+        self.read().write.mode("errorifexists").parquet(f"{new_root}/batch=0")
         return LatestTable(self.spark, new_root, self.keys, self.order, self.values)

@@ -112,7 +112,7 @@ def api_fetch_flow(
     The results are written before they are used, so a re-run task reads them back
     instead of sending its requests again.
     """
-    resolve_requests(replies, timeout_ms).write.mode("overwrite").parquet(results_path)
+    resolve_requests(replies, timeout_ms).write.mode("errorifexists").parquet(results_path)
     return spark.read.parquet(results_path).drop("requested_at")
 
 

@@ -29,8 +29,8 @@ def store_files(files: DataFrame, table_path: str, mode: str = "append") -> None
 
 
 def raw_file_ingest(spark: SparkSession, files: DataFrame, table_path: str) -> DataFrame:
-    """Land files as a Parquet table of path, size and unchanged bytes; return the table."""
-    store_files(files, table_path, mode="overwrite")
+    """Land files as a new Parquet table of path, size and unchanged bytes; return the table."""
+    store_files(files, table_path, mode="errorifexists")
     return spark.read.parquet(table_path)
 
 

@@ -20,6 +20,7 @@ from sensorium.operators.step_grid import (
     Grid,
     counter_rate,
     latest_sample,
+    one_value_per_time,
     select_series,
 )
 
@@ -214,8 +215,6 @@ def duplicate_samples(samples: DataFrame) -> DataFrame:
 
 def counter_reset_events(samples: DataFrame, metric: str = CPU_COUNTER) -> DataFrame:
     """Samples of every counter series whose value dropped below the previous sample's."""
-    from sensorium.operators.step_grid import one_value_per_time
-
     s = one_value_per_time(select_series(samples, metric, None).where(~F.isnan("value")))
     w = Window.partitionBy(*SERIES_LABELS).orderBy("__ts_us")
     return (

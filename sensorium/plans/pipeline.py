@@ -47,7 +47,7 @@ def sensor_flow(spark: SparkSession, lines: DataFrame, work_dir: str, partitions
     landing_root = f"{work_dir}/landing"
 
     report = csv_exports.csv_file_report(lines)
-    report.write.mode("overwrite").parquet(f"{work_dir}/file_report")
+    report.write.mode("errorifexists").parquet(f"{work_dir}/file_report")
     rejected = spark.read.parquet(f"{work_dir}/file_report").where(~F.col("accepted"))
 
     messages = csv_exports.accepted_messages(lines)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sensorium.functions import sensor_json as sj
 from sensorium.functions.timecols import duration_micros, micros_between, to_micros, truncate
 from sensorium.operators.ordered_lag import lag_in_order
-from sensorium.sources.topic import decode_sensor_messages, sensor_readings
+from sensorium.sources.topic import decode_sensor_messages, distinct_positions, sensor_readings, topic_records
 
 ROOMS = sj.ROOMS
 TEMPERATURES = tuple(f"temperature_{r}" for r in sj.ROOMS)
@@ -381,8 +381,6 @@ def quarantine_reason(value: Column) -> Column:
 
 def quarantined_messages(records: DataFrame) -> DataFrame:
     """Sensor messages that cannot serve as readings, with reason and unchanged bytes."""
-    from sensorium.sources.topic import distinct_positions, topic_records
-
     t = topic_records(records, "sensores").select(
         "partition", "offset", "timestamp", "key", "value", quarantine_reason(F.col("value")).alias("reason")
     )

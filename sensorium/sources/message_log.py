@@ -72,9 +72,10 @@ def _stored_schema() -> T.StructType:
 def next_offsets(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """``(partition, next_offset)`` for the partitions that have records."""
     try:
-        return spark.read.parquet(_offsets_path(root, topic))
+        ends = spark.read.parquet(_offsets_path(root, topic))
     except AnalysisException:
         return spark.createDataFrame([], "partition int, next_offset bigint")
+    return ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
 
 
 def publish(
@@ -102,7 +103,8 @@ def publish(
     part = F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(partitions))).otherwise(
         F.pmod(spread, F.lit(partitions))
     )
-    order = list(order_by) or ["value"]
+    # The order should be unique so that numbering is reproducible when a task reruns.
+    order = list(order_by) or ["value", "key"]
     hdrs = F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value")) for h in headers])
     staged = messages.select(
         part.cast("int").alias("partition"),
@@ -128,14 +130,12 @@ def publish(
             "headers",
         )
     )
-    batch = f"{topic_path(root, topic)}/publish={uuid.uuid4().hex}"
+    publish_id = uuid.uuid4().hex
+    batch = f"{topic_path(root, topic)}/publish={publish_id}"
     # Spread the write over several files per partition; each file keeps offset order.
-    records.repartitionByRange("partition", "offset").write.mode("overwrite").parquet(batch)
+    records.repartitionByRange("partition", "offset").write.mode("errorifexists").parquet(batch)
     written = spark.read.parquet(batch)
+    # The offsets table only grows: each publish adds its partitions' new end offsets.
     ends = written.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-    merged = start.join(ends.withColumnRenamed("next_offset", "n"), "partition", "full").select(
-        "partition", F.greatest(F.col("next_offset"), F.col("n")).alias("next_offset")
-    )
-    merged.write.mode("overwrite").parquet(_offsets_path(root, topic) + "_tmp")
-    spark.read.parquet(_offsets_path(root, topic) + "_tmp").write.mode("overwrite").parquet(_offsets_path(root, topic))
+    ends.write.mode("errorifexists").parquet(f"{_offsets_path(root, topic)}/publish={publish_id}")
     return written.select(F.lit(topic).alias("topic"), *[f.name for f in LOG_SCHEMA.fields if f.name != "topic"])

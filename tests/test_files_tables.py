@@ -48,6 +48,7 @@ def test_line_counts_match_bytes(spark, sf_dir, scratch):
     assert got == {p: len(b.strip().split(b"\n")) for p, b in raw.items()}
 
 
+# made up for the test: the last case is Latin-1 bytes that are not valid UTF-8
 @pytest.mark.parametrize(
     "content,lines",
     [(b"", 1), (b"a\n", 1), (b"\n\nx\n\ny\n \n", 3), (b"x\r\ny\rz", 2), (b" \t\r\n", 1), (b"caf\xe9\n\n", 1)],

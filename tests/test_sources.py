@@ -8,6 +8,7 @@ from sensorium.sources.http import fetch_urls
 
 def test_binary_files_keep_bytes_and_empty_files(spark, scratch):
     os.makedirs(f"{scratch}/in/sub")
+    # made up for the test; latin.txt is deliberately not valid UTF-8
     contents = {"a.txt": b"hello\n", "empty.txt": b"", "sub/b.csv": b"x,y\r\n1,2\r\n", "latin.txt": b"caf\xe9"}
     for name, data in contents.items():
         with open(f"{scratch}/in/{name}", "wb") as fh:
