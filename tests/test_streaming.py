@@ -63,7 +63,11 @@ def _write(df, folder):
 
 def test_daily_temperatures_stream(spark, topic, scratch):
     src = scratch + "/src"
-    _split(topic, src, 5, ["offset", "partition"])
+    # every record is delivered a second time, in another file than its first copy
+    copies = topic.withColumn("__copy", F.lit(0)).unionByName(topic.withColumn("__copy", F.lit(1)))
+    copies.withColumn("__g", F.pmod(F.xxhash64("offset", "partition") + F.col("__copy"), F.lit(5))).repartition(
+        5, "__g"
+    ).drop("__g", "__copy").write.parquet(src)
     args = (spark, None, scratch + "/state", scratch + "/ck")
     cur = sensor_reports.daily_temperatures_stream(spark, _stream(spark, src, topic.schema), *args[2:])
     want = sensors.daily_temperatures(topic).collect()
