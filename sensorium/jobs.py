@@ -259,6 +259,10 @@ def container_cpu_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.container_cpu_hourly(_samples(spark, folder))
 
 
+def memory_usage_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.memory_usage_hourly(_samples(spark, folder))
+
+
 def counter_reset_events(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.counter_reset_events(_samples(spark, folder))
 

@@ -135,6 +135,16 @@ def container_cpu_hourly(samples: DataFrame, start=DEFAULT_START, end=DEFAULT_EN
     )
 
 
+def memory_usage_hourly(samples: DataFrame, start=DEFAULT_START, end=DEFAULT_END, step=DEFAULT_STEP) -> DataFrame:
+    """Hourly mean and maximum resident memory per container name, over the grid's steps."""
+    usage = memory_usage_range(samples, start, end, step)
+    return usage.groupBy("name", truncate(F.col("eval_ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.avg("memory_bytes").alias("avg_bytes"),
+        F.max("memory_bytes").alias("max_bytes"),
+    )
+
+
 def top_cpu_containers(samples: DataFrame, at=DEFAULT_AT, k: int = 5) -> DataFrame:
     """The ``k`` container names using the most CPU at ``at``, ranked from 1."""
     order = [F.col("cpu_percent").desc(), F.col("name").asc()]

@@ -103,6 +103,10 @@ CONTAINER_CPU_HOURLY = f"""SELECT name, date_trunc('hour', eval_ts) AS hour, cou
   avg(cpu_percent) AS avg_percent, max(cpu_percent) AS max_percent
 FROM ({CPU_USAGE_RANGE}) GROUP BY ALL"""
 
+MEMORY_USAGE_HOURLY = f"""SELECT name, date_trunc('hour', eval_ts) AS hour, count(*) AS steps,
+  avg(memory_bytes) AS avg_bytes, max(memory_bytes) AS max_bytes
+FROM ({MEMORY_USAGE_RANGE}) GROUP BY ALL"""
+
 TOP_CPU_CONTAINERS = f"""SELECT CAST(row_number() OVER (ORDER BY cpu_percent DESC, name) AS INTEGER) AS rank, name, cpu_percent
 FROM ({CPU_USAGE_INSTANT}) QUALIFY rank <= 5"""
 

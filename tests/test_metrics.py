@@ -18,6 +18,7 @@ CASES = [
     "container_cpu_peak",
     "container_memory_peak",
     "container_cpu_hourly",
+    "memory_usage_hourly",
     "top_cpu_containers",
     "series_inventory",
     "metric_series_select",
