@@ -8,7 +8,8 @@ Stages, in order:
 3. land the topic as JSON-lines files with a checkpointed stream, and wait until
    it has caught up;
 4. create database ``weather`` and the external table ``weather.sensor_data``;
-5. run the daily temperatures, worst air and humidity jump reports on that table.
+5. run the daily temperatures, worst air and humidity jump reports on that table
+   and store their results under the run's folder.
 """
 
 from __future__ import annotations
@@ -72,10 +73,21 @@ def sensor_flow(spark: SparkSession, lines: DataFrame, work_dir: str, partitions
     rows = readings.join(origin, ["partition", "offset"]).select(
         "path", "line_no", "timestamp", *MEASURE_FIELDS
     )
+    # Run the three reports and keep their results beside the run's other output.
+    reports = {
+        "daily_temperatures": sensors.temperatures_by_day(readings),
+        "worst_air_quality": sensors.worst_air_ranking(readings),
+        "humidity_changes": sensors.humidity_jumps(readings).drop("home"),
+    }
+    for name, df in reports.items():
+        df.write.mode("errorifexists").parquet(f"{work_dir}/reports/{name}")
+    saved = {name: spark.read.parquet(f"{work_dir}/reports/{name}") for name in reports}
     return SensorFlowResult(
         rows=rows,
         rejected=rejected,
-        daily_temperatures=sensors.temperatures_by_day(readings),
-        worst_air_quality=sensors.worst_air_ranking(readings),
-        humidity_changes=sensors.humidity_jumps(readings).drop("home"),
+        daily_temperatures=saved["daily_temperatures"].orderBy(F.col("record_date").asc_nulls_last()),
+        worst_air_quality=saved["worst_air_quality"].orderBy(
+            F.col("max_air_quality").desc_nulls_last(), *sensors.reading_order()
+        ),
+        humidity_changes=saved["humidity_changes"],
     )
