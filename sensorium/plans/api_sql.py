@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the service-call reports, used to test them."""
+"""SQL (DuckDB dialect) stating the expected answers of the service-call reports, used to test them."""
 
 _OBJECT = "CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END"
 _ERROR = f"""COALESCE(CASE WHEN {_OBJECT}

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CSV export checks, used to test them."""
+"""SQL (DuckDB dialect) stating the expected answers of the CSV export checks, used to test them."""
 
 from sensorium.functions.sensor_json import READING_FIELDS
 

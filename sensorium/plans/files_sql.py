@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the file jobs that it can state, used to test them."""
+"""SQL (DuckDB dialect) stating the expected answers of the file jobs that it can state, used to test them."""
 
 RAW_FILE_INGEST = """SELECT path, CAST(octet_length(content) AS BIGINT) AS length, content FROM landed_files"""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message-log reports, used to test them."""
+"""SQL (DuckDB dialect) stating the expected answers of the message-log reports, used to test them."""
 
 TOPIC_MESSAGE_COUNT = """WITH p AS (
   SELECT topic, partition, "offset", count(*) AS deliveries, max(CAST(value IS NULL AS INT)) AS null_value

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the container metric reports, used to test them.
+"""SQL (DuckDB dialect) stating the expected answers of the container metric reports, used to test them.
 
 The grid queries join every sample with every step whose 5-minute window holds
 it, a brute-force formulation independent of the step-emission operator.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sensor reports, used to test them.
+"""SQL (DuckDB dialect) stating the expected answers of the sensor reports, used to test them.
 
 Each constant states in plain SQL what the matching function in
 :mod:`sensorium.plans.sensors` returns, over the raw table ``topic_records``.

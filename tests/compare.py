@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference answer as a multiset of rows."""
+"""Compare a Spark result with an expected answer as a multiset of rows."""
 
 from __future__ import annotations
 

@@ -83,7 +83,7 @@ def test_published_messages(spark, sf_dir, expected):
 
 
 @pytest.mark.parametrize("name", ["csv_header_check", "csv_row_shape_check", "csv_file_report"])
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_expected_sql(spark, sf_dir, name):
     df = getattr(csv_exports, name)(read_table(spark, sf_dir, "sensor_csv_lines"))
     assert_same_rows(df.collect(), duckdb_rows(sf_dir, getattr(csv_exports_sql, name.upper())))
 

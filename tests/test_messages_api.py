@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 @pytest.mark.parametrize(
     "name", ["topic_message_count", "topic_partition_offsets", "message_count_by_key", "latest_message_per_key"]
 )
-def test_message_reports_match_reference_sql(spark, sf_dir, name):
+def test_message_reports_match_expected_sql(spark, sf_dir, name):
     records = read_table(spark, sf_dir, "topic_records")
     fn = getattr(messages, name)
     df = fn(spark, records) if name == "topic_message_count" else fn(records)
@@ -40,7 +40,7 @@ def test_deletion_marker_removes_key(spark):
 
 
 @pytest.mark.parametrize("name", ["api_body_error_rule", "api_fetch_flow", "api_error_rates"])
-def test_api_reports_match_reference_sql(spark, sf_dir, scratch, name):
+def test_api_reports_match_expected_sql(spark, sf_dir, scratch, name):
     replies = read_table(spark, sf_dir, "api_replies")
     fn = getattr(api, name)
     df = fn(spark, replies, f"{scratch}/results") if name == "api_fetch_flow" else fn(replies)

@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_expected_sql(spark, sf_dir, name):
     s = read_table(spark, sf_dir, "container_samples")
     actual = getattr(metrics, name)(s).collect()
     assert_same_rows(actual, duckdb_rows(sf_dir, getattr(metrics_sql, name.upper())), digits=6)
@@ -127,3 +127,107 @@ def test_distinct_series_within_five_percent(spark, sf_dir):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v
+
+
+def _rate_model(points, t, window=300.0):
+    """Plain-Python statement of the counter rate at time ``t`` for one series."""
+    clean = {}
+    for s, v in points:
+        if v == v:  # drop NaN
+            clean[s] = min(v, clean.get(s, v))
+    win = sorted((s, v) for s, v in clean.items() if t - window < s <= t)
+    n = len(win)
+    if n < 2:
+        return None
+    (t0, v0), (t1, v1) = win[0], win[-1]
+    inc = v1 - v0
+    for (_, va), (_, vb) in zip(win, win[1:]):
+        if vb < va:
+            inc += va
+    span = t1 - t0
+    gap = span / (n - 1)
+    a, b = t0 - (t - window), t - t1
+    if a >= 1.1 * gap:
+        a = gap / 2
+    if b >= 1.1 * gap:
+        b = gap / 2
+    if inc > 0 and v0 >= 0:
+        a = min(a, span * v0 / inc)
+    return inc * (span + a + b) / span / window
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    points=st.lists(
+        st.tuples(
+            st.integers(0, 1500).map(lambda ms: ms * 0.5),
+            st.one_of(st.floats(0, 1000, allow_nan=False), st.just(float("nan"))),
+        ),
+        min_size=0,
+        max_size=60,
+    ),
+    step=st.sampled_from([7, 30, 60, 120]),
+)
+def test_counter_rate_equals_model(spark, points, step):
+    start = BASE + dt.timedelta(seconds=60)
+    end = BASE + dt.timedelta(seconds=900)
+    rows = samples(metrics.CPU_COUNTER, "web", [(s, v) for s, v in points], BASE)
+    df = spark.createDataFrame(rows, SAMPLE_SCHEMA) if rows else spark.createDataFrame([], SAMPLE_SCHEMA)
+    got = {
+        (r.eval_ts - BASE).total_seconds(): r.rate
+        for r in counter_rate(df, Grid.of(start, end, dt.timedelta(seconds=step))).collect()
+    }
+    want = {}
+    t = 60.0
+    while t <= 900.0:
+        r = _rate_model(points, t)
+        if r is not None:
+            want[t] = r
+        t += step
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def _latest_model(points, t, window=300.0):
+    """Plain-Python statement of the gauge value at time ``t`` for one series."""
+    inside = [(s, v) for s, v in points if t - window < s <= t]
+    if not inside:
+        return None
+    last = max(s for s, _ in inside)
+    finite = [v for s, v in inside if s == last and v == v]
+    return (last, min(finite)) if finite else None
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    points=st.lists(
+        st.tuples(
+            st.integers(0, 1500).map(lambda ms: ms * 0.5),
+            st.one_of(st.floats(0, 1e9, allow_nan=False), st.just(float("nan"))),
+        ),
+        min_size=0,
+        max_size=40,
+    ),
+    step=st.sampled_from([7, 60]),
+)
+def test_latest_sample_equals_model(spark, points, step):
+    rows = samples(metrics.MEMORY_GAUGE, "web", points, BASE)
+    df = spark.createDataFrame(rows, SAMPLE_SCHEMA) if rows else spark.createDataFrame([], SAMPLE_SCHEMA)
+    grid = Grid.of(BASE + dt.timedelta(seconds=60), BASE + dt.timedelta(seconds=900), dt.timedelta(seconds=step))
+    got = {
+        (r.eval_ts - BASE).total_seconds(): ((r.sample_ts - BASE).total_seconds(), r.value)
+        for r in latest_sample(df, grid).collect()
+    }
+    want = {}
+    t = 60.0
+    while t <= 900.0:
+        m = _latest_model(points, t)
+        if m is not None:
+            want[t] = m
+        t += step
+    assert got == want

@@ -33,13 +33,13 @@ ORDERED = {"daily_temperatures", "worst_air_quality"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_expected_sql(spark, sf_dir, name):
     records = read_table(spark, sf_dir, "topic_records")
     actual = getattr(sensors, name)(records).collect()
     assert_same_rows(actual, duckdb_rows(sf_dir, CASES[name]), ordered=name in ORDERED)
 
 
-def test_latest_readings_match_reference_sql(spark, sf_dir):
+def test_latest_readings_match_expected_sql(spark, sf_dir):
     records = read_table(spark, sf_dir, "topic_records")
     actual = sensors.latest_readings(sensors.sensor_readings(records)).collect()
     assert_same_rows(actual, duckdb_rows(sf_dir, sensors_sql.SENSOR_READINGS_DEDUP))
