@@ -111,35 +111,82 @@ def select_series(samples: DataFrame, metric: str, name_pattern: str | None = ".
     return samples.where(cond)
 
 
-def one_value_per_time(samples: DataFrame, labels: Sequence[str] = SERIES_LABELS) -> DataFrame:
-    """Keep one row per (series, ts): the smallest value, NaN only if every value is NaN.
-
-    Adds ``__ts_us``. Sorting a series by (ts, value) puts NaN last, so the first
-    row of each time is the wanted one; the result stays partitioned and sorted
-    by series for the windows that follow.
+_CHUNK = "__chunk"
+_POS = "__pos"
+_CNT = "__cnt"
+PREV_TS = "__prev_ts"
+PREV_VALUE = "__prev_v"
+NEXT_TS = "__next_ts"
+DEFAULT_CHUNK = dt.timedelta(hours=1)
+
+
+def series_neighbours(
+    samples: DataFrame, labels: Sequence[str] = SERIES_LABELS, chunk: dt.timedelta | float = DEFAULT_CHUNK
+) -> DataFrame:
+    """One row per (series, ts) with its neighbours in the series' time order.
+
+    At a repeated time the smallest value is kept (NaN only when every value is
+    NaN, since NaN sorts last). Adds ``__ts_us``, the previous sample's time and
+    value (``__prev_ts``, ``__prev_v``), the next sample's time (``__next_ts``) and,
+    for counting, the sample's time chunk, its position in the chunk and the
+    chunk's size.
+
+    Samples are windowed per series *and* time chunk, so one very busy series is
+    spread over many tasks. Only the first and last sample of each chunk need a
+    neighbour from another chunk; those edge rows (two per chunk) get them from a
+    small window over the edges of each series, and the parts are put back
+    together with a union.
     """
-    w = Window.partitionBy(*labels).orderBy(_TS, "value")
-    return (
-        samples.withColumn(_TS, to_micros(F.col("ts")))
-        .withColumn("__prev_ts", F.lag(_TS).over(w))
-        .where(F.col("__prev_ts").isNull() | (F.col("__prev_ts") != F.col(_TS)))
-        .drop("__prev_ts")
+    chunk_us = duration_micros(chunk)
+    s = samples.select(*labels, "ts", "value", to_micros(F.col("ts")).alias(_TS)).withColumn(
+        _CHUNK, F.floor(F.col(_TS) / F.lit(chunk_us)).cast("long")
+    )
+    by_value = Window.partitionBy(*labels, _CHUNK).orderBy(_TS, "value")
+    s = (
+        s.withColumn("__same", F.lag(_TS).over(by_value))
+        .where(F.col("__same").isNull() | (F.col("__same") != F.col(_TS)))
+        .drop("__same")
     )
+    in_chunk = Window.partitionBy(*labels, _CHUNK).orderBy(_TS)
+    whole_chunk = Window.partitionBy(*labels, _CHUNK)
+    s = (
+        s.withColumn(_POS, F.row_number().over(in_chunk))
+        .withColumn(_CNT, F.count(F.lit(1)).over(whole_chunk))
+        .withColumn(PREV_TS, F.lag(_TS).over(in_chunk))
+        .withColumn(PREV_VALUE, F.lag("value").over(in_chunk))
+        .withColumn(NEXT_TS, F.lead(_TS).over(in_chunk))
+    )
+    first, last = F.col(_POS) == 1, F.col(_POS) == F.col(_CNT)
+    inner = s.where(~first & ~last)
+    across = Window.partitionBy(*labels).orderBy(_CHUNK, _TS)
+    edges = (
+        s.where(first | last)
+        .withColumn(PREV_TS, F.when(first, F.lag(_TS).over(across)).otherwise(F.col(PREV_TS)))
+        .withColumn(PREV_VALUE, F.when(first, F.lag("value").over(across)).otherwise(F.col(PREV_VALUE)))
+        .withColumn(NEXT_TS, F.when(last, F.lead(_TS).over(across)).otherwise(F.col(NEXT_TS)))
+    )
+    return inner.unionByName(edges)
+
 
+def _chunk_for(grid: Grid, chunk: dt.timedelta | float) -> dt.timedelta | float:
+    # A look-back window may then reach back at most into the previous chunk.
+    if duration_micros(chunk) < grid.range_us:
+        raise ValueError("chunk must be at least as long as the look-back range")
+    return chunk
 
-def latest_sample(samples: DataFrame, grid: Grid, labels: Sequence[str] = SERIES_LABELS) -> DataFrame:
+
+def latest_sample(
+    samples: DataFrame, grid: Grid, labels: Sequence[str] = SERIES_LABELS, chunk: dt.timedelta | float = DEFAULT_CHUNK
+) -> DataFrame:
     """Per series and step, the latest sample in the look-back window.
 
     Among rows at that latest time the smallest non-NaN value is used; a NaN-only
     time is a staleness marker and gives no value. Returns ``labels, k, eval_ts,
-    sample_ts, value``.
+    sample_ts, value``. Each step has at most one latest sample per series, so no
+    aggregation follows.
     """
-    s = one_value_per_time(samples.where(grid.sample_bounds(F.col("ts"))), labels)
-    w = Window.partitionBy(*labels).orderBy(_TS)
-    s = s.withColumn("__next_ts", F.lead(_TS).over(w))
-    until = F.least(
-        F.coalesce(F.col("__next_ts"), F.lit(2**62)), F.col(_TS) + F.lit(grid.range_us)
-    )
+    s = series_neighbours(samples.where(grid.sample_bounds(F.col("ts"))), labels, _chunk_for(grid, chunk))
+    until = F.least(F.coalesce(F.col(NEXT_TS), F.lit(2**62)), F.col(_TS) + F.lit(grid.range_us))
     lo = grid.first_index_at_or_after(F.col(_TS))
     hi = grid.last_index_before(until)
     return (
@@ -149,7 +196,9 @@ def latest_sample(samples: DataFrame, grid: Grid, labels: Sequence[str] = SERIES
     )
 
 
-def counter_rate(samples: DataFrame, grid: Grid, labels: Sequence[str] = SERIES_LABELS) -> DataFrame:
+def counter_rate(
+    samples: DataFrame, grid: Grid, labels: Sequence[str] = SERIES_LABELS, chunk: dt.timedelta | float = DEFAULT_CHUNK
+) -> DataFrame:
     """Per-second rate of each counter series at each step, with reset correction.
 
     For the ``n >= 2`` samples in ``(t - range, t]`` with first ``(t0, v0)`` and last
@@ -157,35 +206,32 @@ def counter_rate(samples: DataFrame, grid: Grid, labels: Sequence[str] = SERIES_
     neighbours; the rate is extrapolated towards the window edges by at most half
     the average sample gap, and not below a zero counter value. Returns
     ``labels, k, eval_ts, rate``.
+
+    Each sample emits a row for the steps where it is the last (``L``) or first
+    (``F``) sample of the window, and for the steps whose window holds it and the
+    sample before it when it is a reset (``X``); these rows, about two per series
+    and step, are then grouped by series and step. ``n`` comes from the samples'
+    positions in their chunks; a window spans at most two neighbouring chunks.
     """
-    s = one_value_per_time(
-        samples.where(grid.sample_bounds(F.col("ts")) & ~F.isnan("value")), labels
-    )
-    w = Window.partitionBy(*labels).orderBy(_TS)
-    s = (
-        s.withColumn("__idx", F.row_number().over(w))
-        .withColumn("__prev_ts", F.lag(_TS).over(w))
-        .withColumn("__prev_v", F.lag("value").over(w))
-        .withColumn("__next_ts", F.lead(_TS).over(w))
+    s = series_neighbours(
+        samples.where(grid.sample_bounds(F.col("ts")) & ~F.isnan("value")), labels, _chunk_for(grid, chunk)
     )
     ts = F.col(_TS)
     rng = F.lit(grid.range_us)
     far = F.lit(2**62)
     last_lo = grid.first_index_at_or_after(ts)
-    last_hi = grid.last_index_before(F.least(F.coalesce(F.col("__next_ts"), far), ts + rng))
-    first_lo = grid.first_index_at_or_after(F.greatest(ts, F.coalesce(F.col("__prev_ts") + rng, ts)))
+    last_hi = grid.last_index_before(F.least(F.coalesce(F.col(NEXT_TS), far), ts + rng))
+    first_lo = grid.first_index_at_or_after(F.greatest(ts, F.coalesce(F.col(PREV_TS) + rng, ts)))
     first_hi = grid.last_index_before(ts + rng)
-    is_reset = F.col("__prev_v").isNotNull() & (F.col("value") < F.col("__prev_v"))
-    reset_lo = last_lo
-    reset_hi = F.when(is_reset, grid.last_index_before(F.col("__prev_ts") + rng)).otherwise(F.lit(-1).cast("long"))
+    is_reset = F.col(PREV_VALUE).isNotNull() & (F.col("value") < F.col(PREV_VALUE))
+    reset_hi = F.when(is_reset, grid.last_index_before(F.col(PREV_TS) + rng)).otherwise(F.lit(-1).cast("long"))
 
     def tagged(role: str, lo: Column, hi: Column) -> Column:
         return F.transform(_steps(lo, hi), lambda k: F.struct(k.alias("k"), F.lit(role).alias("role")))
 
-    roles = F.concat(tagged("L", last_lo, last_hi), tagged("F", first_lo, first_hi), tagged("X", reset_lo, reset_hi))
-    emitted = s.select(*labels, _TS, "value", "__idx", "__prev_v", F.explode(roles).alias("e")).select(
-        *labels, _TS, "value", "__idx", "__prev_v", "e.k", "e.role"
-    )
+    roles = F.concat(tagged("L", last_lo, last_hi), tagged("F", first_lo, first_hi), tagged("X", last_lo, reset_hi))
+    carried = [_TS, "value", PREV_VALUE, _CHUNK, _POS, _CNT]
+    emitted = s.select(*labels, *carried, F.explode(roles).alias("e")).select(*labels, *carried, "e.k", "e.role")
 
     def pick(role: str, c: str) -> Column:
         return F.max(F.when(F.col("role") == role, F.col(c)))
@@ -193,26 +239,32 @@ def counter_rate(samples: DataFrame, grid: Grid, labels: Sequence[str] = SERIES_
     per_step = emitted.groupBy(*labels, "k").agg(
         pick("L", _TS).alias("t1"),
         pick("L", "value").alias("v1"),
-        pick("L", "__idx").alias("i1"),
+        pick("L", _CHUNK).alias("c1"),
+        pick("L", _POS).alias("p1"),
         pick("F", _TS).alias("t0"),
         pick("F", "value").alias("v0"),
-        pick("F", "__idx").alias("i0"),
+        pick("F", _CHUNK).alias("c0"),
+        pick("F", _POS).alias("p0"),
+        pick("F", _CNT).alias("n0"),
         F.array_sort(
-            F.collect_list(F.when(F.col("role") == "X", F.struct(F.col(_TS).alias("at"), F.col("__prev_v").alias("v"))))
+            F.collect_list(F.when(F.col("role") == "X", F.struct(F.col(_TS).alias("at"), F.col(PREV_VALUE).alias("v"))))
         ).alias("resets"),
     )
-    n = F.col("i1") - F.col("i0") + 1
+    n = F.when(F.col("c1") == F.col("c0"), F.col("p1") - F.col("p0") + 1).otherwise(
+        F.col("n0") - F.col("p0") + 1 + F.col("p1")
+    )
     t_us = F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)
     inc = F.aggregate("resets", F.col("v1") - F.col("v0"), lambda acc, x: acc + x["v"])
     span = (F.col("t1") - F.col("t0")) / F.lit(1e6)
-    gap = span / (n - 1)
+    gap = span / (F.col("n") - 1)
     a0 = (F.col("t0") - (t_us - rng)) / F.lit(1e6)
     b0 = (t_us - F.col("t1")) / F.lit(1e6)
     a1 = F.when(a0 >= gap * 1.1, gap / 2).otherwise(a0)
     b1 = F.when(b0 >= gap * 1.1, gap / 2).otherwise(b0)
     range_s = grid.range_us / 1e6
     return (
-        per_step.where(n >= 2)
+        per_step.withColumn("n", n)
+        .where(F.col("n") >= 2)
         .withColumn("inc", inc)
         .withColumn(
             "a",

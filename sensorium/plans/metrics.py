@@ -18,10 +18,12 @@ from sensorium.functions.timecols import duration_micros, from_micros, to_micros
 from sensorium.operators.step_grid import (
     SERIES_LABELS,
     Grid,
+    NEXT_TS,
+    PREV_VALUE,
     counter_rate,
     latest_sample,
-    one_value_per_time,
     select_series,
+    series_neighbours,
 )
 
 CPU_COUNTER = "container_cpu_usage_seconds_total"
@@ -174,16 +176,12 @@ def cpu_usage_quantiles(
 
 
 def _by_series_and_time(samples: DataFrame) -> DataFrame:
-    """Fold samples to one row per (series, ts), hash-partitioned by series.
+    """Fold samples to one row per (series, ts).
 
-    The explicit exchange on the series lets the per-series step that follows
-    reuse it instead of shuffling again.
+    Grouping by series *and* time spreads a very busy series over many tasks; the
+    per-series rollup that follows is partially aggregated before its shuffle.
     """
-    return (
-        samples.repartition(*SERIES)
-        .groupBy(*SERIES, "ts")
-        .agg(F.max(~F.isnan("value")).alias("has_value"))
-    )
+    return samples.groupBy(*SERIES, "ts").agg(F.max(~F.isnan("value")).alias("has_value"))
 
 
 def series_inventory(samples: DataFrame) -> DataFrame:
@@ -225,31 +223,21 @@ def duplicate_samples(samples: DataFrame) -> DataFrame:
 
 def counter_reset_events(samples: DataFrame, metric: str = CPU_COUNTER) -> DataFrame:
     """Samples of every counter series whose value dropped below the previous sample's."""
-    s = one_value_per_time(select_series(samples, metric, None).where(~F.isnan("value")))
-    w = Window.partitionBy(*SERIES_LABELS).orderBy("__ts_us")
-    return (
-        s.withColumn("previous_value", F.lag("value").over(w))
-        .where(F.col("value") < F.col("previous_value"))
-        .select(*SERIES_LABELS, "ts", "previous_value", "value")
+    s = series_neighbours(select_series(samples, metric, None).where(~F.isnan("value")))
+    return s.where(F.col("value") < F.col(PREV_VALUE)).select(
+        *SERIES_LABELS, "ts", F.col(PREV_VALUE).alias("previous_value"), "value"
     )
 
 
 def scrape_gaps(samples: DataFrame, max_gap: dt.timedelta | float = dt.timedelta(seconds=60)) -> DataFrame:
     """Consecutive sample times of a series more than ``max_gap`` apart."""
-    w = Window.partitionBy(*SERIES).orderBy("__ts_us")
-    s = (
-        samples.where(~F.isnan("value"))
-        .select(*SERIES, "ts", to_micros(F.col("ts")).alias("__ts_us"))
-        .withColumn("__prev", F.lag("__ts_us").over(w))
-        .where(F.col("__prev").isNull() | (F.col("__prev") != F.col("__ts_us")))
-        .withColumn("__prev_ts", F.lag("ts").over(w))
-        .withColumn("__gap_us", F.col("__ts_us") - F.lag("__ts_us").over(w))
-    )
-    return s.where(F.col("__gap_us") > F.lit(duration_micros(max_gap))).select(
+    s = series_neighbours(samples.where(~F.isnan("value")), SERIES)
+    gap_us = F.col(NEXT_TS) - F.col("__ts_us")
+    return s.where(gap_us > F.lit(duration_micros(max_gap))).select(
         *SERIES,
-        F.col("__prev_ts").alias("gap_start"),
-        F.col("ts").alias("gap_end"),
-        (F.col("__gap_us") / F.lit(1e6)).alias("gap_seconds"),
+        F.col("ts").alias("gap_start"),
+        from_micros(F.col(NEXT_TS)).alias("gap_end"),
+        (gap_us / F.lit(1e6)).alias("gap_seconds"),
     )
 
 

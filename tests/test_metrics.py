@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from sensorium.operators.step_grid import Grid, counter_rate, latest_sample
@@ -160,7 +162,7 @@ from hypothesis import given, settings  # noqa: E402
 from hypothesis import strategies as st  # noqa: E402
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(
     points=st.lists(
         st.tuples(
@@ -171,15 +173,16 @@ from hypothesis import strategies as st  # noqa: E402
         max_size=60,
     ),
     step=st.sampled_from([7, 30, 60, 120]),
+    chunk=st.sampled_from([300, 420, 3600]),
 )
-def test_counter_rate_equals_model(spark, points, step):
+def test_counter_rate_equals_model(spark, points, step, chunk):
     start = BASE + dt.timedelta(seconds=60)
     end = BASE + dt.timedelta(seconds=900)
     rows = samples(metrics.CPU_COUNTER, "web", [(s, v) for s, v in points], BASE)
     df = spark.createDataFrame(rows, SAMPLE_SCHEMA) if rows else spark.createDataFrame([], SAMPLE_SCHEMA)
     got = {
         (r.eval_ts - BASE).total_seconds(): r.rate
-        for r in counter_rate(df, Grid.of(start, end, dt.timedelta(seconds=step))).collect()
+        for r in counter_rate(df, Grid.of(start, end, dt.timedelta(seconds=step)), chunk=chunk).collect()
     }
     want = {}
     t = 60.0
@@ -203,7 +206,7 @@ def _latest_model(points, t, window=300.0):
     return (last, min(finite)) if finite else None
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(
     points=st.lists(
         st.tuples(
@@ -214,14 +217,15 @@ def _latest_model(points, t, window=300.0):
         max_size=40,
     ),
     step=st.sampled_from([7, 60]),
+    chunk=st.sampled_from([300, 3600]),
 )
-def test_latest_sample_equals_model(spark, points, step):
+def test_latest_sample_equals_model(spark, points, step, chunk):
     rows = samples(metrics.MEMORY_GAUGE, "web", points, BASE)
     df = spark.createDataFrame(rows, SAMPLE_SCHEMA) if rows else spark.createDataFrame([], SAMPLE_SCHEMA)
     grid = Grid.of(BASE + dt.timedelta(seconds=60), BASE + dt.timedelta(seconds=900), dt.timedelta(seconds=step))
     got = {
         (r.eval_ts - BASE).total_seconds(): ((r.sample_ts - BASE).total_seconds(), r.value)
-        for r in latest_sample(df, grid).collect()
+        for r in latest_sample(df, grid, chunk=chunk).collect()
     }
     want = {}
     t = 60.0
@@ -231,3 +235,11 @@ def test_latest_sample_equals_model(spark, points, step):
             want[t] = m
         t += step
     assert got == want
+
+
+def test_small_chunks_give_the_same_rates(spark, sf_dir):
+    s = read_table(spark, sf_dir, "container_samples").where(F.col("metric") == metrics.CPU_COUNTER)
+    grid = Grid.of(metrics.DEFAULT_START, metrics.DEFAULT_END, metrics.DEFAULT_STEP)
+    coarse = counter_rate(s, grid, chunk=dt.timedelta(days=1)).collect()
+    fine = counter_rate(s, grid, chunk=dt.timedelta(minutes=5)).collect()
+    assert_same_rows(fine, coarse, digits=9)
