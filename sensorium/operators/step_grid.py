@@ -149,21 +149,24 @@ def series_neighbours(
     )
     in_chunk = Window.partitionBy(*labels, _CHUNK).orderBy(_TS)
     whole_chunk = Window.partitionBy(*labels, _CHUNK)
-    s = (
-        s.withColumn(_POS, F.row_number().over(in_chunk))
-        .withColumn(_CNT, F.count(F.lit(1)).over(whole_chunk))
-        .withColumn(PREV_TS, F.lag(_TS).over(in_chunk))
-        .withColumn(PREV_VALUE, F.lag("value").over(in_chunk))
-        .withColumn(NEXT_TS, F.lead(_TS).over(in_chunk))
+    s = s.withColumns(
+        {
+            _POS: F.row_number().over(in_chunk),
+            _CNT: F.count(F.lit(1)).over(whole_chunk),
+            PREV_TS: F.lag(_TS).over(in_chunk),
+            PREV_VALUE: F.lag("value").over(in_chunk),
+            NEXT_TS: F.lead(_TS).over(in_chunk),
+        }
     )
     first, last = F.col(_POS) == 1, F.col(_POS) == F.col(_CNT)
     inner = s.where(~first & ~last)
     across = Window.partitionBy(*labels).orderBy(_CHUNK, _TS)
-    edges = (
-        s.where(first | last)
-        .withColumn(PREV_TS, F.when(first, F.lag(_TS).over(across)).otherwise(F.col(PREV_TS)))
-        .withColumn(PREV_VALUE, F.when(first, F.lag("value").over(across)).otherwise(F.col(PREV_VALUE)))
-        .withColumn(NEXT_TS, F.when(last, F.lead(_TS).over(across)).otherwise(F.col(NEXT_TS)))
+    edges = s.where(first | last).withColumns(
+        {
+            PREV_TS: F.when(first, F.lag(_TS).over(across)).otherwise(F.col(PREV_TS)),
+            PREV_VALUE: F.when(first, F.lag("value").over(across)).otherwise(F.col(PREV_VALUE)),
+            NEXT_TS: F.when(last, F.lead(_TS).over(across)).otherwise(F.col(NEXT_TS)),
+        }
     )
     return inner.unionByName(edges)
 
@@ -262,17 +265,12 @@ def counter_rate(
     a1 = F.when(a0 >= gap * 1.1, gap / 2).otherwise(a0)
     b1 = F.when(b0 >= gap * 1.1, gap / 2).otherwise(b0)
     range_s = grid.range_us / 1e6
+    a = F.when((F.col("inc") > 0) & (F.col("v0") >= 0), F.least(a1, span * F.col("v0") / F.col("inc"))).otherwise(a1)
     return (
         per_step.withColumn("n", n)
         .where(F.col("n") >= 2)
         .withColumn("inc", inc)
-        .withColumn(
-            "a",
-            F.when(
-                (F.col("inc") > 0) & (F.col("v0") >= 0),
-                F.least(a1, span * F.col("v0") / F.col("inc")),
-            ).otherwise(a1),
-        )
+        .withColumn("a", a)
         .select(
             *labels,
             "k",
