@@ -132,43 +132,74 @@ def series_neighbours(
     chunk's size.
 
     Samples are windowed per series *and* time chunk, so one very busy series is
-    spread over many tasks. Only the first and last sample of each chunk need a
-    neighbour from another chunk; those edge rows (two per chunk) get them from a
-    small window over the edges of each series, and the parts are put back
-    together with a union.
+    spread over many tasks. A partially aggregated pass finds every chunk's first
+    and last sample; each chunk then receives, as extra *halo* rows, the last
+    sample of the chunk before it and the first sample of the chunk after it, so
+    one window pass sees every neighbour and the halo rows are dropped afterwards.
     """
     chunk_us = duration_micros(chunk)
-    s = samples.select(*labels, "ts", "value", to_micros(F.col("ts")).alias(_TS)).withColumn(
+    base = samples.select(*labels, "ts", "value", to_micros(F.col("ts")).alias(_TS)).withColumn(
         _CHUNK, F.floor(F.col(_TS) / F.lit(chunk_us)).cast("long")
     )
+    # First sample of a chunk: smallest time, then smallest value. Last sample: largest
+    # time, then the smallest non-NaN value there (the one a reader of that time keeps).
+    non_nan = F.when(F.isnan("value"), F.lit(0)).otherwise(F.lit(1))
+    ends = base.groupBy(*labels, _CHUNK).agg(
+        F.min(F.struct(F.col(_TS).alias("t"), F.col("value").alias("v"))).alias("__first"),
+        F.max(
+            F.struct(F.col(_TS).alias("t"), non_nan.alias("r"), (-F.col("value")).alias("nv"), F.col("value").alias("v"))
+        ).alias("__last"),
+    )
+    # One row per chunk of a series: a small window.
+    chunks = Window.partitionBy(*labels).orderBy(_CHUNK)
+    halos = ends.select(
+        *labels,
+        _CHUNK,
+        F.lag("__last").over(chunks).alias("__before"),
+        F.lead("__first").over(chunks).alias("__after"),
+    )
+    halo_rows = halos.select(
+        *labels,
+        _CHUNK,
+        F.explode(
+            F.array(
+                F.struct(F.col("__before.t").alias("t"), F.col("__before.v").alias("v"), F.lit(-1).alias("h")),
+                F.struct(F.col("__after.t").alias("t"), F.col("__after.v").alias("v"), F.lit(1).alias("h")),
+            )
+        ).alias("x"),
+    ).where(F.col("x.t").isNotNull())
+    halo_rows = halo_rows.select(
+        *labels,
+        from_micros(F.col("x.t")).alias("ts"),
+        F.col("x.v").alias("value"),
+        F.col("x.t").alias(_TS),
+        _CHUNK,
+        F.col("x.h").alias("__halo"),
+    )
+    rows = base.withColumn("__halo", F.lit(0)).unionByName(halo_rows)
+
     by_value = Window.partitionBy(*labels, _CHUNK).orderBy(_TS, "value")
-    s = (
-        s.withColumn("__same", F.lag(_TS).over(by_value))
+    rows = (
+        rows.withColumn("__same", F.lag(_TS).over(by_value))
         .where(F.col("__same").isNull() | (F.col("__same") != F.col(_TS)))
         .drop("__same")
     )
     in_chunk = Window.partitionBy(*labels, _CHUNK).orderBy(_TS)
     whole_chunk = Window.partitionBy(*labels, _CHUNK)
-    s = s.withColumns(
-        {
-            _POS: F.row_number().over(in_chunk),
-            _CNT: F.count(F.lit(1)).over(whole_chunk),
-            PREV_TS: F.lag(_TS).over(in_chunk),
-            PREV_VALUE: F.lag("value").over(in_chunk),
-            NEXT_TS: F.lead(_TS).over(in_chunk),
-        }
-    )
-    first, last = F.col(_POS) == 1, F.col(_POS) == F.col(_CNT)
-    inner = s.where(~first & ~last)
-    across = Window.partitionBy(*labels).orderBy(_CHUNK, _TS)
-    edges = s.where(first | last).withColumns(
-        {
-            PREV_TS: F.when(first, F.lag(_TS).over(across)).otherwise(F.col(PREV_TS)),
-            PREV_VALUE: F.when(first, F.lag("value").over(across)).otherwise(F.col(PREV_VALUE)),
-            NEXT_TS: F.when(last, F.lead(_TS).over(across)).otherwise(F.col(NEXT_TS)),
-        }
+    real = F.when(F.col("__halo") == 0, F.lit(1)).otherwise(F.lit(0))
+    return (
+        rows.withColumns(
+            {
+                _POS: F.sum(real).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                _CNT: F.sum(real).over(whole_chunk),
+                PREV_TS: F.lag(_TS).over(in_chunk),
+                PREV_VALUE: F.lag("value").over(in_chunk),
+                NEXT_TS: F.lead(_TS).over(in_chunk),
+            }
+        )
+        .where(F.col("__halo") == 0)
+        .drop("__halo")
     )
-    return inner.unionByName(edges)
 
 
 def _chunk_for(grid: Grid, chunk: dt.timedelta | float) -> dt.timedelta | float:

@@ -17,27 +17,27 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_cpu_usage_pushes_filters_and_shuffles_samples_once(spark, sf_dir):
+def test_cpu_usage_pushes_filters_and_folds_before_shuffles(spark, sf_dir):
     s = read_table(spark, sf_dir, "container_samples")
     df = metrics.cpu_usage_range(s)
     plan = plan_text(df)
     assert "EqualTo(metric,container_cpu_usage_seconds_total)" in plan
     assert "GreaterThan(ts," in plan and "LessThanOrEqual(ts," in plan
     final = final_plan(df)
-    # the samples are read once and shuffled once; the chunk-edge branch reuses that exchange
-    assert final.count("FileScan parquet") == 1
-    assert "ReusedExchange" in final
-    # per-step rows are partially aggregated before their shuffle
-    assert "partial_max" in final and "partial_sum" in final
+    # one scan feeds the per-chunk first/last fold, one the chunked windows
+    assert final.count("FileScan parquet") == 2
+    assert "SinglePartition" not in final
+    # chunk ends, per-step rows and sums by name are partially aggregated before their shuffles
+    assert "partial_min" in final and "partial_max" in final and "partial_sum" in final
 
 
-def test_memory_usage_reads_only_needed_rows_once(spark, sf_dir):
+def test_memory_usage_reads_only_needed_rows(spark, sf_dir):
     s = read_table(spark, sf_dir, "container_samples")
     df = metrics.memory_usage_range(s)
     assert "EqualTo(metric,container_memory_rss)" in plan_text(df)
     final = final_plan(df)
-    assert final.count("FileScan parquet") == 1
-    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 2
+    assert "SinglePartition" not in final
 
 
 def test_global_lag_moves_only_edges_to_one_partition(spark, sf_dir):
