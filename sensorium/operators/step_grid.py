@@ -209,6 +209,49 @@ def _chunk_for(grid: Grid, chunk: dt.timedelta | float) -> dt.timedelta | float:
     return chunk
 
 
+_PART = "__part"
+
+
+def _step_partitions(
+    samples: DataFrame, grid: Grid, labels: Sequence[str], chunk: dt.timedelta | float
+) -> tuple[DataFrame, Column, Column]:
+    """Samples grouped by series and step chunk, each chunk with everything its steps need.
+
+    A step ``t`` in chunk ``c`` looks at ``(t - range, t]``, which reaches at most
+    ``range`` back into chunk ``c - 1``. So every sample goes to its own chunk and,
+    when it lies within ``range`` of the next chunk's start, also to that chunk (about
+    ``range / chunk`` of the samples are copied). Windows then run per (series,
+    chunk), so a very busy series spreads over many tasks, and every step is
+    computed inside one partition. Returns the rows with position, neighbours and
+    the grid-index range of the partition's own steps.
+    """
+    chunk_us = duration_micros(_chunk_for(grid, chunk))
+    s = samples.where(grid.sample_bounds(F.col("ts"))).select(
+        *labels, "ts", "value", to_micros(F.col("ts")).alias(_TS)
+    )
+    own = F.floor(F.col(_TS) / F.lit(chunk_us)).cast("long")
+    near_next = F.col(_TS) > (own + 1) * F.lit(chunk_us) - F.lit(grid.range_us)
+    s = s.select("*", F.explode(F.when(near_next, F.array(own, own + 1)).otherwise(F.array(own))).alias(_PART))
+    by_value = Window.partitionBy(*labels, _PART).orderBy(_TS, "value")
+    s = (
+        s.withColumn("__same", F.lag(_TS).over(by_value))
+        .where(F.col("__same").isNull() | (F.col("__same") != F.col(_TS)))
+        .drop("__same")
+    )
+    ordered = Window.partitionBy(*labels, _PART).orderBy(_TS)
+    s = s.withColumns(
+        {
+            _POS: F.row_number().over(ordered),
+            PREV_TS: F.lag(_TS).over(ordered),
+            PREV_VALUE: F.lag("value").over(ordered),
+            NEXT_TS: F.lead(_TS).over(ordered),
+        }
+    )
+    part_lo = grid.first_index_at_or_after(F.col(_PART) * F.lit(chunk_us))
+    part_hi = grid.last_index_before((F.col(_PART) + 1) * F.lit(chunk_us))
+    return s, part_lo, part_hi
+
+
 def latest_sample(
     samples: DataFrame, grid: Grid, labels: Sequence[str] = SERIES_LABELS, chunk: dt.timedelta | float = DEFAULT_CHUNK
 ) -> DataFrame:
@@ -216,13 +259,13 @@ def latest_sample(
 
     Among rows at that latest time the smallest non-NaN value is used; a NaN-only
     time is a staleness marker and gives no value. Returns ``labels, k, eval_ts,
-    sample_ts, value``. Each step has at most one latest sample per series, so no
-    aggregation follows.
+    sample_ts, value``. Each step has one latest sample per series, found inside
+    the step's own partition, so no aggregation or further shuffle follows.
     """
-    s = series_neighbours(samples.where(grid.sample_bounds(F.col("ts"))), labels, _chunk_for(grid, chunk))
+    s, part_lo, part_hi = _step_partitions(samples, grid, labels, chunk)
     until = F.least(F.coalesce(F.col(NEXT_TS), F.lit(2**62)), F.col(_TS) + F.lit(grid.range_us))
-    lo = grid.first_index_at_or_after(F.col(_TS))
-    hi = grid.last_index_before(until)
+    lo = F.greatest(grid.first_index_at_or_after(F.col(_TS)), part_lo)
+    hi = F.least(grid.last_index_before(until), part_hi)
     return (
         s.where(~F.isnan("value"))
         .select(*labels, F.col("ts").alias("sample_ts"), "value", F.explode(_steps(lo, hi)).alias("k"))
@@ -243,50 +286,52 @@ def counter_rate(
 
     Each sample emits a row for the steps where it is the last (``L``) or first
     (``F``) sample of the window, and for the steps whose window holds it and the
-    sample before it when it is a reset (``X``); these rows, about two per series
-    and step, are then grouped by series and step. ``n`` comes from the samples'
-    positions in their chunks; a window spans at most two neighbouring chunks.
+    sample before it when it is a reset (``X``), limited to the steps of its
+    partition; grouping by series, chunk and step then needs no further shuffle.
     """
-    s = series_neighbours(
-        samples.where(grid.sample_bounds(F.col("ts")) & ~F.isnan("value")), labels, _chunk_for(grid, chunk)
-    )
+    s, part_lo, part_hi = _step_partitions(samples.where(~F.isnan("value")), grid, labels, chunk)
     ts = F.col(_TS)
     rng = F.lit(grid.range_us)
     far = F.lit(2**62)
-    last_lo = grid.first_index_at_or_after(ts)
-    last_hi = grid.last_index_before(F.least(F.coalesce(F.col(NEXT_TS), far), ts + rng))
-    first_lo = grid.first_index_at_or_after(F.greatest(ts, F.coalesce(F.col(PREV_TS) + rng, ts)))
-    first_hi = grid.last_index_before(ts + rng)
+
+    def within(lo: Column, hi: Column) -> tuple[Column, Column]:
+        return F.greatest(lo, part_lo), F.least(hi, part_hi)
+
+    last_lo, last_hi = within(
+        grid.first_index_at_or_after(ts), grid.last_index_before(F.least(F.coalesce(F.col(NEXT_TS), far), ts + rng))
+    )
+    first_lo, first_hi = within(
+        grid.first_index_at_or_after(F.greatest(ts, F.coalesce(F.col(PREV_TS) + rng, ts))),
+        grid.last_index_before(ts + rng),
+    )
     is_reset = F.col(PREV_VALUE).isNotNull() & (F.col("value") < F.col(PREV_VALUE))
-    reset_hi = F.when(is_reset, grid.last_index_before(F.col(PREV_TS) + rng)).otherwise(F.lit(-1).cast("long"))
+    reset_lo, reset_hi = within(
+        grid.first_index_at_or_after(ts),
+        F.when(is_reset, grid.last_index_before(F.col(PREV_TS) + rng)).otherwise(F.lit(-1).cast("long")),
+    )
 
     def tagged(role: str, lo: Column, hi: Column) -> Column:
         return F.transform(_steps(lo, hi), lambda k: F.struct(k.alias("k"), F.lit(role).alias("role")))
 
-    roles = F.concat(tagged("L", last_lo, last_hi), tagged("F", first_lo, first_hi), tagged("X", last_lo, reset_hi))
-    carried = [_TS, "value", PREV_VALUE, _CHUNK, _POS, _CNT]
+    roles = F.concat(tagged("L", last_lo, last_hi), tagged("F", first_lo, first_hi), tagged("X", reset_lo, reset_hi))
+    carried = [_PART, _TS, "value", PREV_VALUE, _POS]
     emitted = s.select(*labels, *carried, F.explode(roles).alias("e")).select(*labels, *carried, "e.k", "e.role")
 
     def pick(role: str, c: str) -> Column:
         return F.max(F.when(F.col("role") == role, F.col(c)))
 
-    per_step = emitted.groupBy(*labels, "k").agg(
+    per_step = emitted.groupBy(*labels, _PART, "k").agg(
         pick("L", _TS).alias("t1"),
         pick("L", "value").alias("v1"),
-        pick("L", _CHUNK).alias("c1"),
         pick("L", _POS).alias("p1"),
         pick("F", _TS).alias("t0"),
         pick("F", "value").alias("v0"),
-        pick("F", _CHUNK).alias("c0"),
         pick("F", _POS).alias("p0"),
-        pick("F", _CNT).alias("n0"),
         F.array_sort(
             F.collect_list(F.when(F.col("role") == "X", F.struct(F.col(_TS).alias("at"), F.col(PREV_VALUE).alias("v"))))
         ).alias("resets"),
     )
-    n = F.when(F.col("c1") == F.col("c0"), F.col("p1") - F.col("p0") + 1).otherwise(
-        F.col("n0") - F.col("p0") + 1 + F.col("p1")
-    )
+    n = F.col("p1") - F.col("p0") + 1
     t_us = F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)
     inc = F.aggregate("resets", F.col("v1") - F.col("v0"), lambda acc, x: acc + x["v"])
     span = (F.col("t1") - F.col("t0")) / F.lit(1e6)

@@ -24,11 +24,12 @@ def test_cpu_usage_pushes_filters_and_folds_before_shuffles(spark, sf_dir):
     assert "EqualTo(metric,container_cpu_usage_seconds_total)" in plan
     assert "GreaterThan(ts," in plan and "LessThanOrEqual(ts," in plan
     final = final_plan(df)
-    # one scan feeds the per-chunk first/last fold, one the chunked windows
-    assert final.count("FileScan parquet") == 2
+    # one scan, one exchange by series and chunk feeding the windows and the per-step
+    # aggregation, one small exchange of partial sums by name
+    assert final.count("FileScan parquet") == 1
+    assert final.count("Exchange hashpartitioning") == 2
     assert "SinglePartition" not in final
-    # chunk ends, per-step rows and sums by name are partially aggregated before their shuffles
-    assert "partial_min" in final and "partial_max" in final and "partial_sum" in final
+    assert "partial_sum" in final
 
 
 def test_memory_usage_reads_only_needed_rows(spark, sf_dir):
@@ -36,7 +37,8 @@ def test_memory_usage_reads_only_needed_rows(spark, sf_dir):
     df = metrics.memory_usage_range(s)
     assert "EqualTo(metric,container_memory_rss)" in plan_text(df)
     final = final_plan(df)
-    assert final.count("FileScan parquet") == 2
+    assert final.count("FileScan parquet") == 1
+    assert final.count("Exchange hashpartitioning") == 2
     assert "SinglePartition" not in final
 
 
