@@ -99,3 +99,23 @@ def test_quote_aware_split(spark):
     for r in rows:
         assert r.n == len(split_quoted(r.t))
         assert r.f == [v.replace('"', "") for v in split_quoted(r.t)]
+
+
+def test_export_files_on_disk(spark, tmp_path):
+    from sensorium.sources.text_lines import read_lines
+
+    header = ",".join(READING_FIELDS)
+    good = header + "\r\n" + '2024-03-01 10:00:00,"21.5",50,400,20,50,400,20,50,400,20,50,400\r\n' + "\r\n"
+    good += "2024-03-01 10:10:00,21.6\r\n"
+    bad = "Timestamp," + ",".join(READING_FIELDS[1:]) + "\n2024-03-01 10:00:00,1,2,3,4,5,6,7,8,9,10,11,12\n"
+    (tmp_path / "good.csv").write_bytes(good.encode())
+    (tmp_path / "bad.csv").write_bytes(bad.encode())
+    lines = read_lines(spark, str(tmp_path))
+    report = {r.path.rsplit("/", 1)[-1]: r for r in csv_exports.csv_file_report(lines).collect()}
+    assert (report["good.csv"].accepted, report["good.csv"].data_lines, report["good.csv"].short_rows) == (True, 2, 1)
+    assert (report["bad.csv"].accepted, report["bad.csv"].reason) == (False, "bad_header")
+    msgs = sorted(csv_exports.sensor_csv_publish(lines).collect(), key=lambda r: r.line_no)
+    assert [m.line_no for m in msgs] == [2, 4]
+    first, second = (json.loads(m.value) for m in msgs)
+    assert first["temperature_salon"] == "21.5" and first["air_exterieur"] == "400"
+    assert second["temperature_salon"] == "21.6" and second["air_exterieur"] is None
