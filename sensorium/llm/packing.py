@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordTokenizer:

@@ -116,8 +116,9 @@ STYLE_RULES = (
 
 
 def order_rules(texts: DataFrame, rules: tuple[Rule, ...], text: str = "text", sample_rows: int = 2000) -> list[Rule]:
-    """The rules in the order that rejects most documents per second on a sample of ``sample_rows``."""
-    sample = texts.select(F.col(text).alias("text")).sample(0.1, seed=7).limit(sample_rows)
+    """The rules in the order that rejects most documents per second on a sample of about ``sample_rows``."""
+    share = min(1.0, sample_rows / max(1, texts.count()))
+    sample = texts.select(F.col(text).alias("text")).sample(share, seed=7)
     sample = sample.select("text", words(F.col("text")).alias("words")).persist()
     flags = {rule.name: F.coalesce(rule.rejects(F.col("text"), F.col("words")), F.lit(False)) for rule in rules}
     try:
