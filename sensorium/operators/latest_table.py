@@ -14,10 +14,11 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorium.storage import read_if_stored
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the row whose ``order`` columns are greatest (compared in turn, NULL lowest)."""
@@ -41,12 +42,11 @@ class LatestTable:
 
     def read(self) -> DataFrame:
         """The current rows: one per key."""
-        try:
-            raw = self.spark.read.parquet(self.root).drop("batch")
-        except AnalysisException:
+        stored = read_if_stored(self.spark, self.root)
+        if stored is None:
             cols = ", ".join(f"`{c}` string" for c in dict.fromkeys([*self.keys, *self.order, *self.values]))
             return self.spark.createDataFrame([], cols)
-        return latest_by_key(raw, self.keys, self.order, self.values)
+        return latest_by_key(stored.drop("batch"), self.keys, self.order, self.values)
 
     def compact(self, new_root: str) -> "LatestTable":
         """Fold every batch into a single batch under ``new_root`` and return that table."""

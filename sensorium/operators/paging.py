@@ -59,31 +59,3 @@ def iter_pages(df: DataFrame, size: int) -> Iterator[list[Row]]:
             page = []
     if page:
         yield page
-
-
-def number_within(df: DataFrame, group: list[str], order: list[str], name: str = "seq", partitions: int | None = None) -> DataFrame:
-    """Add a 0-based number that counts rows within each ``group`` in ``order``.
-
-    A range shuffle on (group, order) spreads even one very large group over many
-    tasks, each holding a contiguous, sorted run. Each task counts its rows per
-    group; running totals over that small table (one row per task and group) give
-    every run its starting number, which is broadcast back. No window spans a
-    whole group.
-    """
-    cols = [*group, *order]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    tagged = ranged.sortWithinPartitions(*cols).select(
-        "*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias("__mid")
-    )
-    runs = tagged.groupBy(*group, _PID).agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    renamed = {g: f"__g{i}" for i, g in enumerate(group)}
-    starts = runs.select(
-        *[F.col(g).alias(renamed[g]) for g in group],
-        F.col(_PID).alias("__p"),
-        "__first",
-        (F.sum("__n").over(Window.partitionBy(*group).orderBy(_PID)) - F.col("__n")).alias("__start"),
-    )
-    on = [F.col(g).eqNullSafe(F.col(renamed[g])) for g in group] + [F.col(_PID) == F.col("__p")]
-    return tagged.join(F.broadcast(starts), on).select(
-        *df.columns, (F.col("__start") + F.col("__mid") - F.col("__first")).alias(name)
-    )

@@ -6,8 +6,8 @@ messages take a DataFrame of this shape, so the same code reads this log in
 batch, as a file stream, or a broker topic through Spark's Kafka source.
 
 Publishing assigns partitions the way producers do (by key hash, or sticky per
-``group_by`` value for keyless messages) and offsets that continue each
-partition's sequence. The next free offset of every partition is kept in a small
+``group_by`` value for keyless messages). Offsets are unique and rise within each
+partition, as a reader needs; unlike a broker's they may skip numbers. The next free offset of every partition is kept in a small
 table beside the log, so a publish never rescans the log.
 """
 
@@ -16,12 +16,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorium.operators.paging import number_within
+from sensorium.storage import read_if_stored
 
 HEADER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
 LOG_SCHEMA = T.StructType(
@@ -71,9 +70,8 @@ def _stored_schema() -> T.StructType:
 
 def next_offsets(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """``(partition, next_offset)`` for the partitions that have records."""
-    try:
-        ends = spark.read.parquet(_offsets_path(root, topic))
-    except AnalysisException:
+    ends = read_if_stored(spark, _offsets_path(root, topic))
+    if ends is None:
         return spark.createDataFrame([], "partition int, next_offset bigint")
     return ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
 
@@ -103,7 +101,7 @@ def publish(
     part = F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(partitions))).otherwise(
         F.pmod(spread, F.lit(partitions))
     )
-    # The order should be unique so that numbering is reproducible when a task reruns.
+    # The order should be unique, so that a task that runs again numbers its rows alike.
     order = list(order_by) or ["value", "key"]
     hdrs = F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value")) for h in headers])
     staged = messages.select(
@@ -114,15 +112,15 @@ def publish(
         *[c for c in order_by if c != "value"],
     )
     start = next_offsets(spark, root, topic)
-    # Consecutive numbers per topic partition, even when one partition gets most messages.
-    numbered = number_within(staged, ["partition"], order, "__seq")
+    # One pass: each task holds a sorted run of the order, and its row ids lie above those of the runs before it.
+    ordered = staged.repartitionByRange("partition", *order).sortWithinPartitions("partition", *order)
     records = (
+        ordered.withColumn("__row", F.monotonically_increasing_id())
         # One row per topic partition: a small, bounded side.
-        numbered.join(F.broadcast(start), "partition", "left")
-        .withColumn("offset", F.coalesce(F.col("next_offset"), F.lit(0)).cast("long") + F.col("__seq"))
+        .join(F.broadcast(start), "partition", "left")
         .select(
             "partition",
-            "offset",
+            (F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("__row")).cast("long").alias("offset"),
             (timestamp if timestamp is not None else F.localtimestamp()).cast("timestamp_ntz").alias("timestamp"),
             F.lit(0).alias("timestamp_type"),
             "key",
@@ -132,8 +130,7 @@ def publish(
     )
     publish_id = uuid.uuid4().hex
     batch = f"{topic_path(root, topic)}/publish={publish_id}"
-    # Spread the write over several files per partition; each file keeps offset order.
-    records.repartitionByRange("partition", "offset").write.mode("errorifexists").parquet(batch)
+    records.write.mode("errorifexists").parquet(batch)
     written = spark.read.parquet(batch)
     # The offsets table only grows: each publish adds its partitions' new end offsets.
     ends = written.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))

@@ -2,10 +2,14 @@
 
 Layout under ``root``::
 
-    topics/<topic>/partition=<n>/batch=<id>/part-*.txt   one JSON value per line, in offset order
-    positions/batch=<id>/                                  (partition, offset, line) index of those files
+    topics/<topic>/partition=<n>/slice=<k>/part-*.txt   one JSON value after the other, in offset order
+    positions/batch=<id>/                                  (partition, offset, slice, line) index of those files
     quarantine/batch=<id>/                                 records that are not UTF-8 JSON objects, bytes unchanged
 
+A slice holds a micro-batch's records from a fixed range of offsets, so a busy topic partition is written by many tasks. Values end
+with a record separator instead of a line feed: JSON allows line breaks between its tokens, but not
+that character anywhere.
+
 Every micro-batch writes only folders named after its batch id and replaces them
 if it runs again, so a replay after a crash rewrites the same files. A position
 that an earlier batch already landed (a redelivery) is skipped by an anti-join
@@ -14,15 +18,20 @@ with the position index, restricted to the offsets the batch can contain.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions import sensor_json as sj
+from sensorium.storage import read_if_stored
 from sensorium.streaming.runner import run_available
 from sensorium.streaming.state import drop_seen
 
 
+# ASCII record separator, as in JSON text sequences.
+RECORD_END = "\x1e"
+BLOCK_OFFSETS = 500_000
+
+
 def topic_folder(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/topics/{topic}"
 
@@ -39,10 +48,9 @@ def _landed_positions(spark: SparkSession, root: str) -> DataFrame | None:
     """Positions handled by earlier batches: landed or quarantined."""
     found = []
     for folder in (_positions(root), _quarantine(root)):
-        try:
-            found.append(spark.read.parquet(folder).select("partition", "offset", "batch"))
-        except AnalysisException:
-            pass
+        stored = read_if_stored(spark, folder)
+        if stored is not None:
+            found.append(stored.select("partition", "offset", "batch"))
     if not found:
         return None
     return found[0] if len(found) == 1 else found[0].unionByName(found[1])
@@ -64,22 +72,23 @@ def land_batch(spark: SparkSession, records: DataFrame, batch_id: int, root: str
         good = (
             tagged.where(F.col("__valid"))
             .select("partition", "offset", sj.utf8_text(F.col("value")).alias("value"))
-            .withColumn("line", F.row_number().over(Window.partitionBy("partition").orderBy("offset")) - 1)
-            .withColumn("batch", F.lit(batch_id).cast("long"))
+            .withColumn("slice", F.lit(batch_id << 32) + F.floor(F.col("offset") / F.lit(BLOCK_OFFSETS)).cast("long"))
+            .withColumn("line", F.row_number().over(Window.partitionBy("partition", "slice").orderBy("offset")) - 1)
         )
-        # One task per topic partition writes that partition's file in offset order,
-        # so line k of the file is the k-th smallest landed offset.
+        # One task writes a slice as one file in offset order, so its k-th value has the k-th smallest landed offset.
         (
-            good.select("partition", "batch", "offset", "value")
-            .repartition("partition")
-            .sortWithinPartitions("partition", "batch", "offset")
-            .select("value", "partition", "batch")
+            good.select("partition", "slice", "offset", "value")
+            .repartition("partition", "slice")
+            .sortWithinPartitions("partition", "slice", "offset")
+            .select("value", "partition", "slice")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("partition", "batch")
+            .option("maxRecordsPerFile", 0)
+            .option("lineSep", RECORD_END)
+            .partitionBy("partition", "slice")
             .text(topic_folder(root, topic))
         )
-        good.select("partition", "offset", "line").sortWithinPartitions("offset").write.mode("overwrite").parquet(
+        good.select("partition", "offset", "slice", "line").sortWithinPartitions("offset").write.mode("overwrite").parquet(
             f"{_positions(root)}/batch={batch_id}"
         )
     finally:
@@ -100,7 +109,7 @@ def read_landed(spark: SparkSession, root: str, topic: str = "sensores", lines:
     line in file order (by default the plain text reader); its other columns are kept.
     """
     if lines is None:
-        lines = spark.read.text(topic_folder(root, topic)).withColumnRenamed("value", "line_text")
+        lines = spark.read.option("lineSep", RECORD_END).text(topic_folder(root, topic)).drop("partition", "slice").withColumnRenamed("value", "line_text")
     located = lines.select(
         "*",
         F.input_file_name().alias("__file"),
@@ -108,14 +117,14 @@ def read_landed(spark: SparkSession, root: str, topic: str = "sensores", lines:
         F.monotonically_increasing_id().alias("__seq"),
     )
     part = F.regexp_extract(F.col("__file"), r"/partition=(-?\d+)/", 1).cast("int")
-    bid = F.regexp_extract(F.col("__file"), r"/batch=(-?\d+)/", 1).cast("long")
+    piece = F.regexp_extract(F.col("__file"), r"/slice=(-?\d+)/", 1).cast("long")
     numbered = (
         located.withColumn("partition", part)
-        .withColumn("batch", bid)
+        .withColumn("slice", piece)
         .withColumn("line", F.row_number().over(Window.partitionBy("__file").orderBy("__block", "__seq")) - 1)
     )
     index = spark.read.parquet(_positions(root))
-    return numbered.join(index, ["partition", "batch", "line"]).drop("__file", "__block", "__seq", "line", "batch")
+    return numbered.join(index, ["partition", "slice", "line"]).drop("__file", "__block", "__seq", "line", "slice", "batch")
 
 
 def sensor_topic_landing(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> DataFrame:

@@ -146,7 +146,7 @@ def humidity_changes_stream(
         window_input = tail.withColumn("__context", F.lit(False)).unionByName(
             context.withColumn("__context", F.lit(True))
         ).drop("day")
-        changed = sensors.humidity_jumps(window_input, False, bucket)
+        changed = sensors.humidity_jumps(window_input)
         kept = changed.join(
             window_input.where(~F.col("__context")).select("partition", "offset", "slice"), ["partition", "offset"]
         )

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorium.storage import read_if_stored
+
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_cols: Sequence[str] = ()) -> None:
     """Write ``df`` as batch ``batch_id`` under ``root``, replacing an earlier run of that batch."""
@@ -25,12 +26,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_cols: Sequenc
     )
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """Everything written under ``root`` (all batches), or ``None`` before the first write."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    return read_if_stored(spark, root)
 
 
 def offset_ranges(batch: DataFrame) -> Column | None:

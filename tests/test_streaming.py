@@ -1,13 +1,13 @@
 """Stream jobs must equal their batch counterparts, across micro-batches and restarts."""
 
-import json
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorium.plans import metrics, sensors
+from sensorium.plans import metrics, pipeline, sensors
 from sensorium.plans.pipeline import sensor_flow
-from sensorium.plans.sensor_table import sensor_table_register
+from sensorium.plans.sensor_table import forget_sensor_table, sensor_table_register
 from sensorium.sources.message_log import publish, read_log, stream_log
 from sensorium.sources.tables import read_table
 from sensorium.streaming import landing, metric_reports, sensor_reports
@@ -23,6 +23,12 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
+@pytest.fixture(autouse=True)
+def new_table(spark):
+    """Each test lands in a folder of its own."""
+    forget_sensor_table(spark)
+
+
 @pytest.fixture()
 def topic(spark, sf_dir):
     return read_table(spark, sf_dir, "topic_records")
@@ -113,18 +119,54 @@ def test_sample_landing_exactly_once(spark, sf_dir, scratch):
     assert_same_rows(out.select(*s.columns, "day").collect(), s.withColumn("day", F.to_date("ts")).collect())
 
 
-def test_publish_assigns_consecutive_offsets(spark, scratch):
-    msgs = spark.createDataFrame([(f"k{i % 3}", json.dumps({"i": i})) for i in range(20)], "key string, value string")
-    publish(spark, scratch + "/log", "t", msgs, partitions=2)
-    publish(spark, scratch + "/log", "t", msgs, partitions=2)
-    log = read_log(spark, scratch + "/log", "t").collect()
-    assert len(log) == 40
-    for p in {r.partition for r in log}:
-        offs = sorted(r.offset for r in log if r.partition == p)
-        assert offs == list(range(len(offs)))
+def test_publish_keeps_every_message_at_its_own_offset(spark, scratch):
+    n = 600_000
+    msgs = spark.range(n).select(
+        F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("key"),
+        F.concat(F.lpad(F.col("id").cast("string"), 7, "0"), F.repeat(F.lit("x"), 200)).alias("value"),
+    )
+    for _ in range(2):
+        publish(spark, scratch + "/log", "t", msgs)
+    log = read_log(spark, scratch + "/log", "t")
+    assert log.count() == 2 * n
+    assert log.select("partition", "offset").distinct().count() == 2 * n
+    assert log.groupBy("key", "value").count().where("count != 2").isEmpty()
+    # A second publish goes on above the first.
+    halves = log.groupBy("partition", "value").agg(F.max("offset").alias("later"), F.min("offset").alias("earlier"))
+    assert halves.groupBy("partition").agg((F.min("later") > F.max("earlier")).alias("above")).where("NOT above").isEmpty()
     assert stream_log(spark, scratch + "/log", "t").isStreaming
 
 
+def test_landing_keeps_line_breaks_and_offsets(spark, topic, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "BLOCK_OFFSETS", 3)
+    # Made-up messages with line breaks between and after the JSON tokens.
+    values = ['{"timestamp":\n"2024-03-01 00:00:00"}', '{"air_salon": 1}\r', '{\r\n"air_salon":\r2}', '\n{}', '{"air_salon": 3} {}', '{"a": 1}']
+    rows = [("sensores", 0, i * 2, None, 0, None, bytearray(v.encode())) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, topic.select("topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value").schema)
+    records.write.parquet(scratch + "/src")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        out = landing.sensor_topic_landing(spark, _stream(spark, scratch + "/src", records.schema), scratch + "/land", scratch + "/ck")
+        got = {r.offset: r.line for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert got == {i * 2: v for i, v in enumerate(values) if i != 4}
+    table = sensor_table_register(spark, scratch + "/land", scratch + "/weather.db")
+    assert {r.offset: r.air_salon for r in table.collect()} == {0: None, 2: 1.0, 4: 2.0, 6: None, 10: None}
+    with pytest.raises(ValueError, match="already lies over"):
+        sensor_table_register(spark, scratch + "/elsewhere")
+
+
+def test_unreadable_state_fails_the_job(spark, scratch):
+    from sensorium.storage import read_if_stored
+
+    assert read_if_stored(spark, scratch + "/none") is None
+    (pathlib.Path(scratch) / "bad").mkdir()
+    (pathlib.Path(scratch) / "bad" / "part-0.parquet").write_bytes(b"not a parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        read_if_stored(spark, scratch + "/bad")
+
+
 def test_sensor_flow_end_to_end(spark, sf_dir, scratch):
     from sensorium.plans import csv_exports
 
@@ -145,3 +187,7 @@ def test_sensor_flow_end_to_end(spark, sf_dir, scratch):
         assert all(got[f] == want[f] for f in sensors.sj.MEASURE_FIELDS)
     assert result.daily_temperatures.count() >= 1
     assert result.worst_air_quality.count() == len(published)
+    reports = pipeline.report_rows(result)
+    counts = {r.report: r["count"] for r in reports.groupBy("report").count().collect()}
+    assert counts["worst_air_quality"] == len(published)
+    assert counts["daily_temperatures"] == result.daily_temperatures.count()
