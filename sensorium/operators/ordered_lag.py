@@ -18,11 +18,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorium.storage import run_folder
+
+SLICE = "__slice"
 _POS = "__lag_pos"
 _CNT = "__lag_cnt"
 _BUCKET = "__lag_bucket"
 
 
+def in_even_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` with a bucket column ``SLICE`` that cuts ``order`` into runs of about equal row counts.
+
+    Spark's range partitioning finds the cuts, however crowded a stretch of the order is. The rows
+    are written to the shared folder once: partitioning them again could cut elsewhere.
+    """
+    path = f"{run_folder(df.sparkSession, 'ordered_rows')}/rows"
+    df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def lag_in_order(
     df: DataFrame,
     value_cols: Sequence[str],

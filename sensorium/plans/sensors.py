@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions import sensor_json as sj
 from sensorium.functions.timecols import duration_micros, micros_between, to_micros, truncate
-from sensorium.operators.ordered_lag import lag_in_order
+from sensorium.operators.ordered_lag import SLICE, in_even_slices, lag_in_order
 from sensorium.sources.topic import decode_sensor_messages, distinct_positions, sensor_readings, topic_records
 
 ROOMS = sj.ROOMS
@@ -57,24 +57,6 @@ def time_bucket(width: dt.timedelta | float = DEFAULT_BUCKET, col: str = "timest
     return F.coalesce(F.floor(to_micros(F.col(col)) / F.lit(w)).cast("long"), F.lit(LONG_MAX))
 
 
-UNKNOWN_TIME_BLOCK = 1_000_000
-
-
-def reading_buckets(width: dt.timedelta | float = DEFAULT_BUCKET) -> list[Column]:
-    """Buckets that follow :func:`reading_order`.
-
-    Readings with a known time are cut by time slice. Readings without one (they
-    sort last, by log position) are cut by partition and blocks of offsets, so a
-    large group of undated readings is still spread over many tasks.
-    """
-    unknown = F.col("timestamp").isNull()
-    return [
-        time_bucket(width),
-        F.when(unknown, F.col("partition")),
-        F.when(unknown, F.floor(F.col("offset") / F.lit(UNKNOWN_TIME_BLOCK)).cast("long")),
-    ]
-
-
 # --------------------------------------------------------------------------------------
 # decoding
 
@@ -221,13 +203,11 @@ def daily_worst_air(records: DataFrame) -> DataFrame:
 # humidity jumps
 
 
-def _humidity_changes(
-    records: DataFrame, by_home: bool, bucket: dt.timedelta | float
-) -> DataFrame:
-    return humidity_jumps(sensor_readings(records, measures=HUMIDITIES), by_home, bucket)
+def _humidity_changes(records: DataFrame, by_home: bool) -> DataFrame:
+    return humidity_jumps(sensor_readings(records, measures=HUMIDITIES), by_home)
 
 
-def humidity_jumps(readings: DataFrame, by_home: bool = False, bucket: dt.timedelta | float = DEFAULT_BUCKET) -> DataFrame:
+def humidity_jumps(readings: DataFrame, by_home: bool = False) -> DataFrame:
     """Humidity jumps over already decoded readings (``home`` is optional when pooled)."""
     if "home" not in readings.columns:
         readings = readings.withColumn("home", F.lit(None).cast("string"))
@@ -235,10 +215,10 @@ def humidity_jumps(readings: DataFrame, by_home: bool = False, bucket: dt.timede
         "home", "partition", "offset", "timestamp", *[f"humidity_{room}" for room in ROOMS]
     )
     lagged = lag_in_order(
-        r,
+        in_even_slices(r, [*([F.col("home")] if by_home else []), *reading_order()]),
         value_cols=[f"humidity_{room}" for room in ROOMS],
         order=reading_order(),
-        bucket=reading_buckets(bucket),
+        bucket=F.col(SLICE),
         offset=4,
         group_cols=["home"] if by_home else [],
     )
@@ -258,23 +238,22 @@ def humidity_jumps(readings: DataFrame, by_home: bool = False, bucket: dt.timede
     return changes.where(jumped)
 
 
-def humidity_changes(records: DataFrame, bucket: dt.timedelta | float = DEFAULT_BUCKET) -> DataFrame:
+def humidity_changes(records: DataFrame) -> DataFrame:
     """Readings where some room's humidity moved over 10% against the reading 4 places earlier.
 
-    All homes are pooled into one time order. ``bucket`` is the width of the time
-    slices windowed in parallel; pick it so one slice fits in a task.
+    All homes are pooled into one time order.
     """
-    return _humidity_changes(records, False, bucket).drop("home")
+    return _humidity_changes(records, False).drop("home")
 
 
-def humidity_changes_by_home(records: DataFrame, bucket: dt.timedelta | float = DEFAULT_BUCKET) -> DataFrame:
+def humidity_changes_by_home(records: DataFrame) -> DataFrame:
     """As :func:`humidity_changes`, with the order and the look-back inside each home."""
-    return _humidity_changes(records, True, bucket)
+    return _humidity_changes(records, True)
 
 
-def humidity_change_daily_counts(records: DataFrame, bucket: dt.timedelta | float = DEFAULT_BUCKET) -> DataFrame:
+def humidity_change_daily_counts(records: DataFrame) -> DataFrame:
     """Per day, how many readings show a humidity jump, overall and per room."""
-    ch = _humidity_changes(records, False, bucket)
+    ch = _humidity_changes(records, False)
     return ch.groupBy(_date().alias("record_date")).agg(
         F.count(F.lit(1)).alias("flagged"),
         *[
@@ -418,3 +397,25 @@ def latest_readings(readings: DataFrame) -> DataFrame:
         .agg(win)
         .select("home", "timestamp", "w.partition", "w.offset", *[f"w.{m}" for m in sj.MEASURE_FIELDS])
     )
+
+
+def bad_air_episodes(
+    readings: DataFrame, limit: float = 1000.0, max_gap: dt.timedelta = dt.timedelta(hours=1)
+) -> DataFrame:
+    """Periods in which a home's air stayed above ``limit``, with their length and worst value.
+
+    ``readings`` holds one reading per home and time. Neighbouring readings belong to one episode if
+    both are bad and at most ``max_gap`` apart. Readings with an unknown air value are left out.
+    """
+    in_home = Window.partitionBy("home").orderBy("timestamp")
+    known = readings.select("home", "timestamp", worst_air().alias("air")).where(F.col("air").isNotNull())
+    before = F.lag(F.struct("air", "timestamp")).over(in_home)
+    goes_on = (before["air"] > limit) & (F.col("timestamp") - before["timestamp"] <= F.lit(max_gap))
+    begun = known.withColumn("begins", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    episodes = begun.withColumn("episode", F.sum("begins").over(in_home)).where(F.col("air") > limit)
+    return episodes.groupBy("home", "episode").agg(
+        F.min("timestamp").alias("start_at"),
+        F.max("timestamp").alias("end_at"),
+        F.count("*").alias("readings"),
+        F.max("air").alias("peak_air"),
+    ).drop("episode")

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sensorium.operators.ordered_lag import lag_in_order
+from sensorium.functions import sensor_json
+from sensorium.operators.ordered_lag import in_even_slices, lag_in_order
 from sensorium.plans import sensors, sensors_sql
 from sensorium.sources.tables import read_table
 from tests.builders import TOPIC_SCHEMA, reading, topic_rows
@@ -144,3 +145,33 @@ def test_distributed_lag_equals_plain_lag(spark, values, times, width, offset, b
     ]
     got = {r.k: r.prev_v for r in lag_in_order(df, ["v"], order, bucket, offset).collect()}
     assert got == _plain_lag(df, order, offset)
+
+
+def test_measures_round_once(spark):
+    text = spark.createDataFrame([("1.00000005960464477539062501",)], "v string")
+    assert text.select(sensor_json.measure_value(F.col("v"))).first()[0] == 1.0000001192092896
+
+
+def test_look_back_in_a_crowded_hour(spark):
+    rows = [(0, i, dt.datetime(2024, 3, 1, 0, i % 60), float(i * 7 % 50 + 20)) for i in range(5000)]
+    frame = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp_ntz, humidity_salon float")
+    frame = frame.select("*", *[F.col("humidity_salon").alias(f"humidity_{room}") for room in ("chambre", "bureau", "exterieur")])
+    ordered = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    want = {r[1] for i, r in enumerate(ordered) if i >= 4 and abs(1 - r[3] / ordered[i - 4][3]) > 0.1}
+    assert {r.offset for r in sensors.humidity_jumps(frame).collect()} == want
+    # Adaptive execution joins slices as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        slices = in_even_slices(frame, sensors.reading_order()).groupBy("__slice").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(slices) > 4
+    assert max(r["count"] for r in slices) < len(rows) / 2
+
+
+def test_bad_air_episodes(spark):
+    rows = [("a", 0, 1200.0), ("a", 10, 1500.0), ("a", 20, 900.0), ("a", 30, 1100.0), ("a", 100, 1100.0), (None, 0, 2000.0), ("b", 0, 1000.0), ("b", 10, None)]
+    frame = spark.createDataFrame([(h, dt.datetime(2024, 3, 1) + dt.timedelta(minutes=m), v) for h, m, v in rows], "home string, timestamp timestamp_ntz, air_salon float")
+    frame = frame.select("*", *[F.col("air_salon").alias(f"air_{room}") for room in ("chambre", "bureau", "exterieur")])
+    found = sorted((str(r.home), r.start_at.hour * 60 + r.start_at.minute, r.readings, r.peak_air) for r in sensors.bad_air_episodes(frame).collect())
+    assert found == [("None", 0, 1, 2000.0), ("a", 0, 2, 1500.0), ("a", 30, 1, 1100.0), ("a", 100, 1, 1100.0)]
