@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 # Quoted runs: from a quote to the next quote or the end of the text.
 _QUOTED_RUN = r'"[^"]*(?:"|\z)'
-# A comma followed by an even number of quotes up to the end, i.e. outside quotes
-# once the quotes are balanced.
-_OUTER_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a separating comma while a line is split; Unicode reserves it for such internal use.
+_SEPARATOR = "\uffff"
 
 
 def drop_trailing_cr(line: Column) -> Column:
@@ -28,7 +27,10 @@ def field_count(text: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a line, split on commas outside quotes, with the quote characters removed."""
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    balanced = F.when(quotes % 2 == 1, F.concat(text, F.lit('"'))).otherwise(text)
-    return F.transform(F.split(balanced, _OUTER_COMMA, -1), lambda f: F.replace(f, F.lit('"'), F.lit("")))
+    """Fields of a line, split on commas outside quotes, with the quote characters removed; linear in the line length."""
+    # Between quotes, every other run lies outside them, the first one included.
+    runs = F.transform(
+        F.split(text, '"', -1),
+        lambda run, i: F.when(i % 2 == 0, F.replace(run, F.lit(","), F.lit(_SEPARATOR))).otherwise(run),
+    )
+    return F.split(F.array_join(runs, ""), _SEPARATOR, -1)

@@ -35,8 +35,14 @@ def is_utf8(raw: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (``{}`` included)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object (``{}`` included), with nothing after it.
+
+    Spark's JSON functions stop at the end of the first value. Set between brackets and between
+    braces, anything that follows the object breaks at least one of the two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone & inside, F.lit(False))
 
 
 def reading_fields_as_text(text: Column, fields: tuple[str, ...] = READING_FIELDS) -> Column:
@@ -52,7 +58,7 @@ def measure_value(field_text: Column) -> Column:
 
     NULL, '' and anything that is not a decimal number give NULL.
     """
-    return F.when(field_text.rlike(DECIMAL_PATTERN), field_text.try_cast("double")).cast("float")
+    return F.when(field_text.rlike(DECIMAL_PATTERN), field_text.try_cast("float"))
 
 
 def reading_timestamp(field_text: Column) -> Column:

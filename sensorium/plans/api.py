@@ -19,21 +19,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorium.functions.sensor_json import is_json_object
+from sensorium.storage import read_if_stored
+
 DEFAULT_TIMEOUT_MS = 5000
 MAX_ATTEMPTS = 4
 ERROR_STATUS_ABOVE = 400
 
 
-def is_json_object(text: Column) -> Column:
-    return F.json_object_keys(text).isNotNull()
-
-
 def body_reports_error(body: Column) -> Column:
     """True when the body is a JSON object whose ``status_code`` is a number above 400.
 
     A quoted number, a boolean or a nested value is not a number, so it never counts.
     """
-    status = F.from_json(body, "status_code DOUBLE").getField("status_code")
+    status = F.from_json(body, "status_code DOUBLE", {"allowNonNumericNumbers": "false"}).getField("status_code")
     flagged = is_json_object(body) & status.isNotNull() & ~F.isnan(status) & (status > F.lit(ERROR_STATUS_ABOVE))
     return F.coalesce(flagged, F.lit(False))
 
@@ -109,10 +108,12 @@ def api_fetch_flow(
 ) -> DataFrame:
     """Resolve every request with retries and a timeout, keep the results, return them.
 
-    The results are written before they are used, so a re-run task reads them back
-    instead of sending its requests again.
+    The results under ``results_path`` outlive the run: a later run sends only the requests that
+    have none yet.
     """
-    resolve_requests(replies, timeout_ms).write.mode("errorifexists").parquet(results_path)
+    finished = read_if_stored(spark, results_path)
+    waiting = replies if finished is None else replies.join(finished.select("request_id"), "request_id", "left_anti")
+    resolve_requests(waiting, timeout_ms).write.mode("append").parquet(results_path)
     return spark.read.parquet(results_path).drop("requested_at")
 
 

@@ -4,6 +4,9 @@ import json
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
+from sensorium.functions.csv_text import split_fields
 from sensorium.functions.sensor_json import READING_FIELDS
 from sensorium.plans import csv_exports, csv_exports_sql
 from sensorium.sources.tables import read_table
@@ -119,3 +122,9 @@ def test_export_files_on_disk(spark, tmp_path):
     first, second = (json.loads(m.value) for m in msgs)
     assert first["temperature_salon"] == "21.5" and first["air_exterieur"] == "400"
     assert second["temperature_salon"] == "21.6" and second["air_exterieur"] is None
+
+
+def test_long_lines_of_quoted_commas(spark):
+    line = '","' * 5000 + ",x"
+    fields = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"))).first()[0]
+    assert fields == ["," * 5000, "x"]

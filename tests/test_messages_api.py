@@ -2,6 +2,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from sensorium.plans import api, api_sql, messages, messages_sql
 from sensorium.sources.tables import read_table
 from tests.compare import assert_same_rows, duckdb_rows
@@ -93,3 +95,25 @@ def test_last_failure_kind_is_reported(spark):
     answers = [(None, None, None), (None, None, None), (None, None, None), (10, 500, "upstream failure")]
     r = api.resolve_requests(_replies(spark, answers)).first()
     assert (r.ok, r.attempts, r.error, r.last_status) == (False, 4, "bad_body", 500)
+
+
+def test_only_numbers_in_one_object_count_as_status(spark):
+    bodies = {'{"status_code":418}': True, '{"status_code":418} junk': False, '{"status_code":"Infinity"}': False, '{"status_code":418}]': False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.e for r in rows.select("body", api.body_reports_error(F.col("body")).alias("e")).collect()} == bodies
+
+
+def test_rerun_sends_only_new_requests(spark, scratch):
+    rows = [(i, a, "u", None, 1, 200, '{"n": %d}' % i) for i in (1, 2) for a in (1, 2, 3, 4)]
+    replies = spark.createDataFrame(rows, "request_id long, attempt int, url string, requested_at timestamp_ntz, wait_ms long, http_status int, body string")
+    api.api_fetch_flow(spark, replies.where("request_id = 1"), scratch + "/r")
+    changed = replies.withColumn("body", F.when(F.col("request_id") == 1, "gone").otherwise(F.col("body")))
+    assert {r.request_id: r.body for r in api.api_fetch_flow(spark, changed, scratch + "/r").collect()} == {1: '{"n": 1}', 2: '{"n": 2}'}
+    assert api.api_fetch_flow(spark, changed, scratch + "/r").count() == 2
+
+
+def test_keyed_messages_are_published_once(spark, scratch):
+    rows = [("test_topic", 0, 0, b"k", b"v"), ("test_topic", 0, 0, b"k", b"v"), ("test_topic", 0, 1, b"k", b"v"), ("test_topic", 1, 0, None, None), ("sensores", 0, 0, b"k", b"v")]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary")
+    found = {(r.key and bytes(r.key), r.value and bytes(r.value)): r.messages for r in messages.keyed_message_flow(spark, records, scratch + "/log").collect()}
+    assert found == {(b"k", b"v"): 2, (None, None): 1}
