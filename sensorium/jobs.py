@@ -3,7 +3,8 @@
 Input tables are Parquet data sets named ``<table>.parquet`` in that folder. Jobs
 that write (landed files, tables, checkpoints, merged state) do so in a fresh
 folder under the shared ``spark.checkpoint.dir``, one per run, and return their
-result read back from what they wrote.
+result read back from what they wrote. Jobs with a parameter ``storage`` keep their
+table there instead, so that the next run adds to it.
 """
 
 from __future__ import annotations
@@ -107,9 +108,9 @@ def sensor_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine").select("partition", "offset", "reason")
 
 
-def sensor_readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_readings_dedup(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Merge the readings into a table keyed by (home, timestamp); the latest publication wins."""
-    out = run_folder(spark, "sensor_readings_dedup")
+    out = storage or run_folder(spark, "sensor_readings_dedup")
     table = LatestTable(
         spark, f"{out}/readings", ("home", "timestamp"), ("published_at", "partition", "offset"), MEASURE_FIELDS
     )
@@ -117,9 +118,19 @@ def sensor_readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select("home", "timestamp", "partition", "offset", *MEASURE_FIELDS)
 
 
+def bad_air_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of bad air in each home, from its corrected readings."""
+    return sensors.bad_air_episodes(sensor_readings_dedup(spark, folder))
+
+
 # ------------------------------------------------------------------ message log
 
 
+def keyed_message_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the keyed topic's messages to a new log and count what it holds."""
+    return messages.keyed_message_flow(spark, _topic(spark, folder), f"{run_folder(spark, 'keyed_message_flow')}/log")
+
+
 def topic_message_count(spark: SparkSession, folder: str) -> DataFrame:
     return messages.topic_message_count(spark, _topic(spark, folder))
 
@@ -132,9 +143,9 @@ def message_count_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return messages.message_count_by_key(_topic(spark, folder))
 
 
-def latest_message_per_key(spark: SparkSession, folder: str) -> DataFrame:
+def latest_message_per_key(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Upsert the keyed topic into a table keyed by key; a NULL value deletes the key."""
-    out = run_folder(spark, "latest_message_per_key")
+    out = storage or run_folder(spark, "latest_message_per_key")
     table = LatestTable(spark, f"{out}/compacted", ("key",), ("timestamp", "partition", "offset"), ("value",))
     records = _topic(spark, folder).where(F.col("topic") == F.lit(messages.KEYED_TOPIC))
     table.merge(messages.latest_per_key(records))
@@ -181,9 +192,17 @@ def sensor_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_flow(spark: SparkSession, folder: str) -> DataFrame:
     """The whole sensor job; returns the rows read back through ``weather.sensor_data``."""
     out = run_folder(spark, "sensor_flow")
+    sensor_table.forget_sensor_table(spark)
     return pipeline.sensor_flow(spark, read_table(spark, folder, CSV_LINES), out).rows
 
 
+def sensor_flow_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensor job's three reports, run on ``weather.sensor_data``, as one table."""
+    out = run_folder(spark, "sensor_flow_reports")
+    sensor_table.forget_sensor_table(spark)
+    return pipeline.report_rows(pipeline.sensor_flow(spark, read_table(spark, folder, CSV_LINES), out))
+
+
 def sensor_topic_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land topic 'sensores' from the record stream as JSON-lines files, exactly once."""
     out = run_folder(spark, "sensor_topic_landing")
@@ -195,6 +214,7 @@ def sensor_table_register(spark: SparkSession, folder: str) -> DataFrame:
     """Land the topic, then create ``weather.sensor_data`` over the landed files and read it typed."""
     out = run_folder(spark, "sensor_table_register")
     landing.land_topic(spark, stream_table(spark, folder, TOPICS), f"{out}/landing", f"{out}/checkpoint")
+    sensor_table.forget_sensor_table(spark)
     return sensor_table.sensor_table_register(spark, f"{out}/landing", f"{out}/weather.db")
 
 
@@ -263,6 +283,11 @@ def memory_usage_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.memory_usage_hourly(_samples(spark, folder))
 
 
+def container_usage_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU and memory use of each container name in two halves of the week."""
+    return metrics.container_usage_comparison(_samples(spark, folder))
+
+
 def counter_reset_events(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.counter_reset_events(_samples(spark, folder))
 
@@ -320,9 +345,9 @@ def customer_table_flow(spark: SparkSession, folder: str) -> DataFrame:
     return tables.customer_table_flow(spark, read_table(spark, folder, CUSTOMERS), location=f"{out}/customers")
 
 
-def user_rows_latest(spark: SparkSession, folder: str) -> DataFrame:
+def user_rows_latest(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Merge the user load batches into the users table keyed by id and return it."""
-    out = run_folder(spark, "user_rows_latest")
+    out = storage or run_folder(spark, "user_rows_latest")
     return tables.merge_user_batches(spark, read_table(spark, folder, USERS), f"{out}/users")
 
 
@@ -355,8 +380,8 @@ def api_body_error_rule(spark: SparkSession, folder: str) -> DataFrame:
     return api.api_body_error_rule(read_table(spark, folder, REPLIES))
 
 
-def api_fetch_flow(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "api_fetch_flow")
+def api_fetch_flow(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
+    out = storage or run_folder(spark, "api_fetch_flow")
     return api.api_fetch_flow(spark, read_table(spark, folder, REPLIES), f"{out}/results")
 
 

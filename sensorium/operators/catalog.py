@@ -8,13 +8,15 @@ from sensorium.storage import sql_path
 
 # Options that make a comma-delimited text table round-trip every value exactly:
 # everything is quoted, quotes are doubled, no whitespace is trimmed, line breaks
-# inside values are allowed, and NULL is written as \N so it stays apart from ''.
+# inside values are allowed, and NULL is written as a character that
+# Unicode keeps out of texts, so it stays apart from '' and from any value. Only a line feed ends a row.
 DELIMITED_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
-    "nullValue": "\\N",
+    "nullValue": "\uffff",
+    "lineSep": "\n",
     "emptyValue": "",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -52,10 +54,10 @@ def create_parquet_table(spark: SparkSession, table: str, columns: str, location
     )
 
 
-def create_json_table(spark: SparkSession, table: str, columns: str, location: str) -> None:
-    """A table over a folder of JSON-lines files that other jobs write, created only if missing."""
+def create_json_table(spark: SparkSession, table: str, columns: str, location: str, record_end: str = "\n") -> None:
+    """A table over a folder of JSON files that other jobs write, one value per record, created only if missing."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING json LOCATION '{sql_path(location)}'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING json OPTIONS ('lineSep' '{record_end}') LOCATION '{sql_path(location)}'"
     )
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorium.sources.message_log import publish, read_log
 from sensorium.sources.topic import key_text
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TOPICS = ("sensores", "test_topic")
 KEYED_TOPIC = "test_topic"
 
@@ -106,3 +110,12 @@ def generate_keyed_messages(spark: SparkSession, n: int, key_format: str = "mens
 def message_count(records: DataFrame) -> int:
     """Number of records; 0 for an empty log."""
     return records.count()
+
+
+def keyed_message_flow(spark: SparkSession, records: DataFrame, log_root: str) -> DataFrame:
+    """Publish the messages of the keyed topic to an empty log, then count the messages of each key and value there."""
+    messages = records.where(F.col("topic") == KEYED_TOPIC).dropDuplicates(["partition", "offset"]).select("key", "value")
+    publish(spark, log_root, KEYED_TOPIC, messages)
+    published = read_log(spark, log_root, KEYED_TOPIC)
+    log.info("%s holds %d messages", KEYED_TOPIC, message_count(published))
+    return published.groupBy("key", "value").agg(F.count("*").alias("messages"))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorium.functions.timecols import duration_micros, from_micros, to_micros, truncate
+from sensorium.functions.timecols import duration_micros, from_micros, ntz_literal, to_micros, truncate
 from sensorium.operators.step_grid import (
     SERIES_LABELS,
     Grid,
@@ -30,6 +30,7 @@ CPU_COUNTER = "container_cpu_usage_seconds_total"
 MEMORY_GAUGE = "container_memory_rss"
 DEFAULT_START = "2024-03-04 00:00:00"
 DEFAULT_END = "2024-03-11 00:00:00"
+DEFAULT_MIDDLE = "2024-03-07 12:00:00"
 DEFAULT_STEP = dt.timedelta(seconds=60)
 DEFAULT_AT = "2024-03-07 12:00:00"
 NAMED = ".+"
@@ -247,3 +248,42 @@ def distinct_series_approx(samples: DataFrame, relative_error: float = 0.01) ->
     return samples.groupBy("metric", F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct(labels, rsd=relative_error).alias("series")
     )
+
+
+def container_usage_comparison(
+    samples: DataFrame, first=(DEFAULT_START, DEFAULT_MIDDLE), second=(DEFAULT_MIDDLE, DEFAULT_END)
+) -> DataFrame:
+    """Mean CPU percent and resident memory of each container name in two periods, and their ratios.
+
+    A period includes its start but not its end. A mean is null where the period has no value, a
+    ratio also where the first mean is 0.
+    """
+
+    def mean(value: str, period) -> Column:
+        inside = (F.col("eval_ts") >= ntz_literal(period[0])) & (F.col("eval_ts") < ntz_literal(period[1]))
+        return F.avg(F.when(inside, F.col(value)))
+
+    usage = cpu_usage_range(samples).select("name", "eval_ts", "cpu_percent", F.lit(None).cast("double").alias("memory_bytes"))
+    usage = usage.unionByName(
+        memory_usage_range(samples).select("name", "eval_ts", F.lit(None).cast("double").alias("cpu_percent"), F.col("memory_bytes").cast("double"))
+    )
+    means = usage.groupBy("name").agg(
+        *[
+            mean(value, period).alias(f"{short}_{which}")
+            for short, value in (("cpu", "cpu_percent"), ("memory", "memory_bytes"))
+            for which, period in (("first", first), ("second", second))
+        ]
+    )
+    seen = F.coalesce("cpu_first", "cpu_second", "memory_first", "memory_second").isNotNull()
+    return means.where(seen).select(
+        "name",
+        *[
+            column
+            for short in ("cpu", "memory")
+            for column in (
+                F.col(f"{short}_first"),
+                F.col(f"{short}_second"),
+                F.try_divide(f"{short}_second", f"{short}_first").alias(f"{short}_ratio"),
+            )
+        ],
+    )

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.sensor_json import MEASURE_FIELDS
+from sensorium.functions.sensor_json import MEASURE_FIELDS, ROOMS
 from sensorium.plans import csv_exports, sensors
 from sensorium.plans.sensor_table import read_sensor_table, register_sensor_table
 from sensorium.sources.message_log import publish, read_log, stream_log
@@ -70,14 +70,15 @@ def sensor_flow(spark: SparkSession, lines: DataFrame, work_dir: str, partitions
     origin = read_log(spark, log_root, TOPIC).select(
         "partition", "offset", header_text("path").alias("path"), header_text("line_no").cast("long").alias("line_no")
     )
-    rows = readings.join(origin, ["partition", "offset"]).select(
-        "path", "line_no", "timestamp", *MEASURE_FIELDS
-    )
-    # Run the three reports and keep their results beside the run's other output.
+    joined = readings.join(origin, ["partition", "offset"]).select("path", "line_no", "timestamp", *MEASURE_FIELDS)
+    joined.write.mode("errorifexists").parquet(f"{work_dir}/readings")
+    rows = spark.read.parquet(f"{work_dir}/readings")
+    # The reports order readings of one time by their place in the exports. Their results are kept beside the rows.
+    placed = rows.withColumnsRenamed({"path": "partition", "line_no": "offset"})
     reports = {
-        "daily_temperatures": sensors.temperatures_by_day(readings),
-        "worst_air_quality": sensors.worst_air_ranking(readings),
-        "humidity_changes": sensors.humidity_jumps(readings).drop("home"),
+        "daily_temperatures": sensors.temperatures_by_day(placed),
+        "worst_air_quality": sensors.worst_air_ranking(placed),
+        "humidity_changes": sensors.humidity_jumps(placed).drop("home"),
     }
     for name, df in reports.items():
         df.write.mode("errorifexists").parquet(f"{work_dir}/reports/{name}")
@@ -91,3 +92,28 @@ def sensor_flow(spark: SparkSession, lines: DataFrame, work_dir: str, partitions
         ),
         humidity_changes=saved["humidity_changes"],
     )
+
+
+def report_rows(result: SensorFlowResult) -> DataFrame:
+    """The three reports as one table, told apart by ``report``; columns that a report lacks are null."""
+    rooms = {
+        "daily_temperatures": ("avg_temp_", result.daily_temperatures),
+        "worst_air_quality": ("air_", result.worst_air_quality),
+        "humidity_changes": ("change_", result.humidity_changes),
+    }
+    types = {"record_date": "date", "partition": "string", "offset": "long", "timestamp": "timestamp_ntz", "max_air_quality": "double"}
+    parts = []
+    for name, (prefix, report) in rooms.items():
+        known = {c: (F.col(c) if c in report.columns else F.lit(None)).cast(kind).alias(c) for c, kind in types.items()}
+        parts.append(
+            report.select(
+                F.lit(name).alias("report"),
+                known["record_date"],
+                known["partition"].alias("path"),
+                known["offset"].alias("line_no"),
+                known["timestamp"],
+                *[F.col(f"{prefix}{room}").cast("double").alias(room) for room in ROOMS],
+                known["max_air_quality"],
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorium.functions import sensor_json as sj
 from sensorium.operators import catalog
-from sensorium.storage import sql_path
-from sensorium.streaming.landing import read_landed, topic_folder
+from sensorium.streaming.landing import RECORD_END, read_landed, topic_folder
 
 TEXT_COLUMNS = ", ".join(f"`{f}` STRING" for f in sj.READING_FIELDS)
 
@@ -29,12 +28,18 @@ def register_sensor_table(
     catalog.create_database(spark, database, database_location)
     qualified = f"`{database}`.`{table}`"
     folder = topic_folder(landing_root, "sensores")
-    catalog.create_json_table(spark, qualified, TEXT_COLUMNS, folder)
-    # An existing table keeps its definition but reads this landing folder.
-    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{sql_path(folder)}'")
+    catalog.create_json_table(spark, qualified, TEXT_COLUMNS, folder, RECORD_END)
+    described = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE EXTENDED {qualified}").collect()}
+    if not described["Location"].rstrip("/").endswith(folder.split(":", 1)[-1].lstrip("/")):
+        raise ValueError(f"{qualified} already lies over {described['Location']}, not {folder}")
     return qualified
 
 
+def forget_sensor_table(spark: SparkSession, table: str = "`weather`.`sensor_data`") -> None:
+    """Drop the definition of the external table, for a run that lands in a new folder; its files stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def read_sensor_table(spark: SparkSession, landing_root: str, table: str = "`weather`.`sensor_data`") -> DataFrame:
     """Typed readings from the table, one row per landed record, newest files included."""
     spark.sql(f"REFRESH TABLE {table}")

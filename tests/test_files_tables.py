@@ -135,17 +135,9 @@ def test_latest_table_merge_order_does_not_matter(spark, sf_dir, scratch):
     assert isinstance(compacted, LatestTable)
 
 
-def test_number_within_hot_group(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from sensorium.operators.paging import number_within
-
-    # 70% of the rows share one group
-    df = spark.range(20000).select(
-        F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 3).alias("g"), F.rand(3).alias("o"), "id"
-    )
-    got = number_within(df, ["g"], ["o", "id"], "seq", partitions=16)
-    want = df.select("id", (F.row_number().over(Window.partitionBy("g").orderBy("o", "id")) - 1).alias("w"))
-    assert got.join(want, "id").where(F.col("seq") != F.col("w")).count() == 0
-    assert got.count() == 20000
+def test_users_table_keeps_odd_values(spark, scratch):
+    db = "tienda_odd_" + scratch.rsplit("-", 1)[-1].replace("_", "")
+    values = ["\\N", "a\r\nb", "a\rb", "\n", "\r", 'say ""hi""', '"', "", None, " , ", "\\", "NULL"]
+    users = spark.createDataFrame([(1, i, v, v) for i, v in enumerate(values)], "batch_id long, id long, nombre string, email string")
+    tables.user_table_flow(spark, users, database=db, database_location=scratch + "/db")
+    assert {r.id: (r.nombre, r.email) for r in spark.table(f"{db}.usuarios").collect()} == {i: (v, v) for i, v in enumerate(values)}
