@@ -71,7 +71,7 @@ def in_descending_runs(documents: DataFrame, key: str, text: str) -> DataFrame:
     rows = rows.withColumn("place", F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).cast("double"))
     parts = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = rows.approxQuantile("place", [i / parts for i in range(1, parts)], 0.1 / parts)
-    runs = Bucketizer(splits=[-np.inf, *sorted(set(cuts)), np.inf], inputCol="place", outputCol="run").transform(rows)
+    runs = Bucketizer(splits=[-np.inf, *(sorted(set(cuts)) or [0.0]), np.inf], inputCol="place", outputCol="run").transform(rows)
     # One row per run: its highest document ends the run above it, that of the top run ends the lowest.
     tops = dict(runs.groupBy(F.col("run").cast("int")).agg(F.max("place")).orderBy("run").collect())
     above = dict(zip(tops, [*list(tops)[1:], *list(tops)[:1]], strict=True))

@@ -65,6 +65,8 @@ def learn_domains(
 
 def domain_posteriors(word_list: Column, model: DomainModel) -> Column:
     """Array of the probability of each of the model's domains."""
+    if not model.domains:
+        return F.array().cast("array<double>")
     known = F.array(*map(F.lit, model.weights)).cast("array<string>")
     weights = F.array(*(F.array(*map(F.lit, weight)) for weight in model.weights.values()))
     start = F.array(*map(F.lit, model.bases))

@@ -111,7 +111,7 @@ STYLE_RULES = (
     Rule("symbols", lambda text, word_list: count_symbols(text) > 0.1 * F.size(word_list)),
     Rule("capitals", lambda text, word_list: count_capitals(text) > 0.3 * word_chars(word_list)),
     Rule("repeated_lines", lambda text, word_list: let(count_lines(text), lambda n: n["repeated"] > 0.3 * n["filled"])),
-    Rule("word_length", lambda text, word_list: ~(word_chars(word_list) / F.size(word_list)).between(2, 15)),
+    Rule("word_length", lambda text, word_list: ~word_chars(word_list).between(2 * F.size(word_list), 15 * F.size(word_list))),
 )
 
 
