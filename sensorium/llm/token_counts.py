@@ -23,19 +23,23 @@ WORD_START = "▁"
 #: Worse than any segmentation with known pieces.
 UNKNOWN_BYTE = -25.0
 MOST_NODES = 500_000
+KNOWN_WORDS = 1_000_000
 
 
 class UnigramTrie:
-    """Trie of the words seen so far over a table of pieces and their log probabilities."""
+    """Trie of the words seen so far over a table of pieces and their log probabilities.
+
+    The counts of finished words outlast the trie, which starts anew when it has grown large.
+    """
 
     def __init__(self, pieces: dict[str, float]) -> None:
         self.pieces, self.longest = pieces, max(map(len, pieces), default=1)
+        self.words: dict[str, int] = {}
         self.clear()
 
     def clear(self) -> None:
         self.children: dict[tuple[int, str], int] = {}
         self.scores, self.counts = [0.0], [0]
-        self.words: dict[str, int] = {}
 
     def insert(self, word: str) -> int:
         """Number of tokens of ``word``."""
@@ -60,6 +64,8 @@ class UnigramTrie:
         """Number of tokens of each text."""
         if len(self.scores) > MOST_NODES:
             self.clear()
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
         split = [(text or "").split() for text in texts]
         for word in sorted(set().union(*split).difference(self.words)):
             self.words[word] = self.insert(word)
