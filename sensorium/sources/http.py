@@ -1,10 +1,11 @@
 """Fetching URLs from executors, with a timeout and retries, errors kept as columns.
 
 Each distinct URL is fetched once per call, in parallel across tasks; a request
-is retried on a timeout, a transport error, an HTTP status of 400 or more, or a
-JSON body that reports an error status above 400 (some services answer HTTP 200
-with the error in the body). Results should be written out before they are used
-twice, so that a re-run task does not call the service again.
+is retried on a timeout, a transport error, an HTTP status of 400 or more, or,
+unless bodies are files to be kept as they are, a JSON body that reports an error
+status above 400 (some services answer HTTP 200 with the error in the body).
+``fetch_urls`` calls the service each time its result is computed; ``download_urls``
+stores results, so that nothing finished is fetched again.
 
 The ``transport`` callable does the actual GET and can be swapped, e.g. for a
 scripted one in tests; the default uses ``urllib`` and also reads ``file://`` URLs.
@@ -12,12 +13,15 @@ scripted one in tests; the default uses ``urllib`` and also reads ``file://`` UR
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorium.storage import read_if_stored
+
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType()),
@@ -29,18 +33,21 @@ FETCH_SCHEMA = T.StructType(
     ]
 )
 
-Transport = Callable[[str, float], tuple[int, bytes]]
+Transport = Callable[[str, float], tuple[int | None, bytes]]
+
+#: Bytes of fetched bodies that a task holds before it passes them on.
+BODY_BYTES_AT_ONCE = 16 << 20
 
 
-def urllib_transport(url: str, timeout: float) -> tuple[int, bytes]:
-    """GET ``url``; returns (status, body). Timeouts raise ``TimeoutError``."""
+def urllib_transport(url: str, timeout: float) -> tuple[int | None, bytes]:
+    """GET ``url``; returns (status, body), without a status for files. Timeouts raise ``TimeoutError``."""
     import socket
     import urllib.error
     import urllib.request
 
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return int(getattr(resp, "status", 200) or 200), resp.read()
+            return getattr(resp, "status", None), resp.read()
     except urllib.error.HTTPError as err:
         return int(err.code), err.read() or b""
     except (socket.timeout, TimeoutError) as err:
@@ -57,11 +64,13 @@ def fetch_urls(
     timeout_s: float = 5.0,
     max_attempts: int = 4,
     transport: Transport | None = None,
+    check_body: bool = True,
 ) -> DataFrame:
     """One row per distinct URL: ``url, ok, attempts, http_status, body, error``.
 
     ``error`` is NULL on success, else the last attempt's failure: ``timeout``,
-    ``transport``, ``http_status`` or ``error_status`` (error reported in the body).
+    ``transport``, ``http_status`` or ``error_status`` (error reported in the body;
+    only looked for with ``check_body``).
     """
     send = transport or urllib_transport
 
@@ -87,9 +96,9 @@ def fetch_urls(
             except Exception:  # the failure is recorded as a value, not raised
                 status, body, error = None, None, "transport"
                 continue
-            if status >= 400:
+            if status is not None and status >= 400:
                 error = "http_status"
-            elif body_error(body):
+            elif check_body and body_error(body):
                 error = "error_status"
             else:
                 return (url, True, attempt, status, body, None)
@@ -98,10 +107,43 @@ def fetch_urls(
     def fetch_partition(batches):
         import pandas as pd
 
-        cols = [f.name for f in FETCH_SCHEMA.fields]
+        def frame(rows):
+            return pd.DataFrame(rows, columns=FETCH_SCHEMA.names).astype({"http_status": "Int32"})
+
         for batch in batches:
-            rows = [fetch_one(u) for u in batch["url"].tolist()]
-            yield pd.DataFrame(rows, columns=cols)
+            rows, held = [], 0
+            for url in batch["url"]:
+                rows.append(fetch_one(url))
+                held += len(rows[-1][4] or b"")
+                if held >= BODY_BYTES_AT_ONCE:
+                    yield frame(rows)
+                    rows, held = [], 0
+            yield frame(rows)
 
     urls = df.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
     return urls.mapInPandas(fetch_partition, FETCH_SCHEMA)
+
+
+def download_urls(
+    df: DataFrame,
+    results_path: str,
+    url_col: str = "url",
+    timeout_s: float = 5.0,
+    max_attempts: int = 4,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Files behind the distinct URLs of ``df``, in the columns of ``fetch_urls``; bodies are kept unchanged.
+
+    Results are kept under ``results_path``, which outlives the run. A later run fetches only
+    URLs that it has no body for: new ones, and those that failed before. A failed
+    download has no ``body``.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    urls = df.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
+    earlier = read_if_stored(spark, results_path)
+    waiting = urls if earlier is None else urls.join(earlier.where("ok").select("url"), "url", "left_anti")
+    fetched = fetch_urls(waiting, "url", timeout_s, max_attempts, transport, check_body=False)
+    kept = fetched.withColumn("body", F.when(F.col("ok"), F.col("body"))).withColumn("run", F.lit(run))
+    kept.write.mode("append").parquet(results_path)
+    results = spark.read.parquet(results_path).where(F.col("ok") | (F.col("run") == run)).drop("run")
+    return results.join(urls, "url", "left_semi")

@@ -16,6 +16,7 @@ TABLES = (
     "api_replies",
     "shop_users",
     "customer_rows",
+    "download_requests",
 )
 
 

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from sensorium.sources.files import read_binary_files, read_whole_text
-from sensorium.sources.http import fetch_urls
+from sensorium.sources.http import download_urls, fetch_urls
 
 
 def test_binary_files_keep_bytes_and_empty_files(spark, scratch):
@@ -70,6 +70,33 @@ def test_fetch_reads_file_urls(spark, scratch):
     assert fetch_urls(df).where(F.col("ok")).count() == 1
 
 
+def test_downloads_fetch_no_finished_url_again(spark, scratch):
+    # made up for the test: one file looks like a service's error reply, one is missing at first
+    files = {"error.json": b'{"status_code": 500}', "empty": b"", "late": b"\xff\r\n"}
+    urls = spark.createDataFrame([(f"file://{scratch}/{name}",) for name in [*files, "late"]], "url string")
+
+    def put(name, data):
+        with open(f"{scratch}/{name}", "wb") as out:
+            out.write(data)
+
+    def download():
+        rows = download_urls(urls, f"{scratch}/results").collect()
+        assert len(rows) == 3
+        return {r.url.rsplit("/", 1)[-1]: (r.ok, r.attempts, r.http_status, r.body and bytes(r.body), r.error) for r in rows}
+
+    put("error.json", files["error.json"])
+    put("empty", b"")
+    first = download()
+    assert first["error.json"] == (True, 1, None, files["error.json"], None)
+    assert first["late"] == (False, 4, None, None, "transport")
+    put("error.json", b"changed")
+    put("late", files["late"])
+    again = download()
+    assert again["error.json"] == first["error.json"]
+    assert again["late"] == (True, 1, None, files["late"], None)
+    assert again["empty"][0] and again["empty"][3] in (b"", bytearray())
+
+
 def test_numbered_lines_across_splits(spark, scratch):
     from sensorium.sources.text_lines import read_lines
 
