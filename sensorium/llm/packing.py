@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KNOWN_WORDS = 1_000_000
+#: Marks that often end a word and never share a token with a letter or digit.
+END_MARKS = b".,;:!?#$&*"
 
 
 class WordTokenizer:
@@ -45,11 +47,22 @@ class WordTokenizer:
         split = [(text or "").encode().lower().split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        new = {word: self._parts(word) for word in set().union(*split).difference(self.known)}
+        parts = list(set().union(*new.values()).difference(self.known))
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, parts_of_word in new.items():
+            if len(parts_of_word) > 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, parts_of_word))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """The word without its end marks, then those; many words differ in them alone."""
+        stem = word.rstrip(END_MARKS)
+        # After a letter beyond ASCII a mark may join an accent, so such words stay whole.
+        return (stem, word[len(stem) :]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
+
 
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:

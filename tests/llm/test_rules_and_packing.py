@@ -92,6 +92,15 @@ def test_packing_loses_no_token(documents):
     assert packing.pack_documents(documents.limit(0), path).count() == 0
 
 
+def test_words_and_their_end_marks_give_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = packing.WordTokenizer(path)
+    # made up for the test: accents, digits and marks next to each other
+    texts = ["Word, word. word!! 3.14. can't. 's. ...a... #$a#$ <|endoftext|>. ,", "x́,, ½. İ. é. ﬁ. 漢. ن، K."]
+    whole = [np.array(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert tokenizer.encode(texts) == whole
+
+
 def test_packing_is_close_to_the_fewest_sequences():
     sizes = sorted(np.random.default_rng(5).integers(1, 2048, 3000).tolist(), reverse=True)
     packer = packing.SumOfSquares(2048)
