@@ -80,7 +80,10 @@ def domain_posteriors(word_list: Column, model: DomainModel) -> Column:
 
 
 def rate(posteriors: Column, steps: list[float]) -> Column:
-    """Rate of a document: 1, less the step of each domain it belongs to, and never negative."""
+    """Rate of a document: 1, less the step of each domain it belongs to, and never negative.
+
+    A domain that is to grow has a negative step.
+    """
     return F.greatest(F.lit(0.0), reduce(lambda r, k: r - F.lit(steps[k]) * F.get(posteriors, F.lit(k)), range(len(steps)), F.lit(1.0)))
 
 
@@ -94,8 +97,9 @@ def weighed(documents: DataFrame, model: DomainModel, text: str = "text", key: s
 def fit_steps(documents: DataFrame, model: DomainModel, targets: dict[str, float]) -> list[float]:
     """Steps by domain with which the rates of ``documents`` (from ``weighed``) meet the targets.
 
-    ``targets`` weighs the domains; one that it doesn't name gets nothing. The mix is as large as it
-    can be without repeating documents: the scarcest domain, for its weight, keeps all it has.
+    ``targets`` weighs the domains; one that it doesn't name gets nothing. The domain with the
+    largest target sets the size of the mix and keeps all it has, once. Documents of a domain that
+    is scarcer than its target are repeated, so that it never costs documents of another.
     Every pass descends along the gradient of the squared misses. A document's part of it depends
     on its probabilities alone, so the sum of all steps so far gives its rate, and no pass has to
     store one.
@@ -110,8 +114,9 @@ def fit_steps(documents: DataFrame, model: DomainModel, targets: dict[str, float
     if not model.domains or (present := totals(*p)).sum() == 0:
         return steps.tolist()
     weights = np.array([max(0.0, targets.get(name, 0.0)) for name in model.domains])
-    wanted = (weights > 0) & (present > 0)
-    goal = min(present[wanted] / weights[wanted], default=0.0) * weights
+    weights[present == 0] = 0.0
+    largest = max(width, key=lambda k: (weights[k], present[k]))
+    goal = present[largest] / (weights[largest] or 1.0) * weights
     for _ in range(STEPS):
         now = rate(F.col("posteriors"), steps.tolist())
         # The overlap of the domains' documents scales the gradient, so that one domain's step spares the others.

@@ -164,6 +164,18 @@ def test_rates_meet_the_targets(spark, corpus):
     assert mixed.where("quality = 0").count() < corpus.where("quality = 0").count()
 
 
+def test_a_scarce_domain_is_repeated_and_costs_no_other_document(spark, corpus):
+    domain = F.when(F.col("quality") == 1, "good").otherwise("poor").alias("domain")
+    few = corpus.where("quality = 1").unionByName(corpus.where("quality = 0").orderBy("doc_id").limit(2))
+    model = mixing.learn_domains(few, few.select("doc_id", domain))
+    mixed = mixing.mix_documents(few, model, {"good": 0.9, "poor": 0.1})
+    counts = {row.quality: (row["n"], row["ids"]) for row in mixed.groupBy("quality").agg(F.count("*").alias("n"), F.count_distinct("doc_id").alias("ids")).collect()}
+    good = few.where("quality = 1").count()
+    assert counts[1] == (good, good)
+    assert counts[0][1] == 2
+    assert abs(counts[0][0] - good / 9) < 0.1 * good / 9
+
+
 def test_rates_without_anything_to_balance(spark, corpus):
     nothing = mixing.learn_domains(corpus, corpus.select("doc_id", F.lit("x").alias("domain")).limit(0))
     assert mixing.document_rates(odd_rows(spark), nothing, {"x": 1.0}).where("rate = 1").count() == 5
