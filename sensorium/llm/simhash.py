@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorium.llm.components import connected_components
@@ -89,6 +89,18 @@ def linked_fingerprints(distinct_bits: DataFrame, max_distance: int = 2) -> Data
     return matched.where(near).select(F.col("bits").alias("a"), F.col("first").alias("b")).distinct()
 
 
+def linked_groups(found: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """``bits``, ``first`` and ``component`` of every distinct fingerprint in ``found``.
+
+    ``first`` aggregates the rows that share the fingerprint.
+    """
+    groups = stored(found.groupBy("bits").agg(first.alias("first")), "groups")
+    nodes = connected_components(linked_fingerprints(groups.select("bits"), max_distance))
+    return groups.join(nodes.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("component")
+    )
+
+
 def near_duplicate_classes(
     documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -99,13 +111,8 @@ def near_duplicate_classes(
     but never name a class with other members.
     """
     found = stored(fingerprints(documents, key, text, width), "fingerprints")
-    groups = stored(found.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "groups")
-    nodes = connected_components(linked_fingerprints(groups.select("bits"), max_distance))
-    placed = groups.join(nodes.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("component")
-    )
-    placed = stored(placed, "placed")
-    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    placed = stored(linked_groups(found, F.min("doc_id"), max_distance), "placed")
+    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = stored(placed.join(smallest, "component").select("bits", "component_id"), "classes")
     return found.join(classes, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
@@ -117,12 +124,12 @@ def keep_one_per_class(
 ) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest key, with all its columns.
 
-    Rows that repeat a key count as one document. Rows without a key stay only in a class
-    where no row has one.
+    Rows without a key come last in their class. Rows are told apart by key and text, so
+    different texts that share a key, or have none, each count in their own class.
     """
-    no_key = F.lit(-(1 << 63))
-    classes = near_duplicate_classes(documents, key, text, width, max_distance)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.coalesce("doc_id", no_key).alias("kept_id")).distinct()
-    rows = documents.select(F.struct("*").alias("document"), F.coalesce(F.col(key).cast("long"), no_key).alias("kept_id"))
-    return rows.join(kept, "kept_id").dropDuplicates(["kept_id"]).select("document.*")
+    row = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("doc_id"), F.md5(F.col(text)).alias("digest"))
+    found = fingerprints(documents.select(row.alias("row"), F.col(text).alias("text")), "row", "text", width)
+    found = found.withColumnRenamed("doc_id", "row")
+    kept = linked_groups(found, F.min("row"), max_distance).groupBy("component").agg(F.min("first").alias("row")).select("row")
+    rows = documents.select(F.struct("*").alias("document"), row.alias("row"))
+    return rows.join(stored(kept, "kept"), "row").dropDuplicates(["row"]).select("document.*")

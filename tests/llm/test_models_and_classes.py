@@ -47,6 +47,15 @@ def test_near_duplicate_classes(spark):
     assert simhash.near_duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_different_texts_without_a_key_or_with_the_same_key_stay(spark):
+    draw = random.Random(4)
+    one, two, three, four, five = (" ".join(draw.choices("alpha beta gamma delta epsilon zeta eta theta".split(), k=120)) for _ in range(5))
+    rows = [(None, one), (None, two), (None, two.upper()), (None, three), (1, three), (2, three), (2, four), (2, five), (2, five)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(row.doc_id, row.text.lower()) for row in simhash.keep_one_per_class(documents).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (None, two), (1, three), (2, four), (2, five)], key=str)
+
+
 def test_links_at_every_distance(spark):
     base = 0x0123456789ABCDEF
     flips = [(), (0,), (1, 2), (31, 32), (63,), (40, 50, 60), (5, 6, 7, 8)]
