@@ -20,12 +20,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorium.llm.quality_rules import words
+from sensorium.llm.quality_rules import let, words
 from sensorium.llm.sampling import bounded_sample
 from sensorium.llm.storage import stored
 
 STEPS = 25
+#: Part of its goal by which a domain's tokens may miss it.
 CLOSE_ENOUGH = 1e-3
+#: Rates this near to 1 count as 1, so that what the fit moves them by neither drops nor repeats a document.
+SAME_RATE = 1e-2
+CHANCES = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -100,9 +104,9 @@ def fit_steps(documents: DataFrame, model: DomainModel, targets: dict[str, float
     ``targets`` weighs the domains; one that it doesn't name gets nothing. The domain with the
     largest target sets the size of the mix and keeps all it has, once. Documents of a domain that
     is scarcer than its target are repeated, so that it never costs documents of another.
-    Every pass descends along the gradient of the squared misses. A document's part of it depends
-    on its probabilities alone, so the sum of all steps so far gives its rate, and no pass has to
-    store one.
+    Every pass descends along the gradient until each domain is close to its own goal; a step that
+    leads uphill is halved. A document's part of the gradient depends on its probabilities alone, so
+    the sum of all steps so far gives its rate, and no pass has to store one.
     """
     width = range(len(model.domains))
     steps = np.zeros(len(model.domains))
@@ -117,15 +121,23 @@ def fit_steps(documents: DataFrame, model: DomainModel, targets: dict[str, float
     weights[present == 0] = 0.0
     largest = max(width, key=lambda k: (weights[k], present[k]))
     goal = present[largest] / (weights[largest] or 1.0) * weights
+    allowed = CLOSE_ENOUGH * np.where(goal > 0, goal, present.sum())
+    lowest, move, ridge = np.inf, np.zeros(len(steps)), None
     for _ in range(STEPS):
-        now = rate(F.col("posteriors"), steps.tolist())
+        now = rate(F.col("posteriors"), (steps + move).tolist())
         # The overlap of the domains' documents scales the gradient, so that one domain's step spares the others.
         counted = F.when(now > 0, 1.0).otherwise(0.0)
-        sums = totals(*(now * p[k] for k in width), *(counted * p[j] * p[k] for j in width for k in width))
-        missed, overlap = sums[: len(width)] - goal, sums[len(width) :].reshape(len(width), -1)
-        if np.abs(missed).sum() <= CLOSE_ENOUGH * present.sum():
+        height, *sums = totals(now * now / 2, *(now * p[k] for k in width), *(counted * p[j] * p[k] for j in width for k in width))
+        height += goal @ (steps + move)
+        if height > lowest + 1e-12 * present.sum():
+            move = move / 2
+            continue
+        steps, lowest = steps + move, height
+        missed, overlap = np.array(sums[: len(width)]) - goal, np.array(sums[len(width) :]).reshape(len(width), -1)
+        if (np.abs(missed) <= allowed).all():
             break
-        steps = steps + np.linalg.solve(overlap + np.eye(len(width)) * (1e-6 * present.sum()), missed)
+        ridge = np.diag(1e-6 * np.diag(overlap) + 1e-9) if ridge is None else ridge
+        move = np.linalg.solve(overlap + ridge, missed)
     return steps.tolist()
 
 
@@ -141,12 +153,12 @@ def document_rates(documents: DataFrame, model: DomainModel, targets: dict[str,
 def mix_documents(documents: DataFrame, model: DomainModel, targets: dict[str, float], text: str = "text", key: str = "doc_id") -> DataFrame:
     """``documents``, with all their columns, each as often as its rate says.
 
-    A hash of the key decides on the fraction of a rate. Rates are taken in twentieths, so that a
-    document whose rate is 1 but for rounding always stays, once.
+    A hash of key and text decides on the fraction of a rate.
     """
     steps = fit_steps(weighed(documents, model, text, key), model, targets)
     split = documents.select(F.struct("*").alias("document"), words(F.col(text)).alias("words"))
-    rounded = F.round(rate(domain_posteriors(F.col("words"), model), steps) * 20) / 20
-    chance = F.pmod(F.xxhash64(F.lit("mix"), F.col("document")[key]), F.lit(1000)) / 1000
-    copies = split.select("document", F.floor(rounded + chance).cast("int").alias("copies")).where("copies > 0")
+    exact = rate(domain_posteriors(F.col("words"), model), steps)
+    drawn = let(exact, lambda r: F.when(F.abs(r - 1) <= SAME_RATE, 1.0).otherwise(r))
+    chance = F.pmod(F.xxhash64(F.lit("mix"), F.col("document")[key], F.col("document")[text]), F.lit(CHANCES)) / CHANCES
+    copies = split.select("document", F.floor(drawn + chance).cast("int").alias("copies")).where("copies > 0")
     return copies.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")

@@ -185,6 +185,17 @@ def test_a_scarce_domain_is_repeated_and_costs_no_other_document(spark, corpus):
     assert abs(counts[0][0] - good / 9) < 0.1 * good / 9
 
 
+def test_small_rates_take_effect(spark):
+    """Domains that are easy to tell apart, one of them wanted at a hundredth of what there is."""
+    text = F.when(F.col("id") % 2 == 0, "fine calm text").otherwise("harsh loud noise")
+    many = spark.range(20000).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 2).alias("harsh"))
+    model = mixing.learn_domains(many, many.select("doc_id", F.when(F.col("harsh") == 1, "harsh").otherwise("fine").alias("domain")))
+    mixed = mixing.mix_documents(many, model, {"fine": 0.99, "harsh": 0.01})
+    counts = {row.harsh: row["count"] for row in mixed.groupBy("harsh").count().collect()}
+    assert counts[0] == 10000
+    assert 60 <= counts[1] <= 145
+
+
 def test_rates_without_anything_to_balance(spark, corpus):
     nothing = mixing.learn_domains(corpus, corpus.select("doc_id", F.lit("x").alias("domain")).limit(0))
     assert mixing.document_rates(odd_rows(spark), nothing, {"x": 1.0}).where("rate = 1").count() == 5
