@@ -46,13 +46,21 @@ def count_symbols(text: Column) -> Column:
 
 
 def count_lines(text: Column) -> Column:
-    """Struct of ``filled``, the lines with a word, and ``repeated``, those equal to an earlier one."""
+    """Struct of ``repeated``, the lines with a word that equal an earlier one, and characters.
+
+    ``chars`` counts those of all lines with a word, ``repeated_chars`` those of the repeated ones.
+    """
+
+    def chars(kept: Column) -> Column:
+        return F.length(F.array_join(kept, "")).cast("long")
+
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(BREAKS)) != "")
     return let(
         lines,
         lambda kept: F.struct(
-            F.size(kept).cast("long").alias("filled"),
             (F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("repeated"),
+            chars(kept).alias("chars"),
+            (chars(kept) - chars(F.array_distinct(kept))).alias("repeated_chars"),
         ),
     )
 
@@ -110,7 +118,7 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda text, word_list: count_symbols(text) > 0.1 * F.size(word_list)),
     Rule("capitals", lambda text, word_list: count_capitals(text) > 0.3 * word_chars(word_list)),
-    Rule("repeated_lines", lambda text, word_list: let(count_lines(text), lambda n: n["repeated"] > 0.3 * n["filled"])),
+    Rule("repeated_lines", lambda text, word_list: let(count_lines(text), lambda n: n["repeated_chars"] > 0.3 * n["chars"])),
     Rule("word_length", lambda text, word_list: ~word_chars(word_list).between(2 * F.size(word_list), 15 * F.size(word_list))),
 )
 

@@ -66,6 +66,17 @@ def test_rule_order_does_not_change_the_verdict(documents):
     assert [row.doc_id for row in kept.collect()] == [7]
 
 
+def test_repeated_lines_count_by_their_length(spark):
+    header, body = "a short line above and below", " ".join(f"word{i}" for i in range(100))
+    lines = [" ".join(f"line{i}word{k}" for k in range(20)) for i in range(4)]
+    rows = [(1, "\n".join([header, body, header])), (2, "\n".join(lines + lines[:2])), (3, "\n".join(lines + lines[:1]))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    rule = next(rule for rule in quality_rules.STYLE_RULES if rule.name == "repeated_lines")
+    rejected = documents.where(rule.rejects(F.col("text"), quality_rules.words(F.col("text"))))
+    assert [row.doc_id for row in rejected.collect()] == [2]
+    assert {row.doc_id for row in quality_rules.keep_good_documents(documents.where("doc_id = 1")).collect()} == {1}
+
+
 def test_rules_on_an_empty_table(documents):
     assert quality_rules.quality_report(documents.limit(0)).count() == 0
     assert quality_rules.keep_good_documents(documents.limit(0)).count() == 0
