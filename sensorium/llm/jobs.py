@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from sensorium.llm import (
     digests,
+    jaccard_join,
     language_id,
     mixing,
     packing,
     quality_classifier,
     quality_rules,
+    ranked_search,
     simhash,
     surrogates,
     token_counts,
@@ -102,6 +104,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of word shingles and class of every document, linked where 85 % of two documents' shingles agree."""
+    return jaccard_join.similar_document_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents nearest in wording to each benchmark item, where its text may have leaked from or to."""
+    return ranked_search.best_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
+
+
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document should occur for the domains to meet their target shares."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
