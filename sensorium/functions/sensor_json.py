@@ -18,10 +18,9 @@ MEASURE_FIELDS = tuple(f"{m}_{r}" for r in ROOMS for m in MEASURES)
 READING_FIELDS = ("timestamp",) + MEASURE_FIELDS
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # The two accepted timestamp layouts: 'YYYY-MM-DD HH:MM:SS' and 'YYYY-MM-DDTHH:MM:SS'.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-
+TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 
 def utf8_text(raw: Column) -> Column:
@@ -35,14 +34,16 @@ def is_utf8(raw: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object (``{}`` included), with nothing after it.
+    """True when the whole text is one object in strict JSON (``{}`` included), with nothing after it.
 
-    Spark's JSON functions stop at the end of the first value. Set between brackets and between
-    braces, anything that follows the object breaks at least one of the two.
+    Strict JSON has no single quotes, no ``NaN`` and no raw control characters in strings. Spark's
+    JSON functions stop at the end of the first value. Set between brackets and between braces,
+    anything that follows the object breaks at least one of the two.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
     inside = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
-    return F.json_object_keys(text).isNotNull() & F.coalesce(alone & inside, F.lit(False))
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull() & inside, F.lit(False))
 
 
 def reading_fields_as_text(text: Column, fields: tuple[str, ...] = READING_FIELDS) -> Column:

@@ -177,8 +177,6 @@ def sensor_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
         f"{out}/log",
         "sensores",
         csv_exports.accepted_messages(lines),
-        group_by=["path"],
-        order_by=["path", "line_no"],
         headers=["path", "line_no"],
     )
     published = read_log(spark, f"{out}/log", "sensores")
@@ -192,15 +190,33 @@ def sensor_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_flow(spark: SparkSession, folder: str) -> DataFrame:
     """The whole sensor job; returns the rows read back through ``weather.sensor_data``."""
     out = run_folder(spark, "sensor_flow")
-    sensor_table.forget_sensor_table(spark)
     return pipeline.sensor_flow(spark, read_table(spark, folder, CSV_LINES), out).rows
 
 
 def sensor_flow_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The sensor job's three reports, run on ``weather.sensor_data``, as one table."""
     out = run_folder(spark, "sensor_flow_reports")
-    sensor_table.forget_sensor_table(spark)
-    return pipeline.report_rows(pipeline.sensor_flow(spark, read_table(spark, folder, CSV_LINES), out))
+    reports = pipeline.report_rows(pipeline.sensor_flow(spark, read_table(spark, folder, CSV_LINES), out))
+    return reports.withColumnsRenamed({"partition": "path", "offset": "line_no"})
+
+
+def sensor_reports_existing_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the exports to a sensor table that holds the topic's readings; the three reports on all of them."""
+    out = run_folder(spark, "sensor_reports_existing_table")
+    landing.land_topic(spark, stream_table(spark, folder, TOPICS), f"{out}/landing", f"{out}/checkpoints/topic")
+    sensor_table.register_sensor_table(spark, f"{out}/landing", database_location=f"{out}/weather.db")
+    result = pipeline.add_exports(spark, read_table(spark, folder, CSV_LINES), out, f"{out}/landing")
+    rows = pipeline.report_rows(result)
+    added = F.col("partition.added")
+    return rows.select(
+        "report",
+        "record_date",
+        F.col("partition.partition").alias("partition"),
+        F.when(~added, F.col("offset")).alias("offset"),
+        F.col("partition.path").alias("path"),
+        F.when(added, F.col("offset")).alias("line_no"),
+        *rows.columns[4:],
+    )
 
 
 def sensor_topic_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +230,6 @@ def sensor_table_register(spark: SparkSession, folder: str) -> DataFrame:
     """Land the topic, then create ``weather.sensor_data`` over the landed files and read it typed."""
     out = run_folder(spark, "sensor_table_register")
     landing.land_topic(spark, stream_table(spark, folder, TOPICS), f"{out}/landing", f"{out}/checkpoint")
-    sensor_table.forget_sensor_table(spark)
     return sensor_table.sensor_table_register(spark, f"{out}/landing", f"{out}/weather.db")
 
 

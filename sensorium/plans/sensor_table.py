@@ -7,6 +7,9 @@ typed view on top, converting the text exactly as message decoding does.
 
 from __future__ import annotations
 
+import logging
+from hashlib import blake2b
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from sensorium.functions import sensor_json as sj
 from sensorium.operators import catalog
 from sensorium.streaming.landing import RECORD_END, read_landed, topic_folder
 
+log = logging.getLogger(__name__)
+
 TEXT_COLUMNS = ", ".join(f"`{f}` STRING" for f in sj.READING_FIELDS)
 
 
@@ -24,20 +29,21 @@ def register_sensor_table(
     table: str = "sensor_data",
     database_location: str | None = None,
 ) -> str:
-    """Create the database and the external table over the landed folder, each only if missing."""
+    """Create the database and the external table over the landed folder, each only if missing; the table's name.
+
+    A table of that name that lies elsewhere is left as it is. The landed files then get a table
+    with a name of their own beside it.
+    """
     catalog.create_database(spark, database, database_location)
-    qualified = f"`{database}`.`{table}`"
     folder = topic_folder(landing_root, "sensores")
-    catalog.create_json_table(spark, qualified, TEXT_COLUMNS, folder, RECORD_END)
-    described = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE EXTENDED {qualified}").collect()}
-    if not described["Location"].rstrip("/").endswith(folder.split(":", 1)[-1].lstrip("/")):
-        raise ValueError(f"{qualified} already lies over {described['Location']}, not {folder}")
-    return qualified
-
-
-def forget_sensor_table(spark: SparkSession, table: str = "`weather`.`sensor_data`") -> None:
-    """Drop the definition of the external table, for a run that lands in a new folder; its files stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    own = f"{table}_{blake2b(folder.encode(), digest_size=6).hexdigest()}"
+    for qualified in (f"`{database}`.`{table}`", f"`{database}`.`{own}`"):
+        catalog.create_json_table(spark, qualified, TEXT_COLUMNS, folder, RECORD_END)
+        described = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE EXTENDED {qualified}").collect()}
+        if described.get("Location", "").rstrip("/").endswith(folder.split(":", 1)[-1].lstrip("/")):
+            return qualified
+        log.warning("%s already lies over %s, not %s", qualified, described.get("Location"), folder)
+    raise ValueError(f"{qualified} already lies elsewhere")
 
 
 def read_sensor_table(spark: SparkSession, landing_root: str, table: str = "`weather`.`sensor_data`") -> DataFrame:

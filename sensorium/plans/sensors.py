@@ -351,7 +351,7 @@ def quarantine_reason(value: Column) -> Column:
     ts_text = sj.reading_fields_as_text(text).getField("timestamp")
     return (
         F.when(value.isNotNull() & ~sj.is_utf8(value), F.lit("not_utf8"))
-        .when(value.isNull() | keys.isNull(), F.lit("not_json_object"))
+        .when(~sj.is_json_object(text), F.lit("not_json_object"))
         .when(F.size(F.array_except(expected, keys)) > 0, F.lit("missing_field"))
         .when(F.size(F.array_except(keys, expected)) > 0, F.lit("unknown_field"))
         .when(~F.coalesce(ts_text.rlike(sj.TIMESTAMP_PATTERN), F.lit(False)), F.lit("bad_timestamp"))
@@ -407,12 +407,24 @@ def bad_air_episodes(
     ``readings`` holds one reading per home and time. Neighbouring readings belong to one episode if
     both are bad and at most ``max_gap`` apart. Readings with an unknown air value are left out.
     """
-    in_home = Window.partitionBy("home").orderBy("timestamp")
     known = readings.select("home", "timestamp", worst_air().alias("air")).where(F.col("air").isNotNull())
-    before = F.lag(F.struct("air", "timestamp")).over(in_home)
-    goes_on = (before["air"] > limit) & (F.col("timestamp") - before["timestamp"] <= F.lit(max_gap))
-    begun = known.withColumn("begins", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
-    episodes = begun.withColumn("episode", F.sum("begins").over(in_home)).where(F.col("air") > limit)
+    # A home with very many readings, or all readings without one, spread over several slices.
+    sliced = in_even_slices(known, [F.col("home"), F.col("timestamp")])
+    lagged = lag_in_order(sliced, ["air", "timestamp"], [F.col("timestamp").asc()], F.col(SLICE), 1, ["home"])
+    # The first reading of a home has itself as the one before.
+    waited = F.col("timestamp") - F.col("prev_timestamp")
+    goes_on = (F.col("prev_air") > limit) & (waited > F.lit(dt.timedelta(0))) & (waited <= F.lit(max_gap))
+    begun = lagged.withColumn("begins", F.when(goes_on, 0).otherwise(1))
+    # Episodes are numbered inside each slice, above those that begin in the slices before it.
+    begin_in_slice = begun.groupBy("home", SLICE).agg(F.sum("begins").alias("n"))
+    before = begin_in_slice.select(
+        F.col("home").alias("in_home"),
+        F.col(SLICE).alias("in_slice"),
+        (F.sum("n").over(Window.partitionBy("home").orderBy(SLICE)) - F.col("n")).alias("earlier"),
+    )
+    begun = begun.join(before, F.col("home").eqNullSafe(F.col("in_home")) & (F.col(SLICE) == F.col("in_slice")))
+    number = F.col("earlier") + F.sum("begins").over(Window.partitionBy("home", SLICE).orderBy("timestamp"))
+    episodes = begun.withColumn("episode", number).where(F.col("air") > limit)
     return episodes.groupBy("home", "episode").agg(
         F.min("timestamp").alias("start_at"),
         F.max("timestamp").alias("end_at"),

@@ -5,10 +5,8 @@ headers`` and live as Parquet under ``<root>/topic=<name>/``. Jobs that consume
 messages take a DataFrame of this shape, so the same code reads this log in
 batch, as a file stream, or a broker topic through Spark's Kafka source.
 
-Publishing assigns partitions the way producers do (by key hash, or sticky per
-``group_by`` value for keyless messages). Offsets are unique and rise within each
-partition, as a reader needs; unlike a broker's they may skip numbers. The next free offset of every partition is kept in a small
-table beside the log, so a publish never rescans the log.
+Publishing is an append: every publish is a partition of its own, in which offsets are unique
+and rise. Choosing among a real topic's partitions is left to the broker (see ``sources.kafka``).
 """
 
 from __future__ import annotations
@@ -16,12 +14,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorium.storage import read_if_stored
-
 HEADER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
 LOG_SCHEMA = T.StructType(
     [
@@ -41,10 +37,6 @@ def topic_path(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/topic={topic}"
 
 
-def _offsets_path(root: str, topic: str) -> str:
-    return f"{root.rstrip('/')}/_next_offsets/topic={topic}"
-
-
 def read_log(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """All records of ``topic`` (batch)."""
     return (
@@ -68,71 +60,26 @@ def _stored_schema() -> T.StructType:
     return T.StructType([f for f in LOG_SCHEMA.fields if f.name != "topic"])
 
 
-def next_offsets(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    """``(partition, next_offset)`` for the partitions that have records."""
-    ends = read_if_stored(spark, _offsets_path(root, topic))
-    if ends is None:
-        return spark.createDataFrame([], "partition int, next_offset bigint")
-    return ends.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
-
-
 def publish(
-    spark: SparkSession,
-    root: str,
-    topic: str,
-    messages: DataFrame,
-    partitions: int = 4,
-    group_by: Sequence[str] = (),
-    order_by: Sequence[str] = (),
-    headers: Sequence[str] = (),
-    timestamp: Column | None = None,
+    spark: SparkSession, root: str, topic: str, messages: DataFrame, headers: Sequence[str] = ()
 ) -> DataFrame:
-    """Append ``messages`` (columns ``key`` and ``value``, text or bytes) to ``topic``.
+    """Append ``messages`` (columns ``value`` and, if they have one, ``key``; text or bytes) to ``topic``.
 
-    ``key`` may be absent or NULL. Keyless messages go to a partition chosen by a
-    hash of ``group_by`` (e.g. the source file, so its lines stay in order);
-    ``order_by`` fixes the offset order inside a partition. Columns named in
-    ``headers`` travel as message headers. Returns the published records.
+    Columns named in ``headers`` travel as message headers. Returns the published records.
     """
-    if "key" not in messages.columns:
-        messages = messages.withColumn("key", F.lit(None).cast("binary"))
-    key = F.col("key").cast("binary")
-    spread = F.xxhash64(*[F.col(c) for c in group_by]) if group_by else F.xxhash64(F.col("value"))
-    part = F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(partitions))).otherwise(
-        F.pmod(spread, F.lit(partitions))
-    )
-    # The order should be unique, so that a task that runs again numbers its rows alike.
-    order = list(order_by) or ["value", "key"]
-    hdrs = F.array(*[F.struct(F.lit(h).alias("key"), F.col(h).cast("string").cast("binary").alias("value")) for h in headers])
-    staged = messages.select(
-        part.cast("int").alias("partition"),
-        key.alias("key"),
+    key = F.col("key") if "key" in messages.columns else F.lit(None)
+    named = [F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in headers]
+    # A number that no earlier publish has: its folder must not exist yet.
+    partition = uuid.uuid4().int >> 97
+    records = messages.select(
+        F.lit(partition).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.localtimestamp().alias("timestamp"),
+        F.lit(0).alias("timestamp_type"),
+        key.cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
-        (hdrs if headers else F.lit(None).cast(T.ArrayType(HEADER))).alias("headers"),
-        *[c for c in order_by if c != "value"],
-    )
-    start = next_offsets(spark, root, topic)
-    # One pass: each task holds a sorted run of the order, and its row ids lie above those of the runs before it.
-    ordered = staged.repartitionByRange("partition", *order).sortWithinPartitions("partition", *order)
-    records = (
-        ordered.withColumn("__row", F.monotonically_increasing_id())
-        # One row per topic partition: a small, bounded side.
-        .join(F.broadcast(start), "partition", "left")
-        .select(
-            "partition",
-            (F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("__row")).cast("long").alias("offset"),
-            (timestamp if timestamp is not None else F.localtimestamp()).cast("timestamp_ntz").alias("timestamp"),
-            F.lit(0).alias("timestamp_type"),
-            "key",
-            "value",
-            "headers",
-        )
+        (F.array(*named) if named else F.lit(None)).cast(T.ArrayType(HEADER)).alias("headers"),
     )
-    publish_id = uuid.uuid4().hex
-    batch = f"{topic_path(root, topic)}/publish={publish_id}"
+    batch = f"{topic_path(root, topic)}/publish={partition}"
     records.write.mode("errorifexists").parquet(batch)
-    written = spark.read.parquet(batch)
-    # The offsets table only grows: each publish adds its partitions' new end offsets.
-    ends = written.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-    ends.write.mode("errorifexists").parquet(f"{_offsets_path(root, topic)}/publish={publish_id}")
-    return written.select(F.lit(topic).alias("topic"), *[f.name for f in LOG_SCHEMA.fields if f.name != "topic"])
+    return spark.read.schema(_stored_schema()).parquet(batch).select(F.lit(topic).alias("topic"), "*")

@@ -3,12 +3,12 @@
 Layout under ``root``::
 
     topics/<topic>/partition=<n>/slice=<k>/part-*.txt   one JSON value after the other, in offset order
-    positions/batch=<id>/                                  (partition, offset, slice, line) index of those files
-    quarantine/batch=<id>/                                 records that are not UTF-8 JSON objects, bytes unchanged
+    positions/source=<name>/batch=<id>/                    (partition, offset, slice, line) index of those files
+    quarantine/source=<name>/batch=<id>/                   records that are not UTF-8 JSON objects, bytes unchanged
 
 A slice holds a micro-batch's records from a fixed range of offsets, so a busy topic partition is written by many tasks. Values end
-with a record separator instead of a line feed: JSON allows line breaks between its tokens, but not
-that character anywhere.
+with a record separator instead of a line feed: strict JSON allows line breaks between its tokens, but not
+that character anywhere. Streams with different topic partitions can land in one folder, each as a source of its own.
 
 Every micro-batch writes only folders named after its batch id and replaces them
 if it runs again, so a replay after a crash rewrites the same files. A position
@@ -36,18 +36,18 @@ def topic_folder(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/topics/{topic}"
 
 
-def _positions(root: str) -> str:
-    return f"{root.rstrip('/')}/positions"
+def _positions(root: str, source: str) -> str:
+    return f"{root.rstrip('/')}/positions/source={source}"
 
 
-def _quarantine(root: str) -> str:
-    return f"{root.rstrip('/')}/quarantine"
+def _quarantine(root: str, source: str) -> str:
+    return f"{root.rstrip('/')}/quarantine/source={source}"
 
 
-def _landed_positions(spark: SparkSession, root: str) -> DataFrame | None:
-    """Positions handled by earlier batches: landed or quarantined."""
+def _landed_positions(spark: SparkSession, root: str, source: str) -> DataFrame | None:
+    """Positions handled by earlier batches of the source: landed or quarantined."""
     found = []
-    for folder in (_positions(root), _quarantine(root)):
+    for folder in (_positions(root, source), _quarantine(root, source)):
         stored = read_if_stored(spark, folder)
         if stored is not None:
             found.append(stored.select("partition", "offset", "batch"))
@@ -56,18 +56,20 @@ def _landed_positions(spark: SparkSession, root: str) -> DataFrame | None:
     return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
-def land_batch(spark: SparkSession, records: DataFrame, batch_id: int, root: str, topic: str) -> None:
+def land_batch(
+    spark: SparkSession, records: DataFrame, batch_id: int, root: str, topic: str, source: str = "topic"
+) -> None:
     """Land one micro-batch of log records (idempotent per ``batch_id``)."""
     cached = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(["partition", "offset"]).persist()
     try:
-        batch = drop_seen(cached, _landed_positions(spark, root), batch_id)
+        batch = drop_seen(cached, _landed_positions(spark, root, source), batch_id)
         valid = F.coalesce(
             sj.is_utf8(F.col("value")) & sj.is_json_object(sj.utf8_text(F.col("value"))), F.lit(False)
         )
         tagged = batch.withColumn("__valid", valid)
 
         bad = tagged.where(~F.col("__valid")).drop("__valid")
-        bad.write.mode("overwrite").parquet(f"{_quarantine(root)}/batch={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{_quarantine(root, source)}/batch={batch_id}")
 
         good = (
             tagged.where(F.col("__valid"))
@@ -89,17 +91,17 @@ def land_batch(spark: SparkSession, records: DataFrame, batch_id: int, root: str
             .text(topic_folder(root, topic))
         )
         good.select("partition", "offset", "slice", "line").sortWithinPartitions("offset").write.mode("overwrite").parquet(
-            f"{_positions(root)}/batch={batch_id}"
+            f"{_positions(root, source)}/batch={batch_id}"
         )
     finally:
         cached.unpersist()
 
 
 def land_topic(
-    spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, topic: str = "sensores"
+    spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, topic: str = "sensores", source: str = "topic"
 ) -> None:
     """Land every record of ``topic`` available in ``stream``, then stop."""
-    run_available(stream, lambda df, bid: land_batch(spark, df, bid, root, topic), checkpoint)
+    run_available(stream, lambda df, bid: land_batch(spark, df, bid, root, topic, source), checkpoint)
 
 
 def read_landed(spark: SparkSession, root: str, topic: str = "sensores", lines: DataFrame | None = None) -> DataFrame:
@@ -123,7 +125,7 @@ def read_landed(spark: SparkSession, root: str, topic: str = "sensores", lines:
         .withColumn("slice", piece)
         .withColumn("line", F.row_number().over(Window.partitionBy("__file").orderBy("__block", "__seq")) - 1)
     )
-    index = spark.read.parquet(_positions(root))
+    index = spark.read.parquet(f"{root.rstrip('/')}/positions").drop("source")
     return numbered.join(index, ["partition", "slice", "line"]).drop("__file", "__block", "__seq", "line", "slice", "batch")
 
 

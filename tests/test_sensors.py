@@ -175,3 +175,38 @@ def test_bad_air_episodes(spark):
     frame = frame.select("*", *[F.col("air_salon").alias(f"air_{room}") for room in ("chambre", "bureau", "exterieur")])
     found = sorted((str(r.home), r.start_at.hour * 60 + r.start_at.minute, r.readings, r.peak_air) for r in sensors.bad_air_episodes(frame).collect())
     assert found == [("None", 0, 1, 2000.0), ("a", 0, 2, 1500.0), ("a", 30, 1, 1100.0), ("a", 100, 1, 1100.0)]
+
+
+def test_only_strict_json_objects_count(spark):
+    # Made-up message values.
+    cases = {
+        '{"a": 1}': True, "{}": True, ' {"a": [1, {"b": "}"}]}\n': True, '{"a": 1, "a": 2}': True,
+        "{'status_code': 503}": False, '{"a": "x\ny"}': False, '{"a": "\x1e"}': False, '{"a": NaN}': False, '{"a": 1} x': False,
+        '{"a": 1}, {"a": 2}': False, '{"a": 1}], [{"a": 2}': False, '{"a": 1': False, "[{}]": False, "null": False, "3": False, "": False,
+    }
+    rows = spark.createDataFrame([(text,) for text in cases] + [(None,)], "text string").select("text", sensor_json.is_json_object(F.col("text")))
+    assert {text: found for text, found in rows.collect()} == cases | {None: False}
+
+
+def test_a_line_feed_ends_no_number_or_time(spark):
+    text = spark.createDataFrame([("1\n", "2024-03-01 00:00:00\n"), ("1", "2024-03-01 00:00:00")], "number string, at string")
+    found = text.select(sensor_json.measure_value(F.col("number")).alias("n"), sensor_json.reading_timestamp(F.col("at")).alias("t")).collect()
+    assert (found[0].n, found[0].t) == (None, None)
+    assert (found[1].n, found[1].t) == (1.0, dt.datetime(2024, 3, 1))
+
+
+def test_episodes_of_one_crowded_home(spark):
+    start = dt.datetime(2024, 3, 1)
+    air = [1200.0 if (i // 7) % 3 or i % 50 == 1 else 400.0 for i in range(4000)]
+    times = [start + dt.timedelta(minutes=10 * i + (90 if i > 2000 else 0)) for i in range(4000)]
+    rows = [(None, at, *[worst] * 4) for at, worst in zip(times, air)] + [("quiet", start, *[400.0] * 4), ("once", start, *[1001.0] * 4)]
+    readings = spark.createDataFrame(rows, "home string, timestamp timestamp_ntz, " + ", ".join(f"air_{room} double" for room in sensor_json.ROOMS))
+    want, last = [("once", start, start, 1, 1001.0)], None
+    for at, worst in zip(times, air):
+        if worst > 1000:
+            if last and at - last <= dt.timedelta(hours=1) and want[-1][2] == last:
+                want[-1] = (None, want[-1][1], at, want[-1][3] + 1, 1200.0)
+            else:
+                want.append((None, at, at, 1, 1200.0))
+        last = at if worst > 1000 else None
+    assert_same_rows(sensors.bad_air_episodes(readings.repartition(5)).collect(), want)

@@ -125,7 +125,7 @@ def test_generated_keyed_messages(spark, scratch):
     from sensorium.sources.message_log import publish, read_log
 
     msgs = generate_keyed_messages(spark, 10)
-    publish(spark, f"{scratch}/log", "test_topic", msgs, partitions=3)
+    publish(spark, f"{scratch}/log", "test_topic", msgs)
     log = read_log(spark, f"{scratch}/log", "test_topic")
     assert message_count(log) == 10
     counts = {r.key: r.messages for r in message_count_by_key(log).collect()}

@@ -5,9 +5,10 @@ import pathlib
 import pytest
 from pyspark.sql import functions as F
 
+from sensorium import jobs
 from sensorium.plans import metrics, pipeline, sensors
 from sensorium.plans.pipeline import sensor_flow
-from sensorium.plans.sensor_table import forget_sensor_table, sensor_table_register
+from sensorium.plans.sensor_table import sensor_table_register
 from sensorium.sources.message_log import publish, read_log, stream_log
 from sensorium.sources.tables import read_table
 from sensorium.streaming import landing, metric_reports, sensor_reports
@@ -23,12 +24,6 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-@pytest.fixture(autouse=True)
-def new_table(spark):
-    """Each test lands in a folder of its own."""
-    forget_sensor_table(spark)
-
-
 @pytest.fixture()
 def topic(spark, sf_dir):
     return read_table(spark, sf_dir, "topic_records")
@@ -131,16 +126,14 @@ def test_publish_keeps_every_message_at_its_own_offset(spark, scratch):
     assert log.count() == 2 * n
     assert log.select("partition", "offset").distinct().count() == 2 * n
     assert log.groupBy("key", "value").count().where("count != 2").isEmpty()
-    # A second publish goes on above the first.
-    halves = log.groupBy("partition", "value").agg(F.max("offset").alias("later"), F.min("offset").alias("earlier"))
-    assert halves.groupBy("partition").agg((F.min("later") > F.max("earlier")).alias("above")).where("NOT above").isEmpty()
+    assert log.select("partition").distinct().count() == 2
     assert stream_log(spark, scratch + "/log", "t").isStreaming
 
 
 def test_landing_keeps_line_breaks_and_offsets(spark, topic, scratch, monkeypatch):
     monkeypatch.setattr(landing, "BLOCK_OFFSETS", 3)
     # Made-up messages with line breaks between and after the JSON tokens.
-    values = ['{"timestamp":\n"2024-03-01 00:00:00"}', '{"air_salon": 1}\r', '{\r\n"air_salon":\r2}', '\n{}', '{"air_salon": 3} {}', '{"a": 1}']
+    values = ['{"timestamp":\n"2024-03-01 00:00:00"}', '{"air_salon": 1}\r', '{\r\n"air_salon":\r2}', '\n{}', '{"a": "\x1e"}', '{"a": 1}']
     rows = [("sensores", 0, i * 2, None, 0, None, bytearray(v.encode())) for i, v in enumerate(values)]
     records = spark.createDataFrame(rows, topic.select("topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value").schema)
     records.write.parquet(scratch + "/src")
@@ -153,8 +146,8 @@ def test_landing_keeps_line_breaks_and_offsets(spark, topic, scratch, monkeypatc
     assert got == {i * 2: v for i, v in enumerate(values) if i != 4}
     table = sensor_table_register(spark, scratch + "/land", scratch + "/weather.db")
     assert {r.offset: r.air_salon for r in table.collect()} == {0: None, 2: 1.0, 4: 2.0, 6: None, 10: None}
-    with pytest.raises(ValueError, match="already lies over"):
-        sensor_table_register(spark, scratch + "/elsewhere")
+    quarantined = spark.read.parquet(scratch + "/land/quarantine").select("offset", "value").collect()
+    assert [(row.offset, bytes(row.value)) for row in quarantined] == [(8, b'{"a": "\x1e"}')]
 
 
 def test_unreadable_state_fails_the_job(spark, scratch):
@@ -185,9 +178,24 @@ def test_sensor_flow_end_to_end(spark, sf_dir, scratch):
         got, want = rows[(m.path, m.line_no)], decoded[i]
         assert got.timestamp == want.timestamp
         assert all(got[f] == want[f] for f in sensors.sj.MEASURE_FIELDS)
-    assert result.daily_temperatures.count() >= 1
-    assert result.worst_air_quality.count() == len(published)
     reports = pipeline.report_rows(result)
     counts = {r.report: r["count"] for r in reports.groupBy("report").count().collect()}
     assert counts["worst_air_quality"] == len(published)
-    assert counts["daily_temperatures"] == result.daily_temperatures.count()
+    assert counts["daily_temperatures"] == result.reports["daily_temperatures"].count() >= 1
+
+
+def test_an_existing_table_keeps_its_rows(spark, data_root):
+    spark.sql("CREATE DATABASE IF NOT EXISTS weather")
+    spark.sql("DROP TABLE IF EXISTS weather.sensor_data")
+    spark.sql("CREATE TABLE weather.sensor_data USING parquet AS SELECT '2024-01-01' AS timestamp, 'mine' AS note")
+    for job in (jobs.sensor_table_register, jobs.sensor_flow, jobs.sensor_flow_reports, jobs.sensor_reports_existing_table):
+        assert job(spark, f"{data_root}/sf0.001").count() > 0
+    assert [tuple(row) for row in spark.table("weather.sensor_data").collect()] == [("2024-01-01", "mine")]
+
+
+def test_exports_join_the_readings_of_an_existing_table(spark, sf_dir):
+    report = jobs.sensor_reports_existing_table(spark, sf_dir).where("report = 'worst_air_quality'").collect()
+    old = sensors.sensor_readings(read_table(spark, sf_dir, "topic_records")).select("partition", "offset").collect()
+    new = jobs.sensor_csv_publish(spark, sf_dir).select("path", "line_no").collect()
+    assert_same_rows([(r.partition, r.offset) for r in report if r.path is None], old)
+    assert_same_rows([(r.path, r.line_no) for r in report if r.path is not None], new)
