@@ -4,21 +4,20 @@
   Parquet table with Spark's file sink, whose commit log makes every row appear
   exactly once across restarts.
 * :func:`cpu_usage_stream` and :func:`memory_usage_stream` store each batch's
-  samples and recompute only the grid steps whose look-back windows the new
-  samples fall into, widened to whole hours; those hours of the result are then
+  samples and recompute, for the container names among them, only the hours whose
+  look-back windows the new samples fall into; those hours of these names are then
   replaced. Late, repeated and out-of-order samples therefore count exactly as
   in the batch job.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorium.functions.timecols import from_micros, to_micros, truncate
+from sensorium.functions.timecols import from_micros, to_micros
 from sensorium.operators.step_grid import Grid
 from sensorium.plans import metrics
 from sensorium.streaming.runner import run_available
@@ -44,15 +43,11 @@ def metric_samples_landing(spark: SparkSession, stream: DataFrame, table_path: s
     return spark.read.parquet(table_path)
 
 
-def _affected_grid(grid: Grid, lo_us: int, hi_us: int) -> Grid | None:
-    """The whole hours of grid steps whose windows ``(t - range, t]`` can hold a sample in [lo, hi]."""
-    first_t = (lo_us // HOUR_US) * HOUR_US
-    last_t = ((hi_us + grid.range_us) // HOUR_US + 1) * HOUR_US - 1
-    k_lo = max(0, -(-(first_t - grid.start_us) // grid.step_us))
-    k_hi = min(grid.last_index, (last_t - grid.start_us) // grid.step_us)
-    if k_lo > k_hi:
-        return None
-    return Grid(grid.start_us + k_lo * grid.step_us, grid.start_us + k_hi * grid.step_us, grid.step_us, grid.range_us)
+def touched_hours(samples: DataFrame, grid: Grid) -> DataFrame:
+    """``name`` and ``hour`` (since 1970) of all grid steps whose windows hold one of the samples."""
+    at = to_micros(F.col("ts"))
+    hours = F.sequence(F.floor(at / HOUR_US), F.floor((at + grid.range_us - 1) / HOUR_US))
+    return samples.select(F.coalesce("name", F.lit("")).alias("name"), F.explode(hours).alias("hour")).distinct()
 
 
 def _grid_stream(
@@ -72,38 +67,40 @@ def _grid_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("metric") == F.lit(metric)).withColumn("day", F.to_date("ts"))
         write_batch(new, store, batch_id, ["day"])
-        span = new.agg(F.min(to_micros(F.col("ts"))).alias("lo"), F.max(to_micros(F.col("ts"))).alias("hi")).first()
-        if span is None or span["lo"] is None:
+        stored = read_batches(spark, store)
+        if stored is None:
             return
-        sub = _affected_grid(grid, span["lo"], span["hi"])
-        if sub is None:
-            return
-        first_day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=sub.start_us - sub.range_us)).date()
-        last_day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=sub.end_us)).date()
-        # Partition pruning on day, then the exact time bound inside the evaluation.
-        samples = read_batches(spark, store).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
-        samples = samples.drop("day", "batch")
-        values = evaluate(samples, sub).withColumn("hour", truncate(F.col("eval_ts")))
-        write_batch(values, results, batch_id)
-        # Every recomputed hour is recorded, including hours left with no rows.
-        hour_ids = F.sequence(F.lit(sub.start_us // HOUR_US), F.lit(sub.end_us // HOUR_US))
-        recomputed = spark.range(1).select(F.explode(hour_ids).alias("h")).select(
-            from_micros(F.col("h") * F.lit(HOUR_US)).alias("hour")
+        write_batch(touched_hours(stored.where(F.col("batch") == batch_id), grid), hours, batch_id)
+        touched = read_batches(spark, hours).where(F.col("batch") == batch_id).select("name", "hour")
+        # A window reaches back into the hours before its step.
+        back = F.sequence(F.col("hour") - -(-grid.range_us // HOUR_US), F.col("hour"))
+        needed = touched.select("name", F.explode(back).alias("hour")).distinct()
+        day = F.to_date(from_micros(F.col("hour") * HOUR_US))
+        days = [row["day"] for row in needed.select(day.alias("day")).distinct().collect()]
+        samples = (
+            stored.where(F.col("day").isin(days))
+            .drop("day", "batch")
+            .join(
+                needed.withColumnRenamed("name", "named"),
+                (F.coalesce("name", F.lit("")) == F.col("named")) & (F.floor(to_micros(F.col("ts")) / HOUR_US) == F.col("hour")),
+                "left_semi",
+            )
         )
-        write_batch(recomputed, hours, batch_id)
+        values = evaluate(samples, grid).withColumn("hour", F.floor(to_micros(F.col("eval_ts")) / HOUR_US))
+        write_batch(values.join(touched, ["name", "hour"], "left_semi"), results, batch_id)
 
     run_available(stream, handle, checkpoint)
     return current_grid_result(spark, root, value_col)
 
 
 def current_grid_result(spark: SparkSession, root: str, value_col: str) -> DataFrame:
-    """Per hour of the grid, the rows from the latest batch that recomputed that hour."""
+    """Per name and hour, the rows from the latest batch that recomputed them."""
     res = read_batches(spark, f"{root}/results")
     hrs = read_batches(spark, f"{root}/result_hours")
     if res is None or hrs is None:
         return spark.createDataFrame([], f"name string, eval_ts timestamp_ntz, {value_col} double")
-    latest = hrs.groupBy("hour").agg(F.max("batch").cast("long").alias("batch"))
-    return res.withColumn("batch", F.col("batch").cast("long")).join(latest, ["hour", "batch"]).select(
+    latest = hrs.groupBy("name", "hour").agg(F.max("batch").cast("long").alias("batch"))
+    return res.withColumn("batch", F.col("batch").cast("long")).join(latest, ["name", "hour", "batch"]).select(
         "name", "eval_ts", value_col
     )
 

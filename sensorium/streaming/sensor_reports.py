@@ -4,16 +4,16 @@
   of its new readings; the averages are the fold of all stored partial sums, so a
   reading published days late still lands in its own date and nothing is dropped.
 * Humidity jumps: new readings are stored; since a reading changes the
-  look-back of the next four, every report slice from the earliest new reading
-  onward is recomputed, with the four readings before it as context, and those
-  result partitions are replaced.
+  look-back of the next four, the time slices that hold it and those four are
+  recomputed, with the four readings before them as context, and replaced. A late
+  reading leaves all other slices alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorium.functions import sensor_json as sj
@@ -73,32 +73,22 @@ def daily_temperatures_stream(spark: SparkSession, stream: DataFrame, root: str,
 # --------------------------------------------------------------------------------------
 # humidity jumps
 
-DAY = dt.timedelta(days=1)
+def neighbourhoods(slices: DataFrame, lookback: int) -> DataFrame:
+    """The slices that new readings change, and those needed to recompute them.
 
-
-def _context_before(store_rows: DataFrame, first_slice: int, rows: int, bucket: dt.timedelta) -> DataFrame:
-    """The last ``rows`` readings before slice ``first_slice``.
-
-    Looks back over more and more days (each attempt reads only those day
-    partitions of the store) until enough readings are found or the store's
-    first day is reached.
+    ``slices`` has one row per time slice that holds readings: ``slice``, their number ``n``, and
+    ``touched`` if new ones are among them. A reading is changed by a new one among the ``lookback``
+    before it. ``affected`` marks slices with changed readings; the others give their predecessors.
     """
-    known = store_rows.where(F.col("day").isNotNull())
-    earliest = known.agg(F.min("day")).first()[0]
-    candidates = known.where(F.lit(False))
-    if earliest is not None and first_slice != sensors.LONG_MAX:
-        first_day = (dt.datetime(1970, 1, 1) + first_slice * bucket).date()
-        span = 1
-        while True:
-            lo = first_day - dt.timedelta(days=span)
-            candidates = known.where((F.col("day") >= F.lit(lo)) & (F.col("slice") < F.lit(first_slice)))
-            if lo <= earliest or candidates.limit(rows).count() >= rows:
-                break
-            span *= 4
-    elif earliest is not None:
-        candidates = known
-    newest_first = [F.col("timestamp").desc_nulls_first(), F.col("partition").desc(), F.col("offset").desc()]
-    return candidates.orderBy(*newest_first).limit(rows)
+    # One row for each slice of time, however many readings there are.
+    in_time = Window.orderBy("slice")
+    earlier, later = in_time.rowsBetween(Window.unboundedPreceding, -1), in_time.rowsBetween(1, Window.unboundedFollowing)
+    placed = slices.withColumn("end", F.sum("n").over(in_time)).withColumn("start", F.col("end") - F.col("n"))
+    since_touched = F.col("start") - F.max(F.when(F.col("touched"), F.col("end"))).over(earlier)
+    marked = placed.withColumn("affected", F.col("touched") | F.coalesce(since_touched < lookback, F.lit(False)))
+    until_affected = F.min(F.when(F.col("affected"), F.col("start"))).over(later) - F.col("end")
+    needed = marked.withColumn("needed", F.col("affected") | F.coalesce(until_affected < lookback, F.lit(False)))
+    return needed.where("needed").select("slice", "affected")
 
 
 def current_humidity_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +99,7 @@ def current_humidity_changes(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame(
             [], "partition int, offset bigint, timestamp timestamp_ntz, " + ", ".join(f"change_{r} double" for r in ROOMS)
         )
-    latest = manifest.groupBy("slice").agg(F.max("batch").cast("long").alias("batch"))
+    latest = manifest.where("affected").groupBy("slice").agg(F.max("batch").cast("long").alias("batch"))
     results = results.withColumn("batch", F.col("batch").cast("long"))
     return results.join(latest, ["slice", "batch"]).select(
         "partition", "offset", "timestamp", *[f"change_{r}" for r in ROOMS]
@@ -132,31 +122,31 @@ def humidity_changes_stream(
         new = _new_readings(spark, batch, root, batch_id).select(*cols)
         new = new.withColumn("slice", sensors.time_bucket(bucket)).withColumn("day", F.to_date("timestamp"))
         write_batch(new, store, batch_id, ["day"])
-        first = new.agg(F.min("slice"), F.min("timestamp")).first()
-        if first[0] is None:
+        stored = read_batches(spark, store)
+        if stored is None:
             return
-        first_slice, first_day = first[0], (first[1].date() if first[1] is not None else None)
-        stored = read_batches(spark, store).drop("batch")
-        # Day partitions prune the store; unknown times live in the NULL-day partition.
-        in_range = F.col("day").isNull()
-        if first_day is not None:
-            in_range = in_range | (F.col("day") >= F.lit(first_day))
-        tail = stored.where(in_range & (F.col("slice") >= F.lit(first_slice)))
-        context = _context_before(stored, first_slice, lookback, bucket)
-        window_input = tail.withColumn("__context", F.lit(False)).unionByName(
-            context.withColumn("__context", F.lit(True))
-        ).drop("day")
-        changed = sensors.humidity_jumps(window_input)
-        kept = changed.join(
-            window_input.where(~F.col("__context")).select("partition", "offset", "slice"), ["partition", "offset"]
+        added = stored.where(F.col("batch") == batch_id).groupBy("slice").agg(F.count("*").alias("n"), F.collect_set("day").alias("days"))
+        write_batch(added, f"{root}/slice_sizes", batch_id)
+        sizes = read_batches(spark, f"{root}/slice_sizes").groupBy("slice").agg(
+            F.sum("n").alias("n"),
+            F.max(F.col("batch") == batch_id).alias("touched"),
+            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+        )
+        write_batch(neighbourhoods(sizes, lookback).join(sizes.select("slice", "days"), "slice"), f"{root}/humidity_slices", batch_id)
+        needed = read_batches(spark, f"{root}/humidity_slices").where(F.col("batch") == batch_id).drop("batch")
+        # Day partitions prune the store; unknown times live in the null-day partition.
+        days = [row["day"] for row in needed.select(F.explode("days").alias("day")).distinct().collect()]
+        unknown = not needed.where(F.size("days") == 0).isEmpty()
+        in_range = F.col("day").isin(days) | (F.col("day").isNull() & F.lit(unknown))
+        window_input = stored.where(in_range).drop("day", "batch").join(needed.drop("days"), "slice")
+        kept = sensors.humidity_jumps(window_input).join(
+            window_input.where("affected").select("partition", "offset", "slice"), ["partition", "offset"]
         )
         write_batch(
             kept.select("partition", "offset", "timestamp", *[f"change_{r}" for r in ROOMS], "slice"),
             f"{root}/humidity_changes",
             batch_id,
         )
-        # Every recomputed slice is recorded, including those left with no rows.
-        write_batch(tail.select("slice").distinct(), f"{root}/humidity_slices", batch_id)
 
     run_available(stream, handle, checkpoint)
     return current_humidity_changes(spark, root)

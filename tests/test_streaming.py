@@ -1,17 +1,20 @@
 """Stream jobs must equal their batch counterparts, across micro-batches and restarts."""
 
+import datetime as dt
 import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorium import jobs
+from sensorium.operators.step_grid import Grid
 from sensorium.plans import metrics, pipeline, sensors
 from sensorium.plans.pipeline import sensor_flow
 from sensorium.plans.sensor_table import sensor_table_register
 from sensorium.sources.message_log import publish, read_log, stream_log
 from sensorium.sources.tables import read_table
 from sensorium.streaming import landing, metric_reports, sensor_reports
+from tests.builders import SAMPLE_SCHEMA, samples
 from tests.compare import assert_same_rows
 
 
@@ -199,3 +202,28 @@ def test_exports_join_the_readings_of_an_existing_table(spark, sf_dir):
     new = jobs.sensor_csv_publish(spark, sf_dir).select("path", "line_no").collect()
     assert_same_rows([(r.partition, r.offset) for r in report if r.path is None], old)
     assert_same_rows([(r.path, r.line_no) for r in report if r.path is not None], new)
+
+
+def test_a_late_reading_changes_only_its_neighbourhood(spark):
+    sizes = [(10, 9, False), (11, 2, False), (12, 3, True), (13, 1, False), (14, 2, False), (15, 6, False), (16, 9, False)]
+    slices = spark.createDataFrame(sizes, "slice long, n long, touched boolean")
+    found = {row.slice: row.affected for row in sensor_reports.neighbourhoods(slices, 4).collect()}
+    # The next four readings lie in slices 13 to 15; slices 10 and 11 hold the four before the new one.
+    assert found == {10: False, 11: False, 12: True, 13: True, 14: True, 15: True}
+
+
+def test_a_late_sample_recomputes_only_its_hours(spark, scratch):
+    start = dt.datetime(2024, 3, 4)
+    grid = Grid.of(start, start + dt.timedelta(hours=8))
+    rows = [row for name in "ab" for row in samples(metrics.MEMORY_GAUGE, name, [(60 * i, i) for i in range(400)], start, name)]
+    late = samples(metrics.MEMORY_GAUGE, "a", [(3 * 3600 - 30, 7.0)], start, "late")
+    assert sorted(map(tuple, metric_reports.touched_hours(spark.createDataFrame(late, SAMPLE_SCHEMA), grid).collect())) == [
+        ("a", (start - dt.datetime(1970, 1, 1)) // dt.timedelta(hours=1) + hour) for hour in (2, 3)
+    ]
+    for part in (rows, late):
+        spark.createDataFrame(part, SAMPLE_SCHEMA).coalesce(1).write.mode("append").parquet(scratch + "/src")
+        stream = _stream(spark, scratch + "/src", spark.createDataFrame([], SAMPLE_SCHEMA).schema)
+        now = metric_reports.memory_usage_stream(spark, stream, scratch + "/s", scratch + "/ck", start, start + dt.timedelta(hours=8))
+    want = metrics.memory_usage(spark.createDataFrame(rows + late, SAMPLE_SCHEMA), grid)
+    assert_same_rows(now.collect(), want.select(*now.columns).collect())
+    assert spark.read.parquet(scratch + "/s/results").where("batch = 1").select("name", "hour").distinct().count() == 2
