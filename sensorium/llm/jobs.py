@@ -8,6 +8,7 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,22 @@ from sensorium.sources.tables import read_table
 
 #: Shares of the training mix by domain.
 DOMAIN_TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
-SURROGATE_KEY = "corpus"
+#: Session setting with the secret key of surrogates for personal data.
+SURROGATE_KEY = "spark.sensorium.surrogateKey"
 
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates; without one, a new key that is forgotten after the run.
+
+    Runs that should give an entity the same surrogate need the same key.
+    """
+    return spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
+
+
 def domain() -> Column:
     """A labelled document's domain; toxic texts count as such whatever their quality."""
     return F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
@@ -83,7 +93,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with personal data replaced by surrogates."""
-    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), SURROGATE_KEY)
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), surrogate_key(spark))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,13 @@ An entity gets the same surrogate wherever it occurs, however it is spaced or ca
 that name the same person or account still do. The surrogate is derived from the entity and a
 secret key: without the key it can't be undone.
 
-* Phone and card numbers, and IPv4 addresses, keep their format. Their digits go through a
-  keyed permutation of all numbers of that length, so two numbers never share a surrogate.
+* Phone, social security and card numbers, and IPv4 addresses, keep their format. Their digits go
+  through a keyed permutation of all numbers of that length, so two numbers never share a
+  surrogate. Only numbers with a valid check digit count as cards, and their surrogates have one.
 * E-mail addresses become syllables at a reserved domain, and long hexadecimal secrets other
   digits of the same length and case.
-* A name after a title becomes one of the title's gender and of the name's script.
+* Names are found after a title or words such as "my name is". Each part of the name is then
+  replaced in the whole text, with or without the title, by one of its gender and script.
 
 Before anything is replaced, the surrogates of all entities in the corpus are compared. If two
 entities share one, or one is its own surrogate, every surrogate is drawn anew, with longer
@@ -20,7 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b, shake_256
-from itertools import count
+from itertools import count, takewhile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,11 +30,16 @@ from pyspark.sql import functions as F
 
 from sensorium.llm.storage import stored
 
-#: Titles and the gender they tell.
+#: Titles and the gender they tell, if they do.
 TITLES = {
     "Mr": "m", "Mister": "m", "Sir": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Sr": "m", "Господин": "m",
     "Mrs": "f", "Ms": "f", "Miss": "f", "Madam": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Sra": "f", "Госпожа": "f",
+    "Dr": "", "Doctor": "", "Prof": "", "Professor": "", "Доктор": "",
 }
+#: Words that introduce a name.
+INTRODUCTIONS = ("my name is", "My name is", "ich heiße", "Ich heiße", "me llamo", "Me llamo", "je m'appelle", "Je m'appelle", "меня зовут", "Меня зовут")
+#: Letters that given names of women, and surnames that have a gender, often end in.
+FEMALE_ENDINGS = "aαая"
 #: Consonants, vowels and last letters of male and female names by script.
 SCRIPTS = {
     "latin": ("bdfgklmnprstvz", "aeiou", {"m": "nrsl", "f": "a"}),
@@ -40,14 +47,24 @@ SCRIPTS = {
     "greek": ("βγδζκλμνπρστ", "αειοω", {"m": "ς", "f": "α"}),
 }
 
+PHONE = (
+    r"(?P<phone>\+(?=(?:[ .()-]*\d){8,15}(?!\d))\d{1,3}(?:[ .-]?(?:\(\d{1,5}\)|\d{2,5})){1,5}(?!\d)"
+    r"|(?<!\d)(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d))"
+)
+PHONES = re.compile(PHONE)
 NUMBERS = re.compile(
     r"(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
-    r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
-    r"|(?P<phone>(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d))"
+    r"|(?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
+    r"|(?P<card>(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d))"
+    rf"|{PHONE}"
 )
-EMAIL = re.compile(r"(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)")
-NAME = re.compile(rf"\b(?P<title>{'|'.join(TITLES)})\b\.? (?P<name>[^\W\d_]+(?:-[^\W\d_]+)*)")
+EMAIL = re.compile(r"(?P<email>(?<![\w.+%-])[\w.+%-]++@[\w-]+(?:\.[\w-]+)+)")
+WORD = r"[^\W\d_]+(?:-[^\W\d_]+)*"
+NAME = re.compile(rf"\b(?:(?P<title>{'|'.join(TITLES)})\b\.?|(?:{'|'.join(INTRODUCTIONS)})) (?P<name>{WORD}(?: {WORD}){{0,2}})")
+WORDS = re.compile(WORD)
+#: The country code at the start of an international number.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 DIGIT = re.compile(r"\d")
 
 
@@ -80,7 +97,13 @@ def script_of(name: str) -> str:
 
 def identity(kind: str, found: str) -> str:
     """What all spellings of an entity have in common."""
-    return re.sub(r"\D", "", found) if kind in ("card", "phone") else found.casefold()
+    return re.sub(r"\D", "", found) if kind in ("card", "phone", "social") else found.casefold()
+
+
+def check_digit(digits: str) -> str:
+    """The digit that makes a card number of these digits valid, by the Luhn rule."""
+    total = sum(sum(divmod(int(digit) * (2 - i % 2), 10)) for i, digit in enumerate(reversed(digits)))
+    return str(-total % 10)
 
 
 def surrogate(kind: str, found: str, key: str, draw: int = 0) -> str:
@@ -90,11 +113,12 @@ def surrogate(kind: str, found: str, key: str, draw: int = 0) -> str:
         octets = [int(part) for part in found.split(".")]
         changed = permuted(int.from_bytes(bytes(octets)), 1 << 16, 1 << 16, *secret)
         return ".".join(map(str, changed.to_bytes(4)))
-    if kind in ("card", "phone"):
-        kept = len(re.match(r"(?:\+(\d+))?", found)[1] or "") if kind == "phone" else 0
-        digits = same[kept:]
+    if kind in ("card", "phone", "social"):
+        kept = len(COUNTRY.match(same)[0]) if found.startswith("+") else 0
+        digits = same[kept:-1] if kind == "card" else same[kept:]
         changed = permuted(int(digits), 10 ** (len(digits) // 2), 10 ** (len(digits) - len(digits) // 2), *secret, len(digits))
-        new = iter(same[:kept] + str(changed).zfill(len(digits)))
+        changed = same[:kept] + str(changed).zfill(len(digits))
+        new = iter(changed + check_digit(changed) if kind == "card" else changed)
         return DIGIT.sub(lambda _: next(new), found)
     if kind == "secret":
         new = shake_256(repr((*secret, same)).encode()).hexdigest((len(found) + 1) // 2)[: len(found)]
@@ -107,20 +131,33 @@ def surrogate(kind: str, found: str, key: str, draw: int = 0) -> str:
     return new.upper() if found.isupper() and len(found) > 1 else new
 
 
+def is_card(found: str) -> bool:
+    digits = identity("card", found)
+    return check_digit(digits[:-1]) == digits[-1]
+
+
 def replace_entities(text: str, change: Callable[[str, str], str]) -> str:
     """``text`` with every entity replaced by ``change(kind, entity)``."""
+
+    def numbered(match: re.Match) -> str:
+        if match.lastgroup == "card" and not is_card(match[0]):
+            # Two phone numbers in a row can look like a card.
+            return PHONES.sub(lambda phone: change("phone", phone[0]), match[0])
+        return change(match.lastgroup, match[0])
+
     if "@" in text:
         text = EMAIL.sub(lambda m: change("email", m[0]), text)
     if DIGIT.search(text):
-        text = NUMBERS.sub(lambda m: change(m.lastgroup, m[0]), text)
-
-    def named(match: re.Match) -> str:
-        name = match["name"]
-        is_name = name[0].isupper()
-        new = change(f"name {TITLES[match['title']]}", name) if is_name else name
-        return match[0][: len(match[0]) - len(name)] + new
-
-    return NAME.sub(named, text)
+        text = NUMBERS.sub(numbered, text)
+    names: dict[str, str] = {}
+    for match in NAME.finditer(text):
+        parts = list(takewhile(lambda part: part[0].isupper(), match["name"].split(" ")))
+        for place, part in enumerate(parts, 1):
+            told = TITLES.get(match["title"], "") if place < len(parts) else ""
+            names.setdefault(part, f"name {told or ('f' if part[-1].casefold() in FEMALE_ENDINGS else 'm')}")
+    for title in names.keys() & TITLES.keys():
+        del names[title]
+    return WORDS.sub(lambda m: change(names[m[0]], m[0]) if m[0] in names else m[0], text) if names else text
 
 
 def corpus_entities(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Near-duplicates, classifiers, surrogates and mixing on small made-up corpora."""
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -153,6 +154,29 @@ def test_surrogates(spark):
     assert (rows[3].text, rows[4].text) == (None, "")
 
 
+def test_whole_names_and_unseparated_numbers():
+    # Made-up personal data.
+    text = (
+        "Mrs. Mary Smith called Dr. Jones at +12125550199, or +1 212 555 0199. Smith has 123-45-6789 and Jones card 4111-1111-1111-1111."
+        " My name is Ana Ruiz. The run took 1700000000000 ms; Mary left, smith did not."
+    )
+    new = surrogates.replace_entities(text, lambda kind, one: surrogates.surrogate(kind, one, "k"))
+    for original in ("Mary", "Smith", "Jones", "2125550199", "212 555", "123-45-6789", "4111", "Ana", "Ruiz"):
+        assert original not in new
+    words = new.replace(".", "").replace(",", "").split()
+    assert words[2] == words[13] and words[5] == words[17]
+    first, second = re.findall(r"\+[\d ]+\d", new)
+    assert first == second.replace(" ", "") != "+12125550199"
+    card = next(word for word in new.replace('. ', ' ').split() if word.count("-") == 3)
+    assert surrogates.is_card(card) and len(card) == 19
+    assert "took 1700000000000 ms" in new and new.endswith("smith did not.")
+
+
+def test_very_long_unbroken_texts_take_linear_time():
+    for text in ("a" * 1_000_000 + " @ b@", "1" * 1_000_000 + "@", "A-" * 500_000 + " x@y", "Mr " * 300_000, "1 " * 500_000):
+        assert surrogates.replace_entities(text, lambda kind, one: one) == text
+
+
 def test_number_surrogates_never_meet():
     found = {surrogates.surrogate("phone", f"{i // 1000:03d}-{i % 1000:03d}-1000", "k") for i in range(3000)}
     assert len(found) == 3000
