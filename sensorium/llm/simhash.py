@@ -12,7 +12,7 @@ links chain into classes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +26,8 @@ from sensorium.llm.storage import stored
 
 SEED = 42
 SEGMENT_BITS = 32
+#: Fingerprints in a bucket that are compared one by one.
+CROWDED = 64
 VOTES_AT_ONCE = 1 << 16
 
 
@@ -57,36 +59,61 @@ def fingerprints(documents: DataFrame, key: str = "doc_id", text: str = "text",
     return documents.select(F.col(key).alias("doc_id"), bits(F.col(text)).alias("bits"))
 
 
-def neighbour_masks(radius: int) -> list[int]:
-    """Bits to flip for every value within ``radius`` of a fingerprint, segment by segment.
+def ball(places: Iterable[int], radius: int) -> list[int]:
+    """Bits to flip, out of ``places``, to reach every value within ``radius``; the value itself first."""
+    places = list(places)
+    masks = [sum(1 << place for place in flips) for size in range(radius + 1) for flips in combinations(places, size)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
+def segment_tables(distinct_bits: DataFrame, radius: int) -> DataFrame:
+    """``bits`` and ``bucket``, a segment and a value of it, for every value in the ball around each segment's own."""
+    buckets = []
+    for segment in range(64 // SEGMENT_BITS):
+        low = segment * SEGMENT_BITS
+        for mask in ball(range(low, low + SEGMENT_BITS), radius):
+            value = F.call_function("shiftrightunsigned", F.col("bits").bitwiseXOR(F.lit(mask).cast("long")), F.lit(low))
+            value = value.bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)) + F.lit(segment << SEGMENT_BITS)
+            buckets.append(value)
+    return distinct_bits.select("bits", F.explode(F.array(*buckets)).alias("bucket"))
+
 
-    The balls of the single segments come first, then those that spread over both.
+def linked_in_crowds(crowded_bits: DataFrame, max_distance: int) -> DataFrame:
+    """Edges between fingerprints of crowded buckets, which are split by the other segments too.
+
+    Every fingerprint is filed under all values in the ball of half the distance around the whole of
+    it. Two within the distance share such a value, halfway between them. An entry holds at most as
+    many fingerprints as the ball has values, and each links to the smallest one there.
     """
-    bits = [[segment * SEGMENT_BITS + bit for bit in range(SEGMENT_BITS)] for segment in range(64 // SEGMENT_BITS)]
-    near = [flips for segment in bits for size in range(1, radius + 1) for flips in combinations(segment, size)]
-    across = [flips for size in range(2, radius + 1) for flips in combinations(sum(bits, []), size)]
-    masks = dict.fromkeys([0, *(sum(1 << bit for bit in flips) for flips in [*near, *across])])
-    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    masks = F.array(*(F.lit(mask).cast("long") for mask in ball(range(64), -(-max_distance // 2))))
+    filed = crowded_bits.select("bits", F.explode(masks).alias("mask"))
+    filed = filed.select("bits", F.col("bits").bitwiseXOR(F.col("mask")).alias("entry"))
+    return filed.select("bits", F.min("bits").over(Window.partitionBy("entry")).alias("found"))
 
 
 def linked_fingerprints(distinct_bits: DataFrame, max_distance: int = 2) -> DataFrame:
     """Edges ``a``, ``b`` whose components are those of all pairs within ``max_distance`` bits.
 
-    Every fingerprint is filed in the index under each value in the Hamming balls of its
-    segments, of half the distance. Two fingerprints within the distance share such a value,
-    halfway between them. A plain segment table would put a whole family of near copies in one
-    bucket and compare each with each; here a bucket holds at most as many fingerprints as the
-    ball has values (65 for distance 2), and each links to the smallest one in it once their
-    complete distance is verified.
+    Each segment of the fingerprints has a table of its own, by value. Of two fingerprints within the
+    distance, some segment differs in at most the distance divided by the number of segments. So each
+    fingerprint looks up the small Hamming ball around each of its segments and is compared in full with
+    what it finds. A large family of near copies crowds some buckets. Comparing each with each
+    there would take the square of its size, so whoever meets a bucket of more than ``CROWDED``
+    fingerprints is looked up by all segments together.
     """
-    if max_distance not in (0, 2, 4):
-        raise ValueError("max_distance must be 0, 2 or 4")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in neighbour_masks(max_distance // 2)))
-    filed = distinct_bits.select("bits", F.explode(masks).alias("mask"))
-    filed = filed.select("bits", F.col("bits").bitwiseXOR(F.col("mask")).alias("entry"))
-    matched = filed.withColumn("first", F.min("bits").over(Window.partitionBy("entry"))).where("first != bits")
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("first"))) <= max_distance
-    return matched.where(near).select(F.col("bits").alias("a"), F.col("first").alias("b")).distinct()
+    if max_distance % 2:
+        raise ValueError("max_distance must be even")
+    probes = segment_tables(distinct_bits, max_distance * SEGMENT_BITS // 64)
+    own = segment_tables(distinct_bits, 0)
+    sizes = own.groupBy("bucket").agg(F.count("*").alias("size"))
+    filed = own.join(sizes.where(F.col("size") <= CROWDED), "bucket").select("bucket", F.col("bits").alias("found"))
+    crowds = sizes.where(F.col("size") > CROWDED).select("bucket", F.lit(None).cast("long").alias("found"))
+    met = probes.join(filed.unionByName(crowds), "bucket").where("found IS NULL OR found < bits")
+    distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("found")))
+    met = stored(met.where(F.col("found").isNull() | (distance <= max_distance)).select("bits", "found").distinct(), "met")
+    in_crowds = linked_in_crowds(met.where("found IS NULL").select("bits"), max_distance)
+    links = met.where("found IS NOT NULL").unionByName(in_crowds.where((F.col("bits") != F.col("found")) & (distance <= max_distance)))
+    return links.select(F.col("bits").alias("a"), F.col("found").alias("b")).distinct()
 
 
 def linked_groups(found: DataFrame, first: Column, max_distance: int) -> DataFrame:

@@ -69,6 +69,23 @@ def test_links_at_every_distance(spark):
     assert all((found[i] == found[j]) == (want[i] == want[j]) for i in range(len(bits)) for j in range(i))
 
 
+@pytest.mark.parametrize(("segment_bits", "crowded", "distance"), [(32, 2, 2), (16, 64, 2), (16, 3, 4)])
+def test_families_of_near_copies(spark, monkeypatch, segment_bits, crowded, distance):
+    monkeypatch.setattr(simhash, "SEGMENT_BITS", segment_bits)
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    draw = random.Random(distance)
+    bits = set()
+    for _ in range(12):
+        base = draw.getrandbits(64)
+        bits |= {base ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, distance + 2))) for _ in range(15)}
+    bits = sorted(bits)
+    signed = [b - (1 << 64) if b >> 63 else b for b in bits]
+    links = simhash.linked_fingerprints(spark.createDataFrame([(b,) for b in signed], "bits long"), distance)
+    nodes = dict(connected_components(links).collect())
+    names = [nodes.get(b, b) for b in signed]
+    assert [names.index(name) for name in names] == plain_classes(bits, distance)
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = connected_components(edges.unionByName(spark.createDataFrame([(1000, 1001), (7, 7)], "a long, b long")))
