@@ -109,9 +109,13 @@ def count_capitals(text: Column) -> Column:
     return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), "[^\\p{Lu}]+", ""))
 
 
+def fewer_words_than(least: int) -> Rule:
+    return Rule("few_words", lambda text, word_list: F.size(word_list) < least)
+
+
 #: A document needs this much running text.
 BASE_RULES = (
-    Rule("few_words", lambda text, word_list: F.size(word_list) < 50),
+    fewer_words_than(50),
     Rule("repeated_words", lambda text, word_list: 100 * count_repeated_words(word_list) > 50 * F.size(word_list)),
 )
 #: Signs of tables, markup, shouting and boilerplate.
@@ -122,6 +126,9 @@ STYLE_RULES = (
     Rule("word_length", lambda text, word_list: ~word_chars(word_list).between(2 * F.size(word_list), 15 * F.size(word_list))),
 )
 
+#: For a corpus that keeps short texts, if there is nothing else against them.
+CORPUS_RULES = (fewer_words_than(5), *BASE_RULES[1:], *STYLE_RULES)
+
 
 def order_rules(texts: DataFrame, rules: tuple[Rule, ...], text: str = "text", sample_rows: int = 2000) -> list[Rule]:
     """The rules in the order that rejects most documents per second on a sample of about ``sample_rows``."""
@@ -158,12 +165,10 @@ def first_rejection(text: Column, word_list: Column, ordered: list[Rule]) -> Col
     return cascade.otherwise(F.lit(None).cast("string")) if ordered else F.lit(None).cast("string")
 
 
-def keep_good_documents(documents: DataFrame, text: str = "text", rules: tuple[Rule, ...] = BASE_RULES + STYLE_RULES) -> DataFrame:
+def keep_good_documents(documents: DataFrame, text: str = "text", rules: tuple[Rule, ...] = CORPUS_RULES) -> DataFrame:
     """The documents that no rule rejects, with all their columns; repeated rows stay repeated."""
     ordered = order_rules(documents, rules, text)
-    split = documents.select(F.struct("*").alias("document"), words(F.col(text)).alias("words"))
-    verdict = first_rejection(F.col("document")[text], F.col("words"), ordered)
-    return split.where(verdict.isNull()).select("document.*")
+    return documents.where(let(words(F.col(text)), lambda word_list: first_rejection(F.col(text), word_list, ordered)).isNull())
 
 
 def quality_report(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
