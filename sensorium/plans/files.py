@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from sensorium.functions import bytes_text as bt
 from sensorium.sources.files import read_whole_text
 
+#: Folders that written text files spread over.
+FOLDERS = 256
+
 
 def landed_file_inventory(files: DataFrame) -> DataFrame:
     """Per file: byte length, UTF-8 validity, line-ending style and whether it ends a line."""
@@ -47,25 +50,24 @@ def file_line_count_flow(spark: SparkSession, files: DataFrame, table_path: str)
 def write_text_files(texts: DataFrame, folder: str) -> None:
     """Write one text file per ``(path, text)`` row under ``folder``, replacing what is there.
 
-    Files are laid out as ``folder/file=<sha-256 of path>/``; a small manifest maps
-    the ids back to paths. The text writer ends every row with ``\\n``, which
+    The files spread over ``FOLDERS`` folders, however many there are. A manifest has each path with
+    the SHA-256 of its text. The text writer ends every row with ``\\n``, which
     :func:`read_text_files` removes again.
     """
-    keyed = texts.select(F.sha2(F.col("path"), 256).alias("file"), "path", "text")
-    keyed.select("file", "text").repartition("file").write.mode("overwrite").partitionBy("file").text(
-        f"{folder}/data"
-    )
-    keyed.select("file", "path").write.mode("overwrite").parquet(f"{folder}/manifest")
+    placed = texts.select("text", F.pmod(F.xxhash64("path"), F.lit(FOLDERS)).alias("folder"))
+    one_each = placed.repartition("folder").write.mode("overwrite").partitionBy("folder").option("maxRecordsPerFile", 1)
+    one_each.text(f"{folder}/data")
+    texts.select("path", F.sha2("text", 256).alias("digest")).write.mode("overwrite").parquet(f"{folder}/manifest")
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read back files written by :func:`write_text_files`, each whole, as ``(path, text)``."""
-    data = read_whole_text(spark, f"{folder}/data", schema="value string, file string")
+    data = read_whole_text(spark, f"{folder}/data", schema="value string, folder int")
     if data.isEmpty():
         return spark.createDataFrame([], "path string, text string")
-    manifest = spark.read.parquet(f"{folder}/manifest")
-    text = F.expr("substring(value, 1, length(value) - 1)")
-    return data.join(manifest, "file").select("path", text.alias("text"))
+    text = F.expr("substring(value, 1, length(value) - 1)").alias("text")
+    files = data.select(text).withColumn("digest", F.sha2("text", 256)).dropDuplicates(["digest"])
+    return files.join(spark.read.parquet(f"{folder}/manifest"), "digest").select("path", "text")
 
 
 def text_file_roundtrip(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:

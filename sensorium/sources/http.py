@@ -1,7 +1,8 @@
 """Fetching URLs from executors, with a timeout and retries, errors kept as columns.
 
-Each distinct URL is fetched once per call, in parallel across tasks; a request
-is retried on a timeout, a transport error, an HTTP status of 400 or more, or,
+Each distinct URL is fetched once per call, in parallel across tasks and with several
+requests at once in each task. A host is spared: at most ``TASKS_PER_HOST`` tasks ask it, each
+with ``requests_per_host`` requests at a time, and pauses between tries grow. A request is retried on a timeout, a transport error, an HTTP status of 400 or more, or,
 unless bodies are files to be kept as they are, a JSON body that reports an error
 status above 400 (some services answer HTTP 200 with the error in the body).
 ``fetch_urls`` calls the service each time its result is computed; ``download_urls``
@@ -13,8 +14,12 @@ scripted one in tests; the default uses ``urllib`` and also reads ``file://`` UR
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections import defaultdict, deque
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from threading import BoundedSemaphore
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +40,8 @@ FETCH_SCHEMA = T.StructType(
 
 Transport = Callable[[str, float], tuple[int | None, bytes]]
 
+TASKS_PER_HOST = 4
+REQUESTS_AT_ONCE = 16
 #: Bytes of fetched bodies that a task holds before it passes them on.
 BODY_BYTES_AT_ONCE = 16 << 20
 
@@ -65,12 +72,15 @@ def fetch_urls(
     max_attempts: int = 4,
     transport: Transport | None = None,
     check_body: bool = True,
+    requests_per_host: int = 4,
+    pause_s: float = 0.05,
 ) -> DataFrame:
     """One row per distinct URL: ``url, ok, attempts, http_status, body, error``.
 
     ``error`` is NULL on success, else the last attempt's failure: ``timeout``,
     ``transport``, ``http_status`` or ``error_status`` (error reported in the body;
-    only looked for with ``check_body``).
+    only looked for with ``check_body``). ``pause_s`` is the pause after a first failure; it
+    doubles with each further one.
     """
     send = transport or urllib_transport
 
@@ -88,6 +98,8 @@ def fetch_urls(
         status, body, error = None, None, None
         attempt = 0
         for attempt in range(1, max_attempts + 1):
+            if attempt > 1:
+                time.sleep(pause_s * 2 ** (attempt - 2))
             try:
                 status, body = send(url, timeout_s)
             except TimeoutError:
@@ -110,18 +122,39 @@ def fetch_urls(
         def frame(rows):
             return pd.DataFrame(rows, columns=FETCH_SCHEMA.names).astype({"http_status": "Int32"})
 
-        for batch in batches:
-            rows, held = [], 0
-            for url in batch["url"]:
-                rows.append(fetch_one(url))
-                held += len(rows[-1][4] or b"")
-                if held >= BODY_BYTES_AT_ONCE:
-                    yield frame(rows)
-                    rows, held = [], 0
-            yield frame(rows)
+        free = defaultdict(lambda: BoundedSemaphore(requests_per_host))
+
+        def fetch(url, turn):
+            with turn:
+                return fetch_one(url)
+
+        def answers(batch, pool):
+            """Results in the order of the URLs; no more are under way or waiting than the pool has threads."""
+            under_way = deque()
+            for url, host in zip(batch["url"], batch["host"]):
+                if len(under_way) == REQUESTS_AT_ONCE:
+                    yield under_way.popleft().result()
+                under_way.append(pool.submit(fetch, url, free[host]))
+            while under_way:
+                yield under_way.popleft().result()
+
+        with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+            for batch in batches:
+                rows, held = [], 0
+                for row in answers(batch, pool):
+                    rows.append(row)
+                    held += len(row[4] or b"")
+                    if held >= BODY_BYTES_AT_ONCE:
+                        yield frame(rows)
+                        rows, held = [], 0
+                yield frame(rows)
 
     urls = df.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
-    return urls.mapInPandas(fetch_partition, FETCH_SCHEMA)
+    host = F.coalesce(F.lower(F.regexp_extract("url", "^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
+    share = F.pmod(F.xxhash64("url"), F.lit(TASKS_PER_HOST))
+    # Hosts' URLs alternate in a task, so that one host's limit does not hold up the others.
+    spread = urls.withColumn("host", host).repartition("host", share).sortWithinPartitions(F.xxhash64("url"))
+    return spread.mapInPandas(fetch_partition, FETCH_SCHEMA)
 
 
 def download_urls(

@@ -4,8 +4,7 @@ Lines are split on ``\\n`` only, so CRLF files keep their trailing ``\\r`` and a
 ``\\r`` stays inside its line. Line numbers come from each file split's position
 in its file: per split, the number of lines is counted, running totals per file
 give each split's first line number, and rows are numbered inside their split.
-Only the small per-split table is combined and broadcast, so a very large file
-is numbered by many tasks.
+Only one row per split is combined, so a very large file is numbered by many tasks.
 """
 
 from __future__ import annotations
@@ -29,14 +28,13 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     splits = raw.groupBy("path", "__block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__seq").alias("__first_seq")
     )
-    # One row per file split: small and bounded by the number of splits.
     starts = splits.select(
         "path",
         "__block",
         "__first_seq",
         (F.sum("__n").over(Window.partitionBy("path").orderBy("__block")) - F.col("__n")).alias("__before"),
     )
-    return raw.join(F.broadcast(starts), ["path", "__block"]).select(
+    return raw.join(starts, ["path", "__block"]).select(
         "path",
         (F.col("__before") + (F.col("__seq") - F.col("__first_seq")) + 1).cast("long").alias("line_no"),
         "line",

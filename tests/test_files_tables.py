@@ -1,4 +1,5 @@
 import collections
+import os
 
 import duckdb
 import pytest
@@ -141,3 +142,13 @@ def test_users_table_keeps_odd_values(spark, scratch):
     users = spark.createDataFrame([(1, i, v, v) for i, v in enumerate(values)], "batch_id long, id long, nombre string, email string")
     tables.user_table_flow(spark, users, database=db, database_location=scratch + "/db")
     assert {r.id: (r.nombre, r.email) for r in spark.table(f"{db}.usuarios").collect()} == {i: (v, v) for i, v in enumerate(values)}
+
+
+def test_many_text_files_share_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "FOLDERS", 5)
+    texts = [(f"notes/{i % 60}/{i}.txt", "" if i % 7 == 0 else f"line {i % 90}\n\n") for i in range(300)]
+    files.write_text_files(spark.createDataFrame(texts, "path string, text string"), scratch + "/texts")
+    folders = [name for name in os.listdir(scratch + "/texts/data") if name.startswith("folder=")]
+    written = [name for folder in folders for name in os.listdir(f"{scratch}/texts/data/{folder}") if name.endswith(".txt")]
+    assert (len(folders), len(written)) == (5, 300)
+    assert sorted(map(tuple, files.read_text_files(spark, scratch + "/texts").collect())) == sorted(texts)

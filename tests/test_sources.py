@@ -60,6 +60,26 @@ def test_fetch_retries_and_records_errors(spark):
     assert (out["u4"].ok, out["u4"].attempts) == (True, 2)
 
 
+def test_requests_overlap_within_the_limit_of_a_host(spark):
+    def slow(url, timeout):
+        import time
+
+        start = time.time()
+        time.sleep(0.2)
+        return 200, f"{start} {time.time()}".encode()
+
+    urls = spark.createDataFrame([(f"http://{host}/{i}",) for host in ("a", "b") for i in range(40)], "url string")
+    rows = fetch_urls(urls, transport=slow, check_body=False, requests_per_host=2).collect()
+    spans = {row.url: tuple(map(float, bytes(row.body).decode().split())) for row in rows}
+    assert len(spans) == 80
+
+    def at_once(chosen):
+        return max(sum(start <= at < end for start, end in chosen) for at, _ in chosen)
+
+    for host in "ab":
+        assert 2 <= at_once([span for url, span in spans.items() if url.startswith(f"http://{host}/")]) <= 8
+
+
 def test_fetch_reads_file_urls(spark, scratch):
     with open(f"{scratch}/doc.json", "wb") as fh:
         fh.write(b'{"message": "hola"}')
