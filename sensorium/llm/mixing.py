@@ -13,6 +13,7 @@ documents or tokens there is nothing to balance, and every rate is 1.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +25,8 @@ from sensorium.llm.quality_rules import let, words
 from sensorium.llm.sampling import bounded_sample
 from sensorium.llm.storage import stored
 
+log = logging.getLogger(__name__)
+
 STEPS = 25
 #: Part of its goal by which a domain's tokens may miss it.
 CLOSE_ENOUGH = 1e-3
@@ -138,6 +141,8 @@ def fit_steps(documents: DataFrame, model: DomainModel, targets: dict[str, float
             break
         ridge = np.diag(1e-6 * np.diag(overlap) + 1e-9) if ridge is None else ridge
         move = np.linalg.solve(overlap + ridge, missed)
+    else:
+        log.warning("after %d passes the domains miss their tokens by %s", STEPS, dict(zip(model.domains, missed.tolist(), strict=True)))
     return steps.tolist()
 
 

@@ -51,7 +51,8 @@ def learn_quality(
     """Fit on about ``max_documents`` labelled documents at most; only a share if there is one class."""
     known = labels.select(F.col(key).alias("doc_id"), F.col(label).cast("double").alias("label")).dropna().dropDuplicates(["doc_id"])
     sample = F.broadcast(bounded_sample(known, max_documents))
-    train = stored(_measured(documents.join(sample.withColumnRenamed("doc_id", key), key), text, F.col("label")), "labelled_measures")
+    texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).join(sample, "doc_id")
+    train = stored(_measured(texts, "text", F.col("label")), "labelled_measures")
     share, classes = train.agg(F.mean("label"), F.count_distinct("label")).first()
     if classes < 2:
         return 0.5 if share is None else float(share)
@@ -61,7 +62,7 @@ def learn_quality(
 def shrunk_means(groups: DataFrame, by: list[str], prior: Column) -> DataFrame:
     """``groups`` (sum ``total`` of ``n`` values between 0 and 1) with ``mean`` shrunk towards ``prior``.
 
-    The prior counts as many documents as fit the spread of the groups' means.
+    ``weight`` is the number of documents that the mean stands for. The prior counts as many documents as fit the spread of the groups' means.
     """
     mean, spread = F.col("total") / F.col("n"), prior * (1 - prior)
     # Chance alone spreads the mean of n documents by spread / n.
@@ -69,7 +70,8 @@ def shrunk_means(groups: DataFrame, by: list[str], prior: Column) -> DataFrame:
     seen, chance, scale = (value or 0.0 for value in sums)
     between = max((seen - chance) / scale, 1e-4) if scale else 1e-4
     strength = F.lit(min(1 / between, 1e4))
-    return groups.withColumn("mean", (F.col("total") + strength * prior) / (F.col("n") + strength)).select(*by, "mean")
+    weight = (F.col("n") + strength).alias("weight")
+    return groups.select(*by, ((F.col("total") + strength * prior) / weight).alias("mean"), weight)
 
 
 def score_quality(
@@ -83,7 +85,8 @@ def score_quality(
 ) -> DataFrame:
     """``doc_id``, ``evidence``, ``site`` (the path's shrunk mean), ``score`` and ``kept`` of every document.
 
-    The score moves the evidence's log odds by how far the site's are from the corpus's.
+    The score moves the evidence's log odds by how far the site's are from the corpus's. A document's
+    own evidence has no part in its site's mean.
     """
     measured = _measured(documents, text, F.col(key).alias("doc_id"), F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
     if isinstance(model, float):
@@ -95,13 +98,15 @@ def score_quality(
     total, n = paths.agg(F.sum("total"), F.sum("n")).first()
     overall = F.lit(min(max(total / n, 1e-6), 1 - 1e-6) if n else 0.5)
     hosts = paths.groupBy("host").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-    hosts = shrunk_means(hosts, ["host"], overall).withColumnRenamed("mean", "host_mean")
+    hosts = shrunk_means(hosts, ["host"], overall).select("host", F.col("mean").alias("host_mean"))
     sites = stored(shrunk_means(paths.join(hosts, "host"), ["host", "path"], F.col("host_mean")), "sites")
 
     def log_odds(share: Column) -> Column:
         share = F.greatest(F.least(share, F.lit(1 - 1e-9)), F.lit(1e-9))
         return F.log(share / (1 - share))
 
-    score = 1 / (1 + F.exp(-(log_odds(F.col("evidence")) + log_odds(F.col("mean")) - log_odds(overall))))
-    scored = judged.join(sites, ["host", "path"]).select("doc_id", "evidence", F.col("mean").alias("site"), score.alias("score"))
+    others = (F.col("mean") * F.col("weight") - F.col("evidence")) / (F.col("weight") - 1)
+    placed = judged.join(sites, ["host", "path"]).withColumn("site", others)
+    score = 1 / (1 + F.exp(-(log_odds(F.col("evidence")) + log_odds(F.col("site")) - log_odds(overall))))
+    scored = placed.select("doc_id", "evidence", "site", score.alias("score"))
     return scored.withColumn("kept", F.col("score") >= threshold)

@@ -135,7 +135,7 @@ def test_toxicity_of_held_out_texts(spark, corpus):
 
 
 def test_quality_scores(spark, corpus):
-    model = quality_classifier.learn_quality(corpus.where("doc_id % 2 = 0"), corpus.select("doc_id", "quality"))
+    model = quality_classifier.learn_quality(corpus.where("doc_id % 2 = 0").withColumn("label", F.lit("x")), corpus.select("doc_id", "quality"))
     scored = quality_classifier.score_quality(corpus, model, F.col("source"), F.col("lang")).join(corpus, "doc_id")
     assert scored.count() == 600
     assert scored.where(F.col("kept") != (F.col("quality") == 1)).count() <= 6
