@@ -16,8 +16,7 @@ too short for the smallest scale are read off directly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -134,17 +133,15 @@ def find_runs(texts: list[np.ndarray]) -> list[np.ndarray]:
     return found
 
 
-def _groups(texts: list[list[bytes]]) -> Iterator[list[list[bytes]]]:
-    """Consecutive texts of together about ``WORDS_AT_ONCE`` words, at least one text each."""
-    before = accumulate((len(words) for words in texts), initial=0)
-    group: list[list[bytes]] = []
-    place = 0
-    for words, start in zip(texts, before, strict=False):
-        if group and start // WORDS_AT_ONCE != place:
+def _groups(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
+    """The words of consecutive texts, together about ``WORDS_AT_ONCE`` or those of one long text."""
+    group, size = [], 0
+    for text in texts:
+        group.append((text or "").encode().split())
+        size += len(group[-1])
+        if size >= WORDS_AT_ONCE:
             yield group
-            group = []
-        place = start // WORDS_AT_ONCE
-        group.append(words)
+            group, size = [], 0
     if group:
         yield group
 
@@ -174,9 +171,8 @@ def collapse_runs(documents: DataFrame, key: str = "doc_id", text: str = "text",
     @F.pandas_udf("start array<long>, length array<long>, period array<long>, collapsed string")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [(one or "").encode().split() for one in batch]
-            rows = [row for group in _groups(words) for row in repeated(group)]
-            yield pd.DataFrame(rows, columns=["start", "length", "period", "collapsed"])
+            for group in _groups(batch):
+                yield pd.DataFrame(repeated(group), columns=["start", "length", "period", "collapsed"])
 
     # Spark copies deterministic functions into every later expression that uses their result.
     search = found.asNondeterministic()
