@@ -307,6 +307,18 @@ def counter_reset_events(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.counter_reset_events(_samples(spark, folder))
 
 
+def container_run_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """What each container used while it ran."""
+    return metrics.container_run_costs(_samples(spark, folder))
+
+
+def container_samples_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples condensed to one record per series and five minutes, written to a table that is kept."""
+    table = f"{run_folder(spark, 'container_samples_rollup')}/rollup"
+    metrics.samples_rollup(_samples(spark, folder)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def duplicate_samples(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.duplicate_samples(_samples(spark, folder))
 

@@ -230,6 +230,48 @@ def counter_reset_events(samples: DataFrame, metric: str = CPU_COUNTER) -> DataF
     )
 
 
+def counted() -> Column:
+    """What a counter added since the series' sample before; a lower value means that it started anew from 0."""
+    restarted = F.col("value") < F.col(PREV_VALUE)
+    return F.when(F.col(PREV_VALUE).isNull(), 0.0).when(restarted, F.col("value")).otherwise(F.col("value") - F.col(PREV_VALUE))
+
+
+def container_run_costs(samples: DataFrame, longest_wait: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """CPU seconds, memory over time and peak memory of each named container while it ran.
+
+    A memory value counts until its series' next sample, ``longest_wait`` at most; the last one adds nothing.
+    """
+    used = samples.where(F.col("metric").isin(CPU_COUNTER, MEMORY_GAUGE) & (F.col("name") != "") & ~F.isnan("value"))
+    s = series_neighbours(used, SERIES)
+    wait = F.least(F.col(NEXT_TS) - F.col("__ts_us"), F.lit(duration_micros(longest_wait)))
+    hours = F.when(F.col(NEXT_TS).isNull(), 0.0).otherwise(wait / F.lit(3.6e9))
+    is_cpu, is_memory = F.col("metric") == CPU_COUNTER, F.col("metric") == MEMORY_GAUGE
+    return s.groupBy("name", "id", "instance").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum(F.when(is_cpu, counted())).alias("cpu_seconds"),
+        F.sum(F.when(is_memory, F.col("value") * hours)).alias("memory_byte_hours"),
+        F.max(F.when(is_memory, F.col("value"))).alias("peak_bytes"),
+    )
+
+
+def samples_rollup(samples: DataFrame, window: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """One record per series and clock window, for long keeping.
+
+    A counter's ``increase`` starts from the series' value before the window, so the increases of all
+    windows add up to what it counted, restarts included. It is null for gauges.
+    """
+    s = series_neighbours(samples.where(~F.isnan("value")), SERIES)
+    return s.groupBy(*SERIES, truncate(F.col("ts"), duration_micros(window)).alias("window_start")).agg(
+        F.count("*").alias("samples"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("avg_value"),
+        F.max_by("value", "ts").alias("last_value"),
+        F.sum(F.when(F.col("metric") == CPU_COUNTER, counted())).alias("increase"),
+    )
+
+
 def scrape_gaps(samples: DataFrame, max_gap: dt.timedelta | float = dt.timedelta(seconds=60)) -> DataFrame:
     """Consecutive sample times of a series more than ``max_gap`` apart."""
     s = series_neighbours(samples.where(~F.isnan("value")), SERIES)

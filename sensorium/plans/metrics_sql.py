@@ -147,3 +147,26 @@ FROM o WHERE date_diff('microsecond', gap_start, ts) > 60000000"""
 
 METRIC_SAMPLES_LANDING = """SELECT metric, name, id, image, instance, job, cpu, ts, value, CAST(ts AS DATE) AS day
 FROM container_samples"""
+
+_NEIGHBOURS = f"""WITH s AS (
+  SELECT {_SERIES}, ts, min(value) AS value FROM container_samples WHERE NOT {_NAN} GROUP BY ALL
+),
+o AS (
+  SELECT *, lead(ts) OVER w AS next_ts, lag(value) OVER w AS previous,
+    CASE WHEN previous IS NULL THEN 0 WHEN value < previous THEN value ELSE value - previous END AS counted
+  FROM s WINDOW w AS (PARTITION BY {_SERIES} ORDER BY ts)
+)"""
+
+CONTAINER_RUN_COSTS = f"""{_NEIGHBOURS}
+SELECT name, id, instance, min(ts) AS first_ts, max(ts) AS last_ts,
+  sum(counted) FILTER (WHERE metric = 'container_cpu_usage_seconds_total') AS cpu_seconds,
+  sum(CASE WHEN next_ts IS NULL THEN 0 ELSE value * least(date_diff('microsecond', ts, next_ts), 300000000) / 3.6e9 END)
+    FILTER (WHERE metric = 'container_memory_rss') AS memory_byte_hours,
+  max(value) FILTER (WHERE metric = 'container_memory_rss') AS peak_bytes
+FROM o WHERE metric IN ('container_cpu_usage_seconds_total', 'container_memory_rss') AND name <> '' GROUP BY ALL"""
+
+CONTAINER_SAMPLES_ROLLUP = f"""{_NEIGHBOURS}
+SELECT {_SERIES}, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*) AS samples, min(value) AS min_value,
+  max(value) AS max_value, avg(value) AS avg_value, arg_max(value, ts) AS last_value,
+  sum(counted) FILTER (WHERE metric = 'container_cpu_usage_seconds_total') AS increase
+FROM o GROUP BY ALL"""

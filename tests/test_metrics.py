@@ -243,3 +243,9 @@ def test_small_chunks_give_the_same_rates(spark, sf_dir):
     coarse = counter_rate(s, grid, chunk=dt.timedelta(days=1)).collect()
     fine = counter_rate(s, grid, chunk=dt.timedelta(minutes=5)).collect()
     assert_same_rows(fine, coarse, digits=9)
+
+
+def test_run_costs_and_rollup_match_their_sql(spark, sf_dir):
+    table = read_table(spark, sf_dir, "container_samples")
+    assert_same_rows(metrics.container_run_costs(table).collect(), duckdb_rows(sf_dir, metrics_sql.CONTAINER_RUN_COSTS), digits=2)
+    assert_same_rows(metrics.samples_rollup(table).collect(), duckdb_rows(sf_dir, metrics_sql.CONTAINER_SAMPLES_ROLLUP), digits=5)
