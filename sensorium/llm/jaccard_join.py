@@ -13,14 +13,16 @@ Documents that share an entry become candidates if their sizes allow enough shar
 (length filter), also with the entry's place in both orders (positional filter), and if the
 shingles of both spread alike over ranges of hashes (suffix filter). Candidates are then compared
 in full, each pair once. A crowded entry would pair each document with each. So each entry first links
-its documents to the one that has it earliest, usually the text the others were copied from, and
-only pairs that still lie in different components are compared after that.
+its documents to its head, the one that has it earliest, usually the text the others were copied
+from. Pairs that still lie in different components are found by what tells them from the head: the same
+prefix filter on these differences leaves few pairs, however large a family of near copies is.
 
 Shingles, and sets of equal documents, are told apart by hashes of 54 bits or more.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -205,29 +207,86 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where((100 + percent) * shared >= percent * F.col("both")).select("a", "b")
 
 
-def first_candidates(index: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each entry's earliest set with the others there."""
-    entry = F.struct("place", "node", "size")
-    earliest = index.groupBy("shingle").agg(F.min(entry).alias("first"), F.count("*").alias("sets")).where("sets > 1")
-    pairs = index.join(earliest, "shingle").where(F.col("node") != F.col("first.node"))
-    pairs = pairs.where(_can_link(F.col("first"), entry, percent))
-    return pairs.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
-
-
-def other_candidates(index: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share an entry but lie in different components."""
-    placed = index.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = placed.select("shingle", "component").distinct()
-    mixed = groups.groupBy("shingle").count().where("count > 1").select("shingle")
-    placed = stored(placed.join(mixed, "shingle"), "mixed_entries")
-    groups = placed.select("shingle", "component").distinct()
-    across = groups.join(groups.withColumnRenamed("component", "other"), "shingle").where("component < other")
+def heads(index: DataFrame, percent: int) -> DataFrame:
+    """``head``, ``node`` and ``can_link``: every set beside those of about its size that have its entries earliest.
+
+    Sets that link lie in the same band of sizes or in neighbouring ones, and each set counts for its own
+    and the next. So an excerpt doesn't become the head of much longer texts.
+    """
     entry = F.struct("place", "node", "size")
-    left = placed.select("shingle", "component", entry.alias("left"))
-    right = placed.select("shingle", F.col("component").alias("other"), entry.alias("right"))
-    pairs = across.join(left, ["shingle", "component"]).join(right, ["shingle", "other"])
-    pairs = pairs.where(_can_link(F.col("left"), F.col("right"), percent))
-    return pairs.select(F.col("left.node").alias("a"), F.col("right.node").alias("b")).distinct()
+    band = F.floor(F.log("size") / math.log(101 / percent))
+    index = index.withColumn("band", F.explode(F.array(band, band + 1)))
+    earliest = index.groupBy("shingle", "band").agg(F.min(entry).alias("first"), F.count("*").alias("sets")).where("sets > 1")
+    pairs = index.join(earliest, ["shingle", "band"]).where(F.col("node") != F.col("first.node"))
+    can_link = F.max(_can_link(F.col("first"), entry, percent)).alias("can_link")
+    return pairs.groupBy(F.col("first.node").alias("head"), "node").agg(can_link)
+
+
+def differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What tells the ``members`` (``head``, ``node``, ``component``, ``far``) from their heads, one row each.
+
+    First come the shingles that only the member has, rarest first, then those that it lacks, most
+    common first, as few others lack these. Shingles that only the head has are lacked by all members;
+    one row, numbered -1, stands for them. ``place`` counts the differences before, ``left`` the others.
+    ``seeks`` and ``sought`` tell if a set outside the head's component, or any, can find a partner there.
+    """
+    for end in ("node", "head"):
+        members = members.join(sets.select(F.col("node").alias(end), F.struct("size", "shingles").alias(f"{end}_set")), end)
+    added = F.array_except("node_set.shingles", "head_set.shingles")
+    lacked = F.reverse(F.array_except("head_set.shingles", "node_set.shingles"))
+    only_head = F.col("head_set.size") - F.size("head_set.shingles")
+    alone = F.col("node_set.size") - F.size("node_set.shingles")
+    rest = F.when(only_head > 0, F.array(F.lit(-1).cast("long"))).otherwise(F.array().cast("array<long>"))
+    found = members.select(
+        "head", "node", "component", "far", F.col("node_set.size").alias("size"), F.col("head_set.size").alias("head_size"),
+        alone.alias("alone"), only_head.alias("only_head"), F.concat(added, lacked, rest).alias("all"),
+    )
+    total = F.col("alone") + F.size("all") + F.greatest(F.lit(0), F.col("only_head") - 1)
+    found = found.withColumn("total", total).select("*", F.posexplode("all").alias("after", "shingle"))
+    place = F.col("after") + F.col("alone")
+    seeks = F.col("far") & (percent * place <= (100 - percent) * F.col("size"))
+    sought = (100 + percent) * (2 * place - F.col("total")) < (100 - percent) * (F.col("size") - F.col("head_size"))
+    found = found.select(
+        "head", "shingle", "component", "node", "size", place.alias("place"), (F.col("total") - place).alias("left"),
+        seeks.alias("seeks"), sought.alias("sought"),
+    )
+    return found.where("seeks OR sought")
+
+
+def other_candidates(heads: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share an entry but lie in different components.
+
+    Both have been compared with the entry's head, and at most one of them is in its component. The
+    two differ from each other where only one of them differs from the head. So if they link, they
+    share one of their first differences from it. Near copies of one text have few of these in common,
+    however many copies there are.
+    """
+    members = heads.select("head", "node")
+    for end in ("head", "node"):
+        own = components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+        members = members.join(own, end, "left").withColumn(f"{end}_component", F.coalesce(f"{end}_component", end))
+    far = F.col("node_component") != F.col("head_component")
+    members = stored(members.select("head", "node", F.col("node_component").alias("component"), far.alias("far")), "members")
+    members = members.join(members.where("far").select("head").distinct(), "head", "left_semi")
+    found = stored(differences(members, sets, percent), "differences")
+
+    def fits(least: Column, size: Column) -> Column:
+        return (100 + percent) * least <= (100 - percent) * size
+
+    # Whole components first: most shingles have no two that fit.
+    key = ["head", "shingle"]
+    bounds = [F.min("place").alias("place"), F.min("left").alias("low"), F.max("left").alias("high"), F.max("size").alias("size")]
+    seeking = found.where("seeks").groupBy(*key, "component").agg(F.struct(*bounds).alias("a"))
+    sought = found.where("sought").groupBy(*key, F.col("component").alias("other")).agg(F.struct(*bounds).alias("b"))
+    apart = F.greatest(F.lit(0), F.col("a.low") - F.col("b.high"), F.col("b.low") - F.col("a.high"))
+    across = seeking.join(sought, key).where("component != other")
+    across = across.where(fits(F.col("a.place") + F.col("b.place") + apart, F.col("a.size") + F.col("b.size")))
+    one = F.struct("node", "place", "left", "size")
+    pairs = across.select(*key, "component", "other").join(found.where("seeks").select(*key, "component", one.alias("a")), [*key, "component"])
+    pairs = pairs.join(found.where("sought").select(*key, F.col("component").alias("other"), one.alias("b")), [*key, "other"])
+    least = F.col("a.place") + F.col("b.place") + F.abs(F.col("a.left") - F.col("b.left"))
+    pairs = pairs.where(fits(least, F.col("a.size") + F.col("b.size")))
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def similar_document_classes(
@@ -244,8 +303,10 @@ def similar_document_classes(
     parts = -(-shingles // SHINGLES_AT_ONCE) or 1
     sets = stored(shared_shingles(documents, text, width, parts, percent).dropDuplicates(["node"]), "shared_sets")
     index = stored(prefix_index(sets, percent), "prefix_index")
-    links = stored(linked(first_candidates(index, percent), sets, percent), "links")
-    rest = other_candidates(index, connected_components(links), percent)
+    beside = stored(heads(index, percent), "heads")
+    first = beside.where("can_link").select(F.col("head").alias("a"), F.col("node").alias("b"))
+    links = stored(linked(first, sets, percent), "links")
+    rest = other_candidates(beside, connected_components(links), sets, percent)
     links = links.unionByName(stored(linked(rest, sets, percent), "links"))
     components = connected_components(links)
     placed = found.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

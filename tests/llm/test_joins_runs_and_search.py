@@ -56,6 +56,35 @@ def test_similar_document_classes(spark, monkeypatch, width, percent):
     assert [row.component_id for row in found] == plain_classes(sets, percent)
 
 
+def test_large_families_of_copies_leave_few_candidates(spark, monkeypatch):
+    """Copies with one to four changed words each, some only linked through others, and excerpts of their source."""
+    draw, compared = random.Random(5), []
+    source = [f"s{i}" for i in range(120)]
+    texts = [" ".join(source)]
+    for i in range(240):
+        words = list(source)
+        for k in range(draw.randint(1, 4)):
+            words[draw.randrange(120)] = f"new{i}_{k}"
+        texts.append(" ".join(words))
+    for _ in range(60):
+        start = draw.randrange(90)
+        texts.append(" ".join(source[start : start + draw.randint(20, 110)]))
+    for i in range(30):  # a second family, apart from the first one's source
+        texts.append(" ".join(source[:60] + [f"t{k}" for k in range(60)] + [f"end{i}"] * draw.randint(0, 2)))
+
+    linked = jaccard_join.linked
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return linked(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "linked", counted)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(jaccard_join.similar_document_classes(documents).collect())
+    assert [row.component_id for row in found] == plain_classes(plain_sets(texts, 4), 85)
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_similar_documents_without_keys_or_rows(spark):
     rows = [(None, "a b c d e"), (7, "A b c d e"), (7, "A b c d e"), (None, "other words"), (None, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
