@@ -91,6 +91,15 @@ def linked_in_crowds(crowded_bits: DataFrame, max_distance: int) -> DataFrame:
     return filed.select("bits", F.min("bits").over(Window.partitionBy("entry")).alias("found"))
 
 
+def looked_up(probes: DataFrame, filed: DataFrame) -> DataFrame:
+    """What each probe finds in its bucket, without a broadcast.
+
+    Spark sizes the probes as if each fingerprint had one, so it would take dozens of rows for
+    each to be few enough for the driver to gather.
+    """
+    return probes.hint("merge").join(filed, "bucket")
+
+
 def linked_fingerprints(distinct_bits: DataFrame, max_distance: int = 2) -> DataFrame:
     """Edges ``a``, ``b`` whose components are those of all pairs within ``max_distance`` bits.
 
@@ -108,7 +117,7 @@ def linked_fingerprints(distinct_bits: DataFrame, max_distance: int = 2) -> Data
     sizes = own.groupBy("bucket").agg(F.count("*").alias("size"))
     filed = own.join(sizes.where(F.col("size") <= CROWDED), "bucket").select("bucket", F.col("bits").alias("found"))
     crowds = sizes.where(F.col("size") > CROWDED).select("bucket", F.lit(None).cast("long").alias("found"))
-    met = probes.join(filed.unionByName(crowds), "bucket").where("found IS NULL OR found < bits")
+    met = looked_up(probes, filed.unionByName(crowds)).where("found IS NULL OR found < bits")
     distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("found")))
     met = stored(met.where(F.col("found").isNull() | (distance <= max_distance)).select("bits", "found").distinct(), "met")
     in_crowds = linked_in_crowds(met.where("found IS NULL").select("bits"), max_distance)

@@ -33,6 +33,16 @@ def plain_classes(bits, distance=2):
     return [root(i) for i in range(len(bits))]
 
 
+def test_look_up_leaves_the_probes_on_the_executors(spark, capsys):
+    bits = spark.range(100).select(F.col("id").alias("bits"))
+    filed = simhash.segment_tables(bits, 0).withColumnRenamed("bits", "found")
+    met = simhash.looked_up(simhash.segment_tables(bits, 1), filed)
+    met.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert met.where("bits = found").count() >= 200
+
+
 def test_near_duplicate_classes(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices("alpha beta gamma delta epsilon zeta eta theta".split(), k=120)) for _ in range(20)]
