@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage reads what the one before it wrote. The first four return documents with
-unchanged columns; the last one returns where each document lies in the training sequences.
+unchanged columns; the last one returns the training sequences and which documents lie in each.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    """Training sequences of at most 2048 tokens."""
+    return packing.training_sequences(packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [

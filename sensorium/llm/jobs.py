@@ -66,8 +66,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """Where each document lies in training sequences of 2048 tokens, with the CRC-32 of its ids to check them by."""
+    pieces = packing.tokenized_pieces(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def text_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorium.llm.storage import stored
+
 KNOWN_WORDS = 1_000_000
 #: Marks that often end a word and never share a token with a letter or digit.
 END_MARKS = b".,;:!?#$&*"
@@ -139,12 +141,33 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
             placed = [packer.place(size) for size in batch["length"]]
             yield batch.assign(sequence_id=[base + s for s, _ in placed], offset=[at for _, at in placed])
 
-    dealt = pieces.repartition("doc_id", "piece").sortWithinPartitions(F.desc("length"), "doc_id", "piece", "start")
+    dealt = pieces.repartition("doc_id", "piece").sortWithinPartitions(F.desc("length"), "doc_id", "piece", "start", *pieces.columns)
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
     return dealt.mapInPandas(place, f"{fields}, sequence_id long, offset long")
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", length: int = 2048) -> DataFrame:
-    """Where each piece of each document lies, with the CRC-32 of its ids to check them by."""
-    pieces = tokenized_pieces(documents, tokenizer_path, key, text, length)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), length)
+    """Each piece of each document with its ``ids``, their CRC-32 and its place in a sequence.
+
+    Only the lengths go through the packing. The ids wait in a table and join their places afterwards.
+    """
+    tokenized = tokenized_pieces(documents, tokenizer_path, key, text, length)
+    pieces = stored(tokenized.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "row"), length)
+    return places.join(pieces.select("row", "ids"), "row").drop("row")
+
+
+def training_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of ``pack_documents``, ready to train on.
+
+    ``ids`` are the sequence's token ids (32-bit, little-endian), ``length`` is their number, and ``pieces``
+    tells which part of which document lies at each ``offset``.
+    """
+    piece = F.struct("offset", "length", "doc_id", "piece", "start", "ids")
+    whole = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return whole.select(
+        "sequence_id",
+        "length",
+        F.aggregate("pieces", F.lit(b""), lambda before, one: F.concat(before, one["ids"])).alias("ids"),
+        F.transform("pieces", lambda one: one.dropFields("ids")).alias("pieces"),
+    )

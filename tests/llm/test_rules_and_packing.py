@@ -103,6 +103,23 @@ def test_packing_loses_no_token(documents):
     assert packing.pack_documents(documents.limit(0), path).count() == 0
 
 
+def test_training_sequences_hold_the_ids_of_every_document(documents):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(documents.unionByName(documents), path, length=64)
+    found = {doc_id: [] for doc_id in range(len(TEXTS))}
+    for row in packing.training_sequences(packed).collect():
+        assert len(row.ids) == 4 * row.length <= 4 * 64
+        assert row.length == sum(piece.length for piece in row.pieces)
+        for piece in row.pieces:
+            found[piece.doc_id].append((piece.start, np.frombuffer(row.ids, "<u4")[piece.offset :][: piece.length].tolist()))
+    tokenizer = Tokenizer.from_file(path)
+    for doc_id, text in enumerate(TEXTS):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert sorted(found[doc_id]) == sorted(2 * [(start, ids[start : start + 64]) for start in range(0, len(ids), 64)])
+
+
 def test_words_and_their_end_marks_give_the_ids_of_the_whole_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing.WordTokenizer(path)
