@@ -2,7 +2,8 @@
 
 Each distinct URL is fetched once per call, in parallel across tasks and with several
 requests at once in each task. A host is spared: at most ``TASKS_PER_HOST`` tasks ask it, each
-with ``requests_per_host`` requests at a time, and pauses between tries grow. A request is retried on a timeout, a transport error, an HTTP status of 400 or more, or,
+with ``requests_per_host`` requests at a time, and pauses between tries grow. URLs without
+a host, such as those of files, spread over all tasks. A request is retried on a timeout, a transport error, an HTTP status of 400 or more, or,
 unless bodies are files to be kept as they are, a JSON body that reports an error
 status above 400 (some services answer HTTP 200 with the error in the body).
 ``fetch_urls`` calls the service each time its result is computed; ``download_urls``
@@ -123,6 +124,7 @@ def fetch_urls(
             return pd.DataFrame(rows, columns=FETCH_SCHEMA.names).astype({"http_status": "Int32"})
 
         free = defaultdict(lambda: BoundedSemaphore(requests_per_host))
+        free[""] = BoundedSemaphore(REQUESTS_AT_ONCE)
 
         def fetch(url, turn):
             with turn:
@@ -151,9 +153,11 @@ def fetch_urls(
 
     urls = df.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[^:/?#]+://([^/?#]*)", 1)), F.lit(""))
-    share = F.pmod(F.xxhash64("url"), F.lit(TASKS_PER_HOST))
+    share = F.when(host == "", F.xxhash64("url")).otherwise(F.pmod(F.xxhash64("url"), F.lit(TASKS_PER_HOST)))
+    # URLs are short but slow to fetch. With a fixed number of tasks Spark doesn't merge them by their size.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
     # Hosts' URLs alternate in a task, so that one host's limit does not hold up the others.
-    spread = urls.withColumn("host", host).repartition("host", share).sortWithinPartitions(F.xxhash64("url"))
+    spread = urls.withColumn("host", host).repartition(tasks, "host", share).sortWithinPartitions(F.xxhash64("url"))
     return spread.mapInPandas(fetch_partition, FETCH_SCHEMA)
 
 

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from sensorium.sources.files import read_binary_files, read_whole_text
-from sensorium.sources.http import download_urls, fetch_urls
+from sensorium.sources.http import TASKS_PER_HOST, download_urls, fetch_urls
 
 
 def test_binary_files_keep_bytes_and_empty_files(spark, scratch):
@@ -80,6 +80,17 @@ def test_requests_overlap_within_the_limit_of_a_host(spark):
         assert 2 <= at_once([span for url, span in spans.items() if url.startswith(f"http://{host}/")]) <= 8
 
 
+def test_urls_without_a_host_spread_over_all_tasks(spark):
+    def task(url, timeout):
+        from pyspark import TaskContext
+
+        return None, str(TaskContext.get().partitionId()).encode()
+
+    urls = spark.range(200).select(F.concat(F.lit("file:///made/up/"), "id").alias("url"))
+    rows = fetch_urls(urls, transport=task, check_body=False).collect()
+    assert len(rows) == 200 and len({bytes(row.body) for row in rows}) > TASKS_PER_HOST
+
+
 def test_fetch_reads_file_urls(spark, scratch):
     with open(f"{scratch}/doc.json", "wb") as fh:
         fh.write(b'{"message": "hola"}')
