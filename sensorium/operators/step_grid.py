@@ -120,6 +120,15 @@ NEXT_TS = "__next_ts"
 DEFAULT_CHUNK = dt.timedelta(hours=1)
 
 
+#: Samples that a task sorts or counts at once.
+SAMPLES_PER_TASK = 250_000
+
+
+def task_count(samples: DataFrame) -> int:
+    """Partitions for ``samples``: more for a larger table, so that a task's memory stays the same."""
+    return 1 + samples.count() // SAMPLES_PER_TASK
+
+
 def series_neighbours(
     samples: DataFrame, labels: Sequence[str] = SERIES_LABELS, chunk: dt.timedelta | float = DEFAULT_CHUNK
 ) -> DataFrame:

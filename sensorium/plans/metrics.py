@@ -24,6 +24,7 @@ from sensorium.operators.step_grid import (
     latest_sample,
     select_series,
     series_neighbours,
+    task_count,
 )
 
 CPU_COUNTER = "container_cpu_usage_seconds_total"
@@ -209,7 +210,9 @@ def metric_series_select(samples: DataFrame, metric: str = CPU_COUNTER, pattern:
 def duplicate_samples(samples: DataFrame) -> DataFrame:
     """(series, ts) pairs that occur more than once, with their row and distinct-value counts."""
     finite = F.when(~F.isnan("value"), F.col("value"))
-    per_value = samples.groupBy(*SERIES, "ts", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Few samples repeat, so counting before the shuffle would only hold a whole file's samples in memory.
+    dealt = samples.select(*SERIES, "ts", "value").repartition(task_count(samples), *SERIES, "ts")
+    per_value = dealt.groupBy(*SERIES, "ts", "value").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_value.groupBy(*SERIES, "ts")
         .agg(

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -6,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sensorium.operators import step_grid
 from sensorium.operators.step_grid import Grid, counter_rate, latest_sample
 from sensorium.plans import metrics, metrics_sql
 from sensorium.sources.tables import read_table
@@ -249,3 +251,15 @@ def test_run_costs_and_rollup_match_their_sql(spark, sf_dir):
     table = read_table(spark, sf_dir, "container_samples")
     assert_same_rows(metrics.container_run_costs(table).collect(), duckdb_rows(sf_dir, metrics_sql.CONTAINER_RUN_COSTS), digits=2)
     assert_same_rows(metrics.samples_rollup(table).collect(), duckdb_rows(sf_dir, metrics_sql.CONTAINER_SAMPLES_ROLLUP), digits=5)
+
+
+@pytest.mark.parametrize("report", [metrics.duplicate_samples])
+def test_samples_are_dealt_out_before_they_are_grouped(spark, monkeypatch, capsys, report):
+    rows = [row for i in range(20) for row in samples(metrics.CPU_COUNTER, "web", [(s, s) for s in (0, 0, 15, 30)], BASE, f"c{i}")]
+    table = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+    whole = report(table).collect()
+    monkeypatch.setattr(step_grid, "SAMPLES_PER_TASK", 10)
+    report(table).explain()
+    steps = re.findall(r"\w*Aggregate|\w*Sort\b|Exchange.*REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert "Exchange" in steps[-1]  # the plan's last line runs first
+    assert_same_rows(report(table).collect(), whole, digits=9)
