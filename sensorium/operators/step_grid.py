@@ -150,6 +150,9 @@ def series_neighbours(
     base = samples.select(*labels, "ts", "value", to_micros(F.col("ts")).alias(_TS)).withColumn(
         _CHUNK, F.floor(F.col(_TS) / F.lit(chunk_us)).cast("long")
     )
+    # Dealt out before anything is sorted, so that no task sorts a whole file's samples.
+    tasks = task_count(samples)
+    base = base.repartition(tasks, *labels, _CHUNK)
     # First sample of a chunk: smallest time, then smallest value. Last sample: largest
     # time, then the smallest non-NaN value there (the one a reader of that time keeps).
     non_nan = F.when(F.isnan("value"), F.lit(0)).otherwise(F.lit(1))
@@ -184,7 +187,7 @@ def series_neighbours(
         F.col("x.t").alias(_TS),
         _CHUNK,
         F.col("x.h").alias("__halo"),
-    )
+    ).repartition(tasks, *labels, _CHUNK)
     rows = base.withColumn("__halo", F.lit(0)).unionByName(halo_rows)
 
     by_value = Window.partitionBy(*labels, _CHUNK).orderBy(_TS, "value")

@@ -253,7 +253,7 @@ def test_run_costs_and_rollup_match_their_sql(spark, sf_dir):
     assert_same_rows(metrics.samples_rollup(table).collect(), duckdb_rows(sf_dir, metrics_sql.CONTAINER_SAMPLES_ROLLUP), digits=5)
 
 
-@pytest.mark.parametrize("report", [metrics.duplicate_samples])
+@pytest.mark.parametrize("report", [metrics.duplicate_samples, metrics.container_run_costs])
 def test_samples_are_dealt_out_before_they_are_grouped(spark, monkeypatch, capsys, report):
     rows = [row for i in range(20) for row in samples(metrics.CPU_COUNTER, "web", [(s, s) for s in (0, 0, 15, 30)], BASE, f"c{i}")]
     table = spark.createDataFrame(rows, SAMPLE_SCHEMA)
