@@ -8,6 +8,9 @@ like any other.
 
 Documents are linked when their fingerprints differ in at most ``max_distance`` bits, and
 links chain into classes.
+
+Every table here grows with the documents, so all joins are merge joins. Files of fingerprints
+are small for their rows; Spark would gather them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -115,9 +118,10 @@ def linked_fingerprints(distinct_bits: DataFrame, max_distance: int = 2) -> Data
     probes = segment_tables(distinct_bits, max_distance * SEGMENT_BITS // 64)
     own = segment_tables(distinct_bits, 0)
     sizes = own.groupBy("bucket").agg(F.count("*").alias("size"))
-    filed = own.join(sizes.where(F.col("size") <= CROWDED), "bucket").select("bucket", F.col("bits").alias("found"))
-    crowds = sizes.where(F.col("size") > CROWDED).select("bucket", F.lit(None).cast("long").alias("found"))
-    met = looked_up(probes, filed.unionByName(crowds)).where("found IS NULL OR found < bits")
+    # A crowded bucket has one row, without a fingerprint.
+    found = F.when(F.col("size") <= CROWDED, F.col("bits")).alias("found")
+    filed = own.hint("merge").join(sizes, "bucket").select("bucket", found).distinct()
+    met = looked_up(probes, filed).where("found IS NULL OR found < bits")
     distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("found")))
     met = stored(met.where(F.col("found").isNull() | (distance <= max_distance)).select("bits", "found").distinct(), "met")
     in_crowds = linked_in_crowds(met.where("found IS NULL").select("bits"), max_distance)
@@ -132,7 +136,7 @@ def linked_groups(found: DataFrame, first: Column, max_distance: int) -> DataFra
     """
     groups = stored(found.groupBy("bits").agg(first.alias("first")), "groups")
     nodes = connected_components(linked_fingerprints(groups.select("bits"), max_distance))
-    return groups.join(nodes.withColumnRenamed("node", "bits"), "bits", "left").select(
+    return groups.hint("merge").join(nodes.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "first", F.coalesce("component", "bits").alias("component")
     )
 
@@ -149,8 +153,8 @@ def near_duplicate_classes(
     found = stored(fingerprints(documents, key, text, width), "fingerprints")
     placed = stored(linked_groups(found, F.min("doc_id"), max_distance), "placed")
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = stored(placed.join(smallest, "component").select("bits", "component_id"), "classes")
-    return found.join(classes, "bits").select(
+    classes = stored(placed.hint("merge").join(smallest, "component").select("bits", "component_id"), "classes")
+    return found.hint("merge").join(classes, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -168,4 +172,4 @@ def keep_one_per_class(
     found = found.withColumnRenamed("doc_id", "row")
     kept = linked_groups(found, F.min("row"), max_distance).groupBy("component").agg(F.min("first").alias("row")).select("row")
     rows = documents.select(F.struct("*").alias("document"), row.alias("row"))
-    return rows.join(stored(kept, "kept"), "row").dropDuplicates(["row"]).select("document.*")
+    return rows.hint("merge").join(stored(kept, "kept"), "row").dropDuplicates(["row"]).select("document.*")

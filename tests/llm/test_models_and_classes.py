@@ -7,8 +7,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sensorium.llm import language_id, mixing, quality_classifier, simhash, surrogates, toxicity
+from sensorium.llm import components, language_id, mixing, quality_classifier, simhash, surrogates, toxicity
 from sensorium.llm.components import connected_components
+from sensorium.llm.storage import stored
 
 
 def plain_fingerprint(text):
@@ -43,6 +44,21 @@ def test_look_up_leaves_the_probes_on_the_executors(spark, capsys):
     assert met.where("bits = found").count() >= 200
 
 
+def test_near_duplicates_broadcast_no_table(spark, monkeypatch, capsys):
+    def explained(table, name):
+        table.explain()
+        return stored(table, name)
+
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "stored", explained)
+    documents = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    simhash.keep_one_per_class(documents).explain()
+    simhash.near_duplicate_classes(documents).explain()
+    connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_near_duplicate_classes(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices("alpha beta gamma delta epsilon zeta eta theta".split(), k=120)) for _ in range(20)]
