@@ -14,11 +14,14 @@ once each.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +29,18 @@ from pyspark.sql import functions as F
 from sensorium.llm.storage import stored
 
 KNOWN_WORDS = 1_000_000
-#: Marks that often end a word and never share a token with a letter or digit.
-END_MARKS = b".,;:!?#$&*"
+#: Characters of text that are split into words at once.
+CHARACTERS = 8_000_000
+#: Most words in a Latin alphabet have no others.
+LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
 
 
 class WordTokenizer:
     """Token ids of whole texts, with the ids of each word kept for its next use.
 
     Only for tokenizers that drop white space and ignore the case of A to Z: there a text's
-    ids are those of its words, one after the other.
+    ids are those of its words, one after the other. If the tokenizer also keeps letters
+    together, those at the start of a word go straight to its model, which is much faster.
     """
 
     def __init__(self, path: str) -> None:
@@ -42,28 +48,55 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
+        spelled = {letter: found[0] for letter in LETTERS if len(found := self._model_input(letter)) == 1}
+        together = spelled.keys() >= set(ascii_lowercase) and self._model_input("".join(spelled)) == ["".join(spelled.values())]
+        self.spelled = str.maketrans(spelled if together else {})
+        self.letters = "".join(map(chr, self.spelled))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of every text, without special tokens."""
-        split = [(text or "").encode().lower().split() for text in texts]
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array([text or "" for text in texts], pa.large_string())))
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._ids(as_list(words.dictionary)), pa.large_binary())
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each of the different ``words``."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = {word: self._parts(word) for word in set().union(*split).difference(self.known)}
-        parts = list(set().union(*new.values()).difference(self.known))
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, parts_of_word in new.items():
-            if len(parts_of_word) > 1:
-                self.known[word] = b"".join(map(self.known.__getitem__, parts_of_word))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    @staticmethod
-    def _parts(word: bytes) -> tuple[bytes, ...]:
-        """The word without its end marks, then those; many words differ in them alone."""
-        stem = word.rstrip(END_MARKS)
-        # After a letter beyond ASCII a mark may join an accent, so such words stay whole.
-        return (stem, word[len(stem) :]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
+        new = [word for word in words if word not in self.known]
+        rests = as_list(pc.utf8_ltrim(pa.array(new, pa.large_string()), characters=self.letters))
+        # After the letters an accent may join the last one, so such words stay whole. ASCII marks and digits never do.
+        rests = [rest if rest[:1].isascii() else word for word, rest in zip(new, rests, strict=True)]
+        letters = [word[: len(word) - len(rest)] for word, rest in zip(new, rests, strict=True)]
+        self._learn_letters(set(letters).difference(self.known))
+        self._learn(list(set(rests).difference(self.known)))
+        for word, start, rest in zip(new, letters, rests, strict=True):
+            if start and rest:
+                self.known[word] = self.known[start] + self.known[rest]
+        return list(map(self.known.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _learn_letters(self, words: Iterable[str]) -> None:
+        for word in words:
+            self.known[word] = np.array([token.id for token in self.model.tokenize(word.translate(self.spelled))], dtype="<u4").tobytes()
+
+    def _model_input(self, text: str) -> list[str]:
+        """What the tokenizer's model is given for ``text``, piece by piece."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
+def as_list(strings: pa.Array) -> list[str]:
+    """``to_pylist`` for many strings, several times as fast."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
 
 
 @cache
@@ -80,8 +113,7 @@ def tokenized_pieces(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, end = word_tokenizer(tokenizer_path), np.array([separator], dtype="<u4").tobytes()
         for batch in batches:
-            for rows in range(0, len(batch), 1000):
-                part = batch.iloc[rows : rows + 1000]
+            for _, part in batch.groupby(np.cumsum([len(text or "") for text in batch["text"]]) // CHARACTERS):
                 pieces = [
                     (doc_id, start // (4 * length), start // 4, ids[start : start + 4 * length])
                     for doc_id, ids in zip(part["doc_id"], (x + end for x in tokenizer.encode(part["text"].tolist())), strict=True)

@@ -129,6 +129,37 @@ def test_words_and_their_end_marks_give_the_ids_of_the_whole_text():
     assert tokenizer.encode(texts) == whole
 
 
+def test_letters_go_straight_to_the_model():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = packing.WordTokenizer(path)
+    whole, passed = tokenizer.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            passed.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    tokenizer.tokenizer = Recorder()
+    # made up for the test: every letter of the Latin alphabets, alone, among others and before marks, digits and accents
+    words = [word for letter in packing.LETTERS for word in (letter, f"ab{letter}cd", f"{letter}, {letter}'s {letter}7x {letter}\u0301")]
+    texts = [" ".join(words), "Größe naïve, ÉTÉ.", "", None, " \x0b ", "a\x1cb c\x85d e\xa0f"]
+    expected = [np.array(whole.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert tokenizer.encode(texts) == expected
+    assert not {"größe", "naïve", "naïve,", "ab", "abàcd"}.intersection(passed)
+    assert "a\u0301" in passed
+
+
+def test_tokenizers_that_part_letters_get_whole_words(tmp_path):
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    parting = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    parting.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Split("e", "isolated")])
+    parting.save(str(tmp_path / "parting.json"))
+    text = "where the letter e stands alone, always"
+    expected = np.array(parting.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert packing.WordTokenizer(str(tmp_path / "parting.json")).encode([text]) == [expected]
+
+
 def test_packing_is_close_to_the_fewest_sequences():
     sizes = sorted(np.random.default_rng(5).integers(1, 2048, 3000).tolist(), reverse=True)
     packer = packing.SumOfSquares(2048)
