@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 from string import ascii_lowercase
 
 import numpy as np
@@ -28,15 +29,17 @@ from pyspark.sql import functions as F
 
 from sensorium.llm.storage import stored
 
-KNOWN_WORDS = 1_000_000
-#: Characters of text that are split into words at once.
-CHARACTERS = 8_000_000
+#: Parts of words whose ids a tokenizer keeps.
+KNOWN_PARTS = 500_000
+#: Bytes of text that are split into words at once.
+TEXT_AT_ONCE = 4_000_000
 #: Most words in a Latin alphabet have no others.
 LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
+PIECE = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 
 
 class WordTokenizer:
-    """Token ids of whole texts, with the ids of each word kept for its next use.
+    """Token ids of whole texts, with the ids of each part of a word kept for its next use.
 
     Only for tokenizers that drop white space and ignore the case of A to Z: there a text's
     ids are those of its words, one after the other. If the tokenizer also keeps letters
@@ -59,33 +62,39 @@ class WordTokenizer:
         """Little-endian 32-bit ids of every text, without special tokens."""
         split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array([text or "" for text in texts], pa.large_string())))
         words = split.flatten().dictionary_encode()
-        ids = pa.array(self._ids(as_list(words.dictionary)), pa.large_binary())
-        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each of the different ``words``."""
-        if len(self.known) > KNOWN_WORDS:
+        parts = self._parts(words.dictionary).dictionary_encode()
+        ids = pa.array(self._ids(as_list(parts.dictionary)), pa.large_binary())
+        by_word = joined(ids.take(parts.indices), pa.array(range(0, len(parts) + 1, 2), pa.int32()))
+        return joined(by_word.take(words.indices), split.offsets).to_pylist()
+
+    def _parts(self, words: pa.Array) -> pa.Array:
+        """The letters at the start of each of ``words`` and its rest, one after the other."""
+        rests = pc.utf8_ltrim(words, characters=self.letters)
+        # After the letters an accent may join the last one, so such words stay whole. ASCII marks and digits never do.
+        rests = pc.if_else(pc.string_is_ascii(pc.utf8_slice_codeunits(rests, 0, 1)), rests, words)
+        sizes = pc.binary_length(words).to_numpy()
+        ends = np.zeros(2 * len(words) + 1, dtype=np.int64)
+        ends[2::2] = np.cumsum(sizes)
+        ends[1::2] = ends[2::2] - pc.binary_length(rests).to_numpy()
+        return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(ends), words.buffers()[2])
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of each of the different ``parts``."""
+        if len(self.known) > KNOWN_PARTS:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
+        new = [part for part in parts if part not in self.known]
         rests = as_list(pc.utf8_ltrim(pa.array(new, pa.large_string()), characters=self.letters))
-        # After the letters an accent may join the last one, so such words stay whole. ASCII marks and digits never do.
-        rests = [rest if rest[:1].isascii() else word for word, rest in zip(new, rests, strict=True)]
-        letters = [word[: len(word) - len(rest)] for word, rest in zip(new, rests, strict=True)]
-        self._learn_letters(set(letters).difference(self.known))
-        self._learn(list(set(rests).difference(self.known)))
-        for word, start, rest in zip(new, letters, rests, strict=True):
-            if start and rest:
-                self.known[word] = self.known[start] + self.known[rest]
-        return list(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def _learn_letters(self, words: Iterable[str]) -> None:
-        for word in words:
-            self.known[word] = np.array([token.id for token in self.model.tokenize(word.translate(self.spelled))], dtype="<u4").tobytes()
+        self._learn_letters(part for part, rest in zip(new, rests, strict=True) if not rest)
+        self._learn([part for part, rest in zip(new, rests, strict=True) if rest])
+        return list(map(self.known.__getitem__, parts))
+
+    def _learn(self, parts: list[str]) -> None:
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _learn_letters(self, parts: Iterable[str]) -> None:
+        for part in parts:
+            self.known[part] = np.array([token.id for token in self.model.tokenize(part.translate(self.spelled))], dtype="<u4").tobytes()
 
     def _model_input(self, text: str) -> list[str]:
         """What the tokenizer's model is given for ``text``, piece by piece."""
@@ -99,31 +108,48 @@ def as_list(strings: pa.Array) -> list[str]:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
+def joined(ids: pa.Array, offsets: pa.Array) -> pa.Array:
+    """``ids`` joined from each offset to the next."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), pa.scalar(b"", pa.large_binary()))
+
+
 @cache
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for all tasks of a Python worker."""
     return WordTokenizer(path)
 
 
+def portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts with about ``size`` bytes of ``text`` each; a longer text is in a part with few others."""
+    for batch in batches:
+        before = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(before // size)) + 1).tolist(), batch.num_rows]
+        for start, stop in pairwise(cuts):
+            if start < stop:
+                yield batch.slice(start, stop - start)
+
+
 def tokenized_pieces(
     documents: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", length: int = 2048, separator: int = 0
 ) -> DataFrame:
     """``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length`` and ``ids`` (32-bit, little-endian)."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = word_tokenizer(tokenizer_path), np.array([separator], dtype="<u4").tobytes()
-        for batch in batches:
-            for _, part in batch.groupby(np.cumsum([len(text or "") for text in batch["text"]]) // CHARACTERS):
-                pieces = [
-                    (doc_id, start // (4 * length), start // 4, ids[start : start + 4 * length])
-                    for doc_id, ids in zip(part["doc_id"], (x + end for x in tokenizer.encode(part["text"].tolist())), strict=True)
-                    for start in range(0, len(ids), 4 * length)
-                ]
-                out = pd.DataFrame(pieces, columns=["doc_id", "piece", "start", "ids"])
-                yield out.assign(doc_id=out["doc_id"].astype("Int64"), length=out["ids"].str.len() // 4)
-
-    columns = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return columns.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+        for part in portions(batches, TEXT_AT_ONCE):
+            whole = [ids + end for ids in tokenizer.encode(part["text"].to_pylist())]
+            pieces = [
+                (doc_id, start // length, start, min(length, len(ids) // 4 - start), ids[4 * start : 4 * (start + length)])
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), whole, strict=True)
+                for start in range(0, len(ids) // 4, length)
+            ]
+            columns = zip(*pieces, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, PIECE.types, strict=True)], schema=PIECE)
+            # The worker lives on between tasks, and Arrow would hold on to this for as long.
+            pa.default_memory_pool().release_unused()
+
+    texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class SumOfSquares:

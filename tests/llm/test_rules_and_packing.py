@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,24 @@ def test_tokenizers_that_part_letters_get_whole_words(tmp_path):
     assert packing.WordTokenizer(str(tmp_path / "parting.json")).encode([text]) == [expected]
 
 
+def test_words_that_differ_in_their_marks_are_kept_once():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words, marks = ["river", "größe", "naïve", "stone"], ["", ",", ".", "!!", "'s"]
+    texts = [word + mark for word in words for mark in marks]
+    expected = [np.array(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert tokenizer.encode(texts) == expected
+    assert set(tokenizer.known) == {*words, *marks}
+
+
+def test_texts_are_read_in_portions():
+    texts = ["a" * 30, None, "b" * 30, "c" * 500, "", "d" * 40, "e" * 70]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    parts = list(packing.portions([batch, batch.slice(0, 0), batch.slice(3)], 100))
+    assert [text for part in parts for text in part["text"].to_pylist()] == texts + texts[3:]
+    assert all(sum(len(text or "") for text in part["text"].to_pylist()[1:]) < 100 for part in parts)
+    assert all(part.num_rows for part in parts)
+
+
 def test_packing_is_close_to_the_fewest_sequences():
     sizes = sorted(np.random.default_rng(5).integers(1, 2048, 3000).tolist(), reverse=True)
     packer = packing.SumOfSquares(2048)
